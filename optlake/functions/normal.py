@@ -57,15 +57,20 @@ def norm_pdf_np(x: np.ndarray) -> np.ndarray:
 
 
 def norm_cdf_np(x: np.ndarray) -> np.ndarray:
-    """N(x) for a NumPy array, the same approximation as :func:`norm_cdf`."""
+    """N(x) for a NumPy array, the same approximation as :func:`norm_cdf`.  Each branch is
+    evaluated only on the elements it serves."""
     x = np.asarray(x, dtype=np.float64)
     a = np.abs(x)
-    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        e = np.exp(-a * a / 2.0)
-        inner = e * _horner(HART_P, a) / _horner(HART_Q, a)
-        frac = a.copy()
-        for k in range(CF_TERMS, 0, -1):
-            frac = a + k / frac
-        outer = e / frac / SQRT_2PI
-    tail = np.where(a < CF_SPLIT, inner, outer)
+    tail = np.empty_like(a)
+    near = a < CF_SPLIT
+    far = ~near
+    an = a[near]
+    tail[near] = np.exp(-an * an / 2.0) * _horner(HART_P, an) / _horner(HART_Q, an)
+    if far.any():
+        af = a[far]
+        with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+            frac = af.copy()
+            for k in range(CF_TERMS, 0, -1):
+                frac = af + k / frac
+            tail[far] = np.exp(-af * af / 2.0) / frac / SQRT_2PI
     return np.where(x > 0, 1.0 - tail, tail)

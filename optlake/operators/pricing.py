@@ -86,13 +86,14 @@ def implied_vol_np(price, forward, strike, dte, is_call) -> np.ndarray:
     lo = np.zeros(idx.size)
     hi = np.ones(idx.size)
     # Grow the upper end of the bracket until it prices above the time value.
+    grow = np.arange(idx.size)
     for _ in range(12):
-        q, _v = _black_otm(fi, ki, hi)
-        low = q <= tv
-        if not low.any():
+        q, _v = _black_otm(fi[grow], ki[grow], hi[grow])
+        grow = grow[q <= tv[grow]]
+        if grow.size == 0:
             break
-        lo = np.where(low, hi, lo)
-        hi = np.where(low, hi * 4.0, hi)
+        lo[grow] = hi[grow]
+        hi[grow] = hi[grow] * 4.0
     s = np.clip(np.sqrt(2.0 * np.abs(np.log(fi / ki))), 0.0, None)
     s = np.where((s > lo) & (s < hi), s, (lo + hi) / 2.0)
     active = np.arange(idx.size)

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optlake.operators import calendar as CAL
 from optlake.operators import chain as C
+from optlake.operators import coverage as COV
+from optlake.operators import quality as QA
 from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates
 from optlake.operators.pricing import greeks as add_greeks
 from optlake.operators.pricing import implied_volatility as add_iv
@@ -139,3 +142,74 @@ def join_underlying_on_date(spark: SparkSession, base: str) -> DataFrame:
 def underlying_dates(spark: SparkSession, base: str) -> DataFrame:
     """Distinct dates with an underlying quote, per root, ascending."""
     return C.underlying_dates(read_landed(spark, base, "stock_quote"))
+
+
+# ---------------------------------------------------------------- calendar and requests
+
+def trading_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Trading days across the span of the closures table, minus the closures it lists."""
+    closures = read_table(spark, base, "market_closures")
+    bounds = closures.agg(F.min("closure_date").alias("lo"), F.max("closure_date").alias("hi"))
+    return CAL.trading_calendar_between(bounds, "lo", "hi", closures=closures)
+
+
+def filter_trading_days(spark: SparkSession, base: str, mode: str = "keep") -> DataFrame:
+    """Option end-of-day rows on trading days (standard rule), flagged."""
+    eod = read_landed(spark, base, "option_eod").select(
+        "root", "expiration", "strike", "right", "date", "close")
+    return CAL.filter_trading_days(eod, "date", mode=mode)
+
+
+def interval_label(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's interval as its lake label, and whether the label is exact."""
+    return COV.label_intervals(read_table(spark, base, "fetch_requests"))
+
+
+def validate_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's validity and first failure reason."""
+    return COV.validate_requests(read_table(spark, base, "fetch_requests"))
+
+
+def expected_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Valid requests expanded to symbol, trading day, leg and partition."""
+    return COV.expected_coverage(read_table(spark, base, "fetch_requests"))
+
+
+def missing_partitions(spark: SparkSession, base: str) -> DataFrame:
+    """Expected lake partitions the lake listing does not hold."""
+    return COV.missing_partitions(read_table(spark, base, "fetch_requests"),
+                                  read_table(spark, base, "lake_files"))
+
+
+def partition_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Expected against landed trading days per partition, and whether it can be published."""
+    return COV.partition_completeness(read_table(spark, base, "fetch_requests"),
+                                      read_table(spark, base, "landing_files"))
+
+
+def coverage_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per request, the expected trading days with no landed file."""
+    return COV.coverage_gap_report(read_table(spark, base, "fetch_requests"),
+                                   read_table(spark, base, "landing_files"),
+                                   read_table(spark, base, "market_closures"))
+
+
+def late_rows_report(spark: SparkSession, base: str) -> DataFrame:
+    """Quote rows delivered in a later day's file, per root and file day."""
+    return QA.late_rows_report(read_landed(spark, base, "option_quote"))
+
+
+def crossed_quote_report(spark: SparkSession, base: str) -> DataFrame:
+    """Crossed, zero-bid, one-sided and unpriced option quotes per root and day."""
+    return QA.crossed_quote_report(read_landed(spark, base, "option_quote"))
+
+
+def underlying_match_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of two-sided option quotes with an underlying quote at the same instant."""
+    return QA.underlying_match_rate(read_landed(spark, base, "option_quote"),
+                                    read_landed(spark, base, "stock_quote"))
+
+
+def landing_duplicate_files(spark: SparkSession, base: str) -> DataFrame:
+    """Landing days with more than one file, and the newest of them."""
+    return QA.landing_duplicate_files(read_table(spark, base, "landing_files"))

@@ -99,3 +99,156 @@ JOIN stock_eod u ON u.symbol = o.root AND u.date = o.date
 UNDERLYING_DATES = """
 SELECT DISTINCT symbol AS root, date FROM stock_quotes WHERE date IS NOT NULL ORDER BY root, date
 """
+
+# The standard eight-holiday trading-day rule on a DATE expression {d}, stated with
+# nth-weekday arithmetic and explicit weekend shifts (DuckDB: Sunday = 0).
+_TRADING_DAY = """(dayofweek({d}) BETWEEN 1 AND 5 AND NOT (
+      (month({d}) = 1 AND day({d}) = 1)
+   OR (month({d}) IN (1, 2) AND dayofweek({d}) = 1 AND (day({d}) - 1) // 7 = 2)
+   OR (month({d}) = 5 AND dayofweek({d}) = 1 AND day({d}) + 7 > 31)
+   OR ({d} = CASE dayofweek(make_date(year({d}), 7, 4)) WHEN 6 THEN make_date(year({d}), 7, 3)
+                WHEN 0 THEN make_date(year({d}), 7, 5) ELSE make_date(year({d}), 7, 4) END)
+   OR (month({d}) = 9 AND dayofweek({d}) = 1 AND day({d}) <= 7)
+   OR (month({d}) = 11 AND dayofweek({d}) = 4 AND (day({d}) - 1) // 7 = 3)
+   OR ({d} = CASE dayofweek(make_date(year({d}), 12, 25)) WHEN 6 THEN make_date(year({d}), 12, 24)
+                WHEN 0 THEN make_date(year({d}), 12, 26) ELSE make_date(year({d}), 12, 25) END)))"""
+
+_TO_DATE = "CASE WHEN {x} BETWEEN 10000101 AND 99991231 THEN try_strptime(CAST({x} AS VARCHAR), '%Y%m%d')::DATE END"
+
+TRADING_DAYS_OVER_CLOSURE_SPAN = f"""
+WITH span AS (SELECT min(closure_date) AS lo, max(closure_date) AS hi FROM market_closures),
+days AS (SELECT unnest(generate_series({_TO_DATE.format(x='lo')}, {_TO_DATE.format(x='hi')}, INTERVAL 1 DAY))::DATE AS d FROM span)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS trade_date, year(d) AS year, month(d) AS month
+FROM days
+WHERE {_TRADING_DAY.format(d='d')}
+  AND CAST(strftime(d, '%Y%m%d') AS INTEGER) NOT IN (SELECT closure_date FROM market_closures)
+ORDER BY trade_date
+"""
+
+EOD_ON_TRADING_DAYS = f"""
+SELECT root, expiration, strike, "right", date, close, TRUE AS is_trading_day
+FROM option_eod
+WHERE coalesce({_TRADING_DAY.format(d=_TO_DATE.format(x='date'))}, FALSE)
+"""
+
+_LABEL = """CASE WHEN dataset IN ('option_eod', 'stock_eod') THEN '1d'
+       WHEN dataset = 'earnings' OR interval_ms IS NULL THEN NULL
+       WHEN interval_ms = 0 THEN 'tick'
+       WHEN interval_ms >= 86400000 THEN CAST(interval_ms // 86400000 AS VARCHAR) || 'd'
+       WHEN interval_ms >= 3600000 THEN CAST(interval_ms // 3600000 AS VARCHAR) || 'h'
+       WHEN interval_ms >= 60000 THEN CAST(interval_ms // 60000 AS VARCHAR) || 'm'
+       ELSE CAST(interval_ms // 1000 AS VARCHAR) || 's' END"""
+
+_EXACT = """CASE WHEN dataset IN ('option_eod', 'stock_eod') THEN TRUE
+       WHEN dataset = 'earnings' OR interval_ms IS NULL THEN FALSE
+       WHEN interval_ms = 0 THEN TRUE
+       WHEN interval_ms >= 86400000 THEN interval_ms % 86400000 = 0
+       WHEN interval_ms >= 3600000 THEN interval_ms % 3600000 = 0
+       WHEN interval_ms >= 60000 THEN interval_ms % 60000 = 0
+       WHEN interval_ms >= 1000 THEN interval_ms % 1000 = 0
+       ELSE FALSE END"""
+
+REQUEST_INTERVAL_LABELS = f"""
+SELECT request_id, dataset, interval_ms, {_LABEL} AS ivl, {_EXACT} AS exact FROM fetch_requests
+"""
+
+_REASON = f"""CASE WHEN dataset IS NULL OR dataset NOT IN ('option_quote', 'option_eod', 'stock_quote', 'stock_eod', 'earnings') THEN 'unknown_dataset'
+       WHEN dataset <> 'earnings' AND root IS NULL THEN 'missing_root'
+       WHEN start_date > end_date THEN 'reversed_range'
+       WHEN dataset IN ('option_quote', 'stock_quote') AND NOT ({_EXACT}) THEN 'inexact_interval'
+       END"""
+
+REQUEST_VALIDITY = f"""
+SELECT request_id, ({_REASON}) IS NULL AS valid, {_REASON} AS reason FROM fetch_requests
+"""
+
+_COVERAGE_CTE = f"""valid AS (
+  SELECT request_id, dataset, CASE WHEN dataset <> 'earnings' THEN root END AS root,
+         {_LABEL} AS ivl, granularity, start_date, end_date
+  FROM fetch_requests WHERE ({_REASON}) IS NULL),
+days AS (
+  SELECT v.*, unnest(generate_series({_TO_DATE.format(x='start_date')}, {_TO_DATE.format(x='end_date')}, INTERVAL 1 DAY))::DATE AS d
+  FROM valid v),
+legs AS (
+  SELECT d1.*, unnest(CASE WHEN dataset IN ('option_quote', 'option_eod') THEN ['stock', 'option']
+                           WHEN dataset IN ('stock_quote', 'stock_eod') THEN ['stock'] ELSE ['earnings'] END) AS leg
+  FROM days d1 WHERE {_TRADING_DAY.format(d='d')}),
+coverage AS (
+  SELECT request_id, dataset, root, leg, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS trade_date, ivl,
+         year(d) AS year, month(d) AS month, CASE WHEN granularity = 'daily' THEN day(d) END AS day
+  FROM legs)"""
+
+REQUEST_COVERAGE = f"""
+WITH {_COVERAGE_CTE}
+SELECT * FROM coverage
+"""
+
+_STORED_DAYS_CTE = f"""{_COVERAGE_CTE},
+stored AS (
+  SELECT DISTINCT CASE WHEN leg = 'stock' AND dataset = 'option_quote' THEN 'stock_quote'
+                       WHEN leg = 'stock' AND dataset = 'option_eod' THEN 'stock_eod' ELSE dataset END AS dataset,
+         ivl, root, trade_date, year, month, day
+  FROM coverage WHERE dataset <> 'earnings')"""
+
+PARTITIONS_MISSING_FROM_LAKE = f"""
+WITH {_STORED_DAYS_CTE},
+parts AS (SELECT DISTINCT dataset, ivl, root, year, month, day FROM stored)
+SELECT * FROM parts p
+WHERE NOT EXISTS (SELECT 1 FROM lake_files l
+                  WHERE l.dataset = p.dataset AND l.ivl = p.ivl AND l.root = p.root AND l.year = p.year
+                    AND l.month = p.month AND l.day IS NOT DISTINCT FROM p.day)
+"""
+
+PARTITION_DAY_COMPLETENESS = f"""
+WITH {_STORED_DAYS_CTE},
+exp AS (SELECT DISTINCT dataset, ivl, root, year, month, trade_date FROM stored),
+flagged AS (
+  SELECT e.*, EXISTS (SELECT 1 FROM landing_files f WHERE f.dataset = e.dataset AND f.ivl = e.ivl
+                      AND f.symbol = e.root AND f.trade_date = e.trade_date) AS landed
+  FROM exp e)
+SELECT dataset, ivl, root, year, month, count(*) AS expected_days, count(*) FILTER (WHERE landed) AS landed_days,
+       coalesce(list_sort(list(trade_date) FILTER (WHERE NOT landed)), []) AS missing_days,
+       count(*) FILTER (WHERE NOT landed) = 0 AS publishable
+FROM flagged GROUP BY dataset, ivl, root, year, month
+"""
+
+REQUEST_GAP_DAYS = f"""
+WITH {_COVERAGE_CTE},
+req AS (SELECT DISTINCT request_id, dataset, root, ivl, trade_date FROM coverage WHERE dataset <> 'earnings')
+SELECT request_id, dataset, root, ivl, trade_date,
+       trade_date IN (SELECT closure_date FROM market_closures) AS closed_elsewhere
+FROM req r
+WHERE NOT EXISTS (SELECT 1 FROM landing_files f WHERE f.dataset = r.dataset AND f.ivl = r.ivl
+                  AND f.symbol = r.root AND f.trade_date = r.trade_date)
+"""
+
+LATE_ROWS_BY_FILE_DAY = """
+SELECT root, trade_date, count(*) FILTER (WHERE date <> trade_date) AS late_rows,
+       min(date) FILTER (WHERE date <> trade_date) AS earliest_date, count(*) AS total_rows
+FROM option_quotes GROUP BY root, trade_date HAVING count(*) FILTER (WHERE date <> trade_date) > 0
+"""
+
+QUOTE_QUALITY_COUNTS = """
+SELECT root, date, count(*) AS rows,
+       count(*) FILTER (WHERE bid > ask) AS crossed,
+       count(*) FILTER (WHERE bid = 0) AS zero_bid,
+       count(*) FILTER (WHERE coalesce(bid_size, 0) = 0 OR coalesce(ask_size, 0) = 0) AS one_sided,
+       count(*) FILTER (WHERE bid IS NULL OR ask IS NULL) AS null_price
+FROM option_quotes GROUP BY root, date
+"""
+
+UNDERLYING_MATCH_RATES = """
+WITH inst AS (SELECT DISTINCT symbol, date, ms_of_day FROM stock_quotes WHERE bid_size > 0 AND ask_size > 0),
+o AS (SELECT q.root, q.date, EXISTS (SELECT 1 FROM inst i WHERE i.symbol = q.root AND i.date = q.date
+                                     AND i.ms_of_day = q.ms_of_day) AS hit
+      FROM option_quotes q WHERE q.expiration IS NOT NULL AND q.bid_size > 0 AND q.ask_size > 0)
+SELECT root, date, count(*) AS option_rows, count(*) FILTER (WHERE hit) AS matched_rows,
+       count(*) FILTER (WHERE hit) / count(*) AS match_rate
+FROM o GROUP BY root, date
+"""
+
+DUPLICATE_LANDING_DAYS = """
+SELECT dataset, ivl, symbol, trade_date, count(*) AS files,
+       first(path ORDER BY modified DESC, path DESC) AS newest_path, max(modified) AS newest_modified
+FROM landing_files GROUP BY dataset, ivl, symbol, trade_date HAVING count(*) >= 2
+"""
