@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from optlake.functions.dates import to_date
 from optlake.operators.chain import days_to_expiry, join_underlying, mid_and_spread, two_sided
+from optlake.operators.earnings import next_earnings
 from optlake.operators.pricing import greeks, implied_volatility, pricing_inputs
 from optlake.operators.rates import join_risk_free_rate
+from optlake.operators.sampling import sample_quotes
 
 SNAPSHOT_COLS = ["root", "expiration", "strike", "right", "date", "ms_of_day", "bid", "ask",
                  "mid", "spread", "mid_right", "days_between"]
@@ -98,3 +101,37 @@ def eod_iv_history(option_eod: DataFrame, stock_eod: DataFrame, rates: DataFrame
     e = enrich_eod_chain(option_eod, stock_eod, rates, symbol_col=symbol_col, lag_months=lag_months)
     return e.select("root", "expiration", "strike", "right", "date", "mid", "mid_right",
                     "days_between", "risk_free_rate", "implied_volatility")
+
+
+def _snapshot_priced(snap: DataFrame, rates: DataFrame, lag_months: int = 0) -> DataFrame:
+    return add_iv_and_greeks(join_risk_free_rate(snap, rates, lag_months=lag_months))
+
+
+def sampled_chain_enrich(options: DataFrame, stock: DataFrame, rates: DataFrame,
+                         interval_ms: int = 3_600_000, symbol_col: str = "symbol") -> DataFrame:
+    """Tick and fine quotes sampled to one per instrument and bucket (the latest, stamped with
+    the bucket end), then enriched like :func:`enrich_option_chain` pairing on the bucket."""
+    opts = sample_quotes(options, ["root", "expiration", "strike", "right"], interval_ms)
+    under = sample_quotes(stock, [symbol_col], interval_ms)
+    e = enrich_option_chain(opts, under, rates, symbol_col=symbol_col)
+    return e.select("root", "expiration", "strike", "right", "date", "ms_of_day", "mid", "spread",
+                    "mid_right", "days_between", "risk_free_rate", "implied_volatility", *GREEK_COLS)
+
+
+def chain_days_to_earnings(options: DataFrame, stock: DataFrame, rates: DataFrame,
+                           earnings: DataFrame, symbol_col: str = "symbol") -> DataFrame:
+    """Enriched option quotes with the next earnings date of their root on or after the quote
+    date, the calendar days to it, and whether it falls on or before expiration.
+
+    The next date is found once per (root, day) and attached before the volatility solver, so
+    the solver runs once per quote.
+    """
+    snap = chain_quote_snapshot(options, stock, symbol_col, require_prices=True, require_contract=True)
+    nxt = next_earnings(snap.select("root", "date"), earnings)
+    with_next = snap.join(nxt, ["root", "date"], "left")
+    out = _snapshot_priced(with_next, rates)
+    return out.select(
+        "root", "expiration", "strike", "right", "date", "ms_of_day", "implied_volatility",
+        "next_earnings",
+        F.datediff(F.col("next_earnings"), to_date("date")).alias("days_to_earnings"),
+        (F.col("next_earnings") <= to_date("expiration")).alias("before_expiry"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from optlake.operators import calendar as CAL
 from optlake.operators import chain as C
 from optlake.operators import coverage as COV
+from optlake.operators import earnings as EARN
+from optlake.operators import sampling as SAMPLE
 from optlake.operators import quality as QA
 from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates
 from optlake.operators.pricing import greeks as add_greeks
@@ -213,3 +215,34 @@ def underlying_match_rate(spark: SparkSession, base: str) -> DataFrame:
 def landing_duplicate_files(spark: SparkSession, base: str) -> DataFrame:
     """Landing days with more than one file, and the newest of them."""
     return QA.landing_duplicate_files(read_table(spark, base, "landing_files"))
+
+
+# ---------------------------------------------------------------- earnings and sampling
+
+def normalize_earnings(spark: SparkSession, base: str) -> DataFrame:
+    """Every readable earnings payload flattened into the typed earnings table."""
+    return EARN.normalize_earnings(read_table(spark, base, "earnings_payloads"))
+
+
+def earnings_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Earnings rows whose forecast, EPS or time changed between fetches of the same day."""
+    return EARN.earnings_revisions(read_table(spark, base, "earnings_payloads"))
+
+
+def chain_days_to_earnings(spark: SparkSession, base: str) -> DataFrame:
+    """Enriched option quotes with the next earnings date of their root."""
+    earnings = EARN.earnings_table(read_table(spark, base, "earnings_payloads"))
+    return E.chain_days_to_earnings(read_landed(spark, base, "option_quote"),
+                                    read_landed(spark, base, "stock_quote"), _rates(spark, base), earnings)
+
+
+def sample_quotes(spark: SparkSession, base: str, interval_ms: int = 3_600_000) -> DataFrame:
+    """Option quotes reduced to the latest per contract and hour."""
+    return SAMPLE.sample_quotes(read_landed(spark, base, "option_quote"),
+                                ["root", "expiration", "strike", "right"], interval_ms)
+
+
+def sampled_chain_enrich(spark: SparkSession, base: str, interval_ms: int = 3_600_000) -> DataFrame:
+    """Hourly-sampled option and underlying quotes, enriched with IV and Greeks."""
+    return E.sampled_chain_enrich(read_landed(spark, base, "option_quote"),
+                                  read_landed(spark, base, "stock_quote"), _rates(spark, base), interval_ms)

@@ -252,3 +252,13 @@ SELECT dataset, ivl, symbol, trade_date, count(*) AS files,
        first(path ORDER BY modified DESC, path DESC) AS newest_path, max(modified) AS newest_modified
 FROM landing_files GROUP BY dataset, ivl, symbol, trade_date HAVING count(*) >= 2
 """
+
+LATEST_QUOTE_PER_HOUR = """
+SELECT root, expiration, strike, "right", date, bucket AS ms_of_day, bid_size, bid, ask_size, ask
+FROM (
+  SELECT *, CASE WHEN ms_of_day % 3600000 = 0 THEN ms_of_day ELSE (ms_of_day // 3600000 + 1) * 3600000 END AS bucket
+  FROM option_quotes) q
+QUALIFY row_number() OVER (PARTITION BY root, expiration, strike, "right", date, bucket
+                           ORDER BY ms_of_day DESC, bid DESC NULLS LAST, ask DESC NULLS LAST,
+                                    bid_size DESC NULLS LAST, ask_size DESC NULLS LAST) = 1
+"""

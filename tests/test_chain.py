@@ -53,3 +53,9 @@ def test_hand_written_chain(spark):
     b = got[(20240301, 100000, "P")]
     assert (b.spread, b.days_between) == (0.5, 59)
     assert got[(20240102, 100000, "C")].days_between == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sample_quotes_matches_reference_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(jobs.sample_quotes(spark, base), duck(base), R.LATEST_QUOTE_PER_HOUR)
