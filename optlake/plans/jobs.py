@@ -18,11 +18,16 @@ from optlake.operators import coverage as COV
 from optlake.operators import earnings as EARN
 from optlake.operators import sampling as SAMPLE
 from optlake.operators import quality as QA
-from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates
+from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates, tbill_rates_text
 from optlake.operators.pricing import greeks as add_greeks
 from optlake.operators.pricing import implied_volatility as add_iv
 from optlake.operators.pricing import pricing_inputs as add_pricing_inputs
+from optlake import schemas as S
 from optlake.plans import enrich as E
+from optlake.plans import ingest as ING
+from optlake.plans import retrieval as RET
+from optlake.session import run_dir
+from optlake.sources import lake as LAKE
 from optlake.sources.landed import read_landed, read_table
 
 
@@ -246,3 +251,118 @@ def sampled_chain_enrich(spark: SparkSession, base: str, interval_ms: int = 3_60
     """Hourly-sampled option and underlying quotes, enriched with IV and Greeks."""
     return E.sampled_chain_enrich(read_landed(spark, base, "option_quote"),
                                   read_landed(spark, base, "stock_quote"), _rates(spark, base), interval_ms)
+
+
+# ---------------------------------------------------------------- lake and ingest
+
+def _landed_all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {d: read_landed(spark, base, d) for d in S.MARKET_DATASETS}
+
+
+def _ingested(spark: SparkSession, base: str, dataset: str, granularity: str = "monthly") -> DataFrame:
+    lake_root = run_dir(spark, f"ingest-{dataset}")
+    ING.ingest_dataset(read_landed(spark, base, dataset), dataset, lake_root, granularity)
+    return LAKE.read_lake(spark, lake_root, dataset, granularity)
+
+
+def ingest_option_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """All landed option quotes in the lake, read back."""
+    return _ingested(spark, base, "option_quote")
+
+
+def ingest_option_eod(spark: SparkSession, base: str) -> DataFrame:
+    """All landed option end-of-day reports in the lake, read back."""
+    return _ingested(spark, base, "option_eod")
+
+
+def ingest_stock_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """All landed underlying quotes in the lake, read back."""
+    return _ingested(spark, base, "stock_quote")
+
+
+def ingest_stock_eod(spark: SparkSession, base: str) -> DataFrame:
+    """All landed underlying daily bars in the lake, read back."""
+    return _ingested(spark, base, "stock_eod")
+
+
+def lake_file_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Partitions of the option quote lake after ingest, with row and day counts."""
+    return ING.lake_file_layout(ingest_option_quotes(spark, base))
+
+
+def write_lake(spark: SparkSession, base: str, granularity: str = "monthly") -> DataFrame:
+    """Option end-of-day rows written by quote month (or day) and read back."""
+    path = f"{run_dir(spark, 'write-lake')}/option_eod"
+    parts = S.partition_cols(granularity)
+    extra = ["year", "month"] + (["day"] if granularity == "daily" else [])
+    rows = LAKE.with_partitions(read_landed(spark, base, "option_eod"), granularity, date_col="date") \
+        .select("root", "expiration", "strike", "right", "date", "close", "volume", "ivl", *extra)
+    LAKE.write_partitions(rows.where(F.col("root").isNotNull()), path, parts, ["date"])
+    fields = [("root", "string"), ("expiration", "int"), ("strike", "bigint"), ("right", "string"),
+              ("date", "int"), ("close", "double"), ("volume", "bigint"), ("ivl", "string"),
+              ("year", "int"), ("month", "int")] + ([("day", "int")] if granularity == "daily" else [])
+    back = LAKE.read_partitioned(spark, path, fields)
+    if granularity == "monthly":
+        back = back.withColumn("day", F.lit(None).cast("int"))
+    return back
+
+
+RETRIEVE_IVL = "30m"
+RETRIEVE_START, RETRIEVE_END = 20240214, 20240415
+
+
+def retrieve(spark: SparkSession, base: str, whole_months: bool = False) -> DataFrame:
+    """Stored half-hourly option quotes of every landed root from mid-February to mid-April."""
+    lake = ingest_option_quotes(spark, base)
+    roots = read_landed(spark, base, "option_quote").select("root")
+    return LAKE.retrieve(lake, roots, RETRIEVE_START, RETRIEVE_END, RETRIEVE_IVL, whole_months).select(
+        "root", "expiration", "strike", "right", "ms_of_day", "bid_size", "bid", "ask_size", "ask", "date", "ivl")
+
+
+def retrieve_request_range(spark: SparkSession, base: str) -> DataFrame:
+    """Stored option quotes each option-quote request covers."""
+    lake = ingest_option_quotes(spark, base)
+    out = RET.retrieve_request_range(lake, read_table(spark, base, "fetch_requests"))
+    return out.select("request_id", "root", "expiration", "strike", "right", "date", "ms_of_day",
+                      "bid_size", "bid", "ask_size", "ask", "ivl")
+
+
+EOD_HISTORY_ROOT = "KVL.B"
+
+
+def load_eod_history(spark: SparkSession, base: str) -> DataFrame:
+    """All stored option end-of-day history of one root, checked for missing months."""
+    lake = ingest_option_eod(spark, base)
+    return LAKE.load_eod(lake, EOD_HISTORY_ROOT, all_months=True).select(
+        "root", "expiration", "strike", "right", "date", "open", "high", "low", "close", "volume",
+        "count", "bid", "ask")
+
+
+def ingest_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """Partitions requested and missing from the lake, loaded from the landed files."""
+    return ING.ingest_incremental(spark, read_table(spark, base, "fetch_requests"), _landed_all(spark, base),
+                                  read_table(spark, base, "lake_files"), run_dir(spark, "incremental"))
+
+
+def ingest_force_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Partitions of refresh requests rebuilt from all their landed days."""
+    return ING.ingest_force_refresh(spark, read_table(spark, base, "fetch_requests"), _landed_all(spark, base),
+                                    run_dir(spark, "refresh"))
+
+
+def ingest_earnings(spark: SparkSession, base: str) -> DataFrame:
+    """The latest earnings payload of each day, parsed and written by month, read back."""
+    root = run_dir(spark, "earnings")
+    payloads = read_table(spark, base, "earnings_payloads")
+    EARN.earnings_quarantine(EARN.latest_payloads(payloads)).write.mode("errorifexists").parquet(f"{root}/_quarantine")
+    LAKE.write_partitions(EARN.earnings_table(payloads), f"{root}/earnings", ["year", "month"], ["date", "symbol"])
+    fields = S.EARNINGS + [("year", "int"), ("month", "int")]
+    return LAKE.read_partitioned(spark, f"{root}/earnings", fields)
+
+
+def ingest_tbill_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly Treasury bill rates parsed from the rate pages, written by year, read back."""
+    path = f"{run_dir(spark, 'tbill')}/tbill_rates"
+    LAKE.write_partitions(tbill_rates_text(read_table(spark, base, "rate_pages")), path, ["year"], ["month"])
+    return LAKE.read_partitioned(spark, path, [("month", "string"), ("rate", "double"), ("year", "string")]) \
+        .select("year", "month", "rate")

@@ -165,7 +165,7 @@ SELECT request_id, ({_REASON}) IS NULL AS valid, {_REASON} AS reason FROM fetch_
 _COVERAGE_CTE = f"""valid AS (
   SELECT request_id, dataset, CASE WHEN dataset <> 'earnings' THEN root END AS root,
          {_LABEL} AS ivl, granularity, start_date, end_date
-  FROM fetch_requests WHERE ({_REASON}) IS NULL),
+  FROM fetch_requests WHERE ({_REASON}) IS NULL AND __REQUEST_FILTER__),
 days AS (
   SELECT v.*, unnest(generate_series({_TO_DATE.format(x='start_date')}, {_TO_DATE.format(x='end_date')}, INTERVAL 1 DAY))::DATE AS d
   FROM valid v),
@@ -178,17 +178,20 @@ coverage AS (
          year(d) AS year, month(d) AS month, CASE WHEN granularity = 'daily' THEN day(d) END AS day
   FROM legs)"""
 
+_COVERAGE_CTE_ALL = _COVERAGE_CTE.replace("__REQUEST_FILTER__", "TRUE")
+
 REQUEST_COVERAGE = f"""
-WITH {_COVERAGE_CTE}
+WITH {_COVERAGE_CTE_ALL}
 SELECT * FROM coverage
 """
 
-_STORED_DAYS_CTE = f"""{_COVERAGE_CTE},
+_STORED_DAYS_CTE_ANY = f"""{_COVERAGE_CTE},
 stored AS (
   SELECT DISTINCT CASE WHEN leg = 'stock' AND dataset = 'option_quote' THEN 'stock_quote'
                        WHEN leg = 'stock' AND dataset = 'option_eod' THEN 'stock_eod' ELSE dataset END AS dataset,
          ivl, root, trade_date, year, month, day
   FROM coverage WHERE dataset <> 'earnings')"""
+_STORED_DAYS_CTE = _STORED_DAYS_CTE_ANY.replace("__REQUEST_FILTER__", "TRUE")
 
 PARTITIONS_MISSING_FROM_LAKE = f"""
 WITH {_STORED_DAYS_CTE},
@@ -213,7 +216,7 @@ FROM flagged GROUP BY dataset, ivl, root, year, month
 """
 
 REQUEST_GAP_DAYS = f"""
-WITH {_COVERAGE_CTE},
+WITH {_COVERAGE_CTE_ALL},
 req AS (SELECT DISTINCT request_id, dataset, root, ivl, trade_date FROM coverage WHERE dataset <> 'earnings')
 SELECT request_id, dataset, root, ivl, trade_date,
        trade_date IN (SELECT closure_date FROM market_closures) AS closed_elsewhere
@@ -262,3 +265,91 @@ QUALIFY row_number() OVER (PARTITION BY root, expiration, strike, "right", date,
                            ORDER BY ms_of_day DESC, bid DESC NULLS LAST, ask DESC NULLS LAST,
                                     bid_size DESC NULLS LAST, ask_size DESC NULLS LAST) = 1
 """
+
+
+_LAKE_PARTS = "trade_date // 10000 AS year, (trade_date // 100) % 100 AS month"
+
+INGESTED_OPTION_QUOTES = f"""
+SELECT *, {_LAKE_PARTS} FROM option_quotes WHERE root IS NOT NULL AND trade_date IS NOT NULL
+"""
+
+INGESTED_OPTION_EOD = f"""
+SELECT *, {_LAKE_PARTS} FROM option_eod WHERE root IS NOT NULL AND trade_date IS NOT NULL
+"""
+
+INGESTED_STOCK_QUOTES = f"""
+SELECT symbol AS root, * EXCLUDE (symbol), {_LAKE_PARTS} FROM stock_quotes WHERE symbol IS NOT NULL AND trade_date IS NOT NULL
+"""
+
+INGESTED_STOCK_EOD = f"""
+SELECT symbol AS root, * EXCLUDE (symbol), {_LAKE_PARTS} FROM stock_eod WHERE symbol IS NOT NULL AND trade_date IS NOT NULL
+"""
+
+OPTION_QUOTE_PARTITION_LAYOUT = f"""
+SELECT ivl, root, year, month, count(*) AS rows, count(DISTINCT trade_date) AS days,
+       min(trade_date) AS first_day, max(trade_date) AS last_day
+FROM ({INGESTED_OPTION_QUOTES}) q GROUP BY ivl, root, year, month
+"""
+
+EOD_BY_QUOTE_MONTH = """
+SELECT root, expiration, strike, "right", date, close, volume, ivl, date // 10000 AS year,
+       (date // 100) % 100 AS month, CAST(NULL AS INTEGER) AS day
+FROM option_eod WHERE root IS NOT NULL
+"""
+
+HALF_HOURLY_QUOTES_FEB_TO_APR = """
+SELECT root, expiration, strike, "right", ms_of_day, bid_size, bid, ask_size, ask, date, ivl
+FROM option_quotes WHERE root IS NOT NULL AND ivl = '30m' AND date BETWEEN 20240214 AND 20240415
+"""
+
+QUOTES_PER_REQUEST = f"""
+WITH req AS (SELECT request_id, root, start_date, end_date, {_LABEL} AS ivl FROM fetch_requests
+             WHERE dataset = 'option_quote' AND ({_REASON}) IS NULL)
+SELECT r.request_id, q.root, q.expiration, q.strike, q."right", q.date, q.ms_of_day, q.bid_size, q.bid,
+       q.ask_size, q.ask, q.ivl
+FROM req r JOIN option_quotes q ON q.root = r.root AND q.ivl = r.ivl AND q.date BETWEEN r.start_date AND r.end_date
+"""
+
+EOD_HISTORY_OF_ONE_ROOT = """
+SELECT root, expiration, strike, "right", date, open, high, low, close, volume, count, bid, ask
+FROM option_eod WHERE root = 'KVL.B'
+"""
+
+_LANDED_KEYS = """landed AS (
+  SELECT 'option_quote' AS dataset, ivl, root, trade_date FROM option_quotes WHERE root IS NOT NULL
+  UNION ALL SELECT 'option_eod', ivl, root, trade_date FROM option_eod WHERE root IS NOT NULL
+  UNION ALL SELECT 'stock_quote', ivl, symbol, trade_date FROM stock_quotes WHERE symbol IS NOT NULL
+  UNION ALL SELECT 'stock_eod', ivl, symbol, trade_date FROM stock_eod WHERE symbol IS NOT NULL)"""
+
+_LOADED = """SELECT p.dataset, p.ivl, p.root, p.year, p.month, p.day, count(*) AS rows_written
+FROM parts p JOIN landed l ON l.dataset = p.dataset AND l.ivl = p.ivl AND l.root = p.root
+  AND l.trade_date // 10000 = p.year AND (l.trade_date // 100) % 100 = p.month
+  AND (p.day IS NULL OR l.trade_date % 100 = p.day)
+GROUP BY p.dataset, p.ivl, p.root, p.year, p.month, p.day"""
+
+INCREMENTAL_LOAD_COUNTS = f"""
+WITH {_STORED_DAYS_CTE_ANY.replace("__REQUEST_FILTER__", "NOT force_refresh")},
+{_LANDED_KEYS},
+parts AS (
+  SELECT DISTINCT dataset, ivl, root, year, month, day FROM stored s
+  WHERE NOT EXISTS (SELECT 1 FROM lake_files l WHERE l.dataset = s.dataset AND l.ivl = s.ivl AND l.root = s.root
+                    AND l.year = s.year AND l.month = s.month AND l.day IS NOT DISTINCT FROM s.day))
+{_LOADED}
+"""
+
+REFRESH_LOAD_COUNTS = f"""
+WITH {_STORED_DAYS_CTE_ANY.replace("__REQUEST_FILTER__", "force_refresh")},
+{_LANDED_KEYS},
+parts AS (SELECT DISTINCT dataset, ivl, root, year, month, day FROM stored)
+{_LOADED}
+"""
+
+MONTHLY_BILL_RATES_TEXT = """
+SELECT r.record_calendar_year AS year, r.record_calendar_month AS month,
+       max(TRY_CAST(trim(r.avg_interest_rate_amt) AS DOUBLE)) AS rate
+FROM (SELECT unnest(json_transform(body,
+        '{"data":[{"security_desc":"VARCHAR","avg_interest_rate_amt":"VARCHAR","record_calendar_year":"VARCHAR","record_calendar_month":"VARCHAR"}]}').data) AS r
+      FROM rate_pages) p
+WHERE r.security_desc = 'Treasury Bills'
+GROUP BY 1, 2
+"""
