@@ -10,9 +10,12 @@ prices.
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,3 +77,8 @@ def norm_cdf_np(x: np.ndarray) -> np.ndarray:
                 frac = af + k / frac
             tail[far] = np.exp(-af * af / 2.0) / frac / SQRT_2PI
     return np.where(x > 0, 1.0 - tail, tail)
+
+
+# Functions of this module run inside Python workers; ship them by value so tasks do not
+# depend on the package being importable on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

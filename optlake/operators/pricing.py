@@ -7,8 +7,11 @@ forward ``spot * exp(rT)`` and the forward price ``mid * exp(rT)`` so the two ag
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -190,3 +193,8 @@ def greeks(df: DataFrame, spot_col: str = "spot", strike_col: str = "strike", dt
         "rho": F.when(is_call, strike * t * disc * n_d2).otherwise(-strike * t * disc * n_neg_d2) / 100.0,
     })
     return out.drop("__sqrt_t", "__disc", "__d1", "__d2", "__n_d1", "__pdf_d1", "__n_d2", "__n_neg_d2")
+
+
+# Functions of this module run inside Python workers; ship them by value so tasks do not
+# depend on the package being importable on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

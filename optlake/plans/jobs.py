@@ -17,6 +17,7 @@ from optlake.operators import chain as C
 from optlake.operators import coverage as COV
 from optlake.operators import earnings as EARN
 from optlake.operators import sampling as SAMPLE
+from optlake.operators import universe as UNI
 from optlake.operators import quality as QA
 from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates, tbill_rates_text
 from optlake.operators.pricing import greeks as add_greeks
@@ -366,3 +367,20 @@ def ingest_tbill_rates(spark: SparkSession, base: str) -> DataFrame:
     LAKE.write_partitions(tbill_rates_text(read_table(spark, base, "rate_pages")), path, ["year"], ["month"])
     return LAKE.read_partitioned(spark, path, [("month", "string"), ("rate", "double"), ("year", "string")]) \
         .select("year", "month", "rate")
+
+
+# ---------------------------------------------------------------- index universe
+
+UNIVERSE_INDEX = "sp500"
+UNIVERSE_START, UNIVERSE_END = 20240102, 20240628
+
+
+def index_constituents(spark: SparkSession, base: str) -> DataFrame:
+    """Member symbols of every saved page of a known index, in page order."""
+    return UNI.index_constituents(read_table(spark, base, "index_pages"))
+
+
+def build_universe(spark: SparkSession, base: str) -> DataFrame:
+    """S&P 500 members expanded into per-symbol end-of-day coverage over the first half of 2024."""
+    members = index_constituents(spark, base)
+    return UNI.build_universe(members, UNIVERSE_INDEX, UNIVERSE_START, UNIVERSE_END)
