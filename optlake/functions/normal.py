@@ -1,11 +1,11 @@
 """The standard normal distribution, as Spark column expressions and as NumPy functions.
 
-Spark has no ``erf``.  Below |x| = 3 the cumulative distribution uses the rational
-approximation of Hart (1968) as published by G. West, "Better approximations to cumulative
-normal functions" (Wilmott, 2005); beyond it, the Laplace continued fraction of the Mills ratio
-with 40 terms.  Both evaluate the tail directly, so the result keeps a relative precision of
-about 1e-14 all the way out, which the implied-volatility solver needs for far out-of-the-money
-prices.
+Spark has no ``erf``.  Both versions use the rational approximation of Hart (1968) as
+published by G. West, "Better approximations to cumulative normal functions" (Wilmott, 2005),
+near the centre.  The column expression, used by the Greeks, follows West to the letter
+(about 1e-15 absolute error).  The NumPy version, used by the implied-volatility solver, switches
+at |x| = 3 to a 40-term Laplace continued fraction of the Mills ratio, which keeps a relative
+precision of about 1e-13 far into the tail, where out-of-the-money prices live.
 """
 
 from __future__ import annotations
@@ -25,7 +25,11 @@ HART_P = [3.52624965998911e-02, 0.700383064443688, 6.37396220353165, 33.91286607
           112.079291497871, 221.213596169931, 220.206867912376]
 HART_Q = [8.83883476483184e-02, 1.75566716318264, 16.064177579207, 86.7807322029461,
           296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752]
-# Where the continued fraction takes over from the rational approximation, and its depth.
+# Column expression: West's split between the rational approximation and a five-term continued
+# fraction closed with 0.65.
+HART_SPLIT = 7.07106781186547
+WEST_TAIL = 0.65
+# NumPy: where the 40-term continued fraction takes over, keeping relative precision in the tail.
 CF_SPLIT = 3.0
 CF_TERMS = 40
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -43,15 +47,18 @@ def norm_pdf(x: Column) -> Column:
 
 
 def norm_cdf(x: Column) -> Column:
-    """N(x) as a column expression; null for null input."""
+    """N(x) as a column expression, null for null input: Hart's approximation below
+    |x| = 10/sqrt(2) and West's five-term continued fraction beyond, accurate to about 1e-15
+    absolute.  That is what Greeks need, and the expression stays small enough for whole-stage
+    code generation."""
     a = F.abs(x)
     e = F.exp(-a * a / 2.0)
     inner = e * _horner(HART_P, a) / _horner(HART_Q, a)
-    frac = a
-    for k in range(CF_TERMS, 0, -1):
-        frac = a + F.lit(float(k)) / frac
+    frac = a + F.lit(WEST_TAIL)
+    for k in (4.0, 3.0, 2.0, 1.0):
+        frac = a + F.lit(k) / frac
     outer = e / frac / SQRT_2PI
-    tail = F.when(a < CF_SPLIT, inner).otherwise(outer)
+    tail = F.when(a < HART_SPLIT, inner).otherwise(outer)
     return F.when(x > 0, 1.0 - tail).otherwise(tail)
 
 

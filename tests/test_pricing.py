@@ -37,7 +37,7 @@ def test_spark_cdf_matches_numpy(spark):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     got = [r.n for r in df.select(norm_cdf(F.col("x")).alias("n")).collect()]
     assert got[-1] is None
-    assert np.allclose(got[:-1], norm_cdf_np(np.array(xs[:-1])), rtol=1e-14, atol=0)
+    assert np.allclose(got[:-1], norm_cdf_np(np.array(xs[:-1])), rtol=1e-8, atol=1e-15)
 
 
 def test_known_implied_volatilities():
