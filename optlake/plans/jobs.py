@@ -17,6 +17,7 @@ from optlake.operators import chain as C
 from optlake.operators import coverage as COV
 from optlake.operators import earnings as EARN
 from optlake.operators import sampling as SAMPLE
+from optlake.operators import surface as SURF
 from optlake.operators import universe as UNI
 from optlake.operators import quality as QA
 from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates, tbill_rates_text
@@ -29,6 +30,7 @@ from optlake.plans import ingest as ING
 from optlake.plans import retrieval as RET
 from optlake.session import run_dir
 from optlake.sources import lake as LAKE
+from optlake.sources import landed as LANDED
 from optlake.sources.landed import read_landed, read_table
 
 
@@ -36,6 +38,33 @@ def _rates(spark: SparkSession, base: str) -> DataFrame:
     return normalize_tbill_rates(read_table(spark, base, "rate_pages"))
 
 
+# ---------------------------------------------------------------- typed readers
+
+def read_option_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Landed option quotes in the declared 14-column quote schema, bound by column name."""
+    return LANDED.read_option_quotes(read_table(spark, base, "option_quotes"))
+
+
+def read_option_eod(spark: SparkSession, base: str) -> DataFrame:
+    """Landed option end-of-day reports in the declared 21-column schema."""
+    return LANDED.read_option_eod(read_table(spark, base, "option_eod"))
+
+
+def read_stock_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Landed underlying quotes: the landing symbol as ``root``, then the ten quote columns."""
+    return LANDED.read_stock_quotes(read_table(spark, base, "stock_quotes"))
+
+
+def read_stock_eod(spark: SparkSession, base: str) -> DataFrame:
+    """Landed underlying daily bars: the landing symbol as ``root``, then the 17 EOD columns."""
+    return LANDED.read_stock_eod(read_table(spark, base, "stock_eod"))
+
+
+def normalize_tbill_rates_job(spark: SparkSession, base: str) -> DataFrame:
+    """One Treasury bill rate per month, in percent, from the paged interest-rate replies."""
+    return _rates(spark, base)
+
+
 # ---------------------------------------------------------------- chain and enrichment
 
 def chain_quote_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -63,6 +92,11 @@ def eod_iv_history(spark: SparkSession, base: str, lag_months: int = 0) -> DataF
                             lag_months=lag_months)
 
 
+def atm_iv_term_structure(spark: SparkSession, base: str) -> DataFrame:
+    """Daily at-the-money implied volatility per root and expiry from end-of-day reports."""
+    return SURF.atm_term_structure(enrich_eod_chain(spark, base))
+
+
 def _priced_snapshot(spark: SparkSession, base: str) -> DataFrame:
     snap = chain_quote_snapshot(spark, base)
     return add_pricing_inputs(join_risk_free_rate(snap, _rates(spark, base)))

@@ -353,3 +353,49 @@ FROM (SELECT unnest(json_transform(body,
 WHERE r.security_desc = 'Treasury Bills'
 GROUP BY 1, 2
 """
+
+
+_QUOTE_TEXT = """CAST(ms_of_day AS BIGINT) AS ms_of_day, CAST(bid_size AS INTEGER) AS bid_size,
+       CAST(bid_exchange AS SMALLINT) AS bid_exchange, CAST(bid AS DOUBLE) AS bid,
+       CAST(bid_condition AS SMALLINT) AS bid_condition, CAST(ask_size AS INTEGER) AS ask_size,
+       CAST(ask_exchange AS SMALLINT) AS ask_exchange, CAST(ask AS DOUBLE) AS ask,
+       CAST(ask_condition AS SMALLINT) AS ask_condition, CAST(date AS INTEGER) AS date"""
+
+_EOD_TEXT = """CAST(ms_of_day AS BIGINT) AS ms_of_day, CAST(ms_of_day_2 AS BIGINT) AS ms_of_day_2,
+       CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+       CAST(close AS DOUBLE) AS close, CAST(volume AS BIGINT) AS volume, CAST(count AS BIGINT) AS count,
+       CAST(bid_size AS INTEGER) AS bid_size, CAST(bid_exchange AS SMALLINT) AS bid_exchange,
+       CAST(bid AS DOUBLE) AS bid, CAST(bid_condition AS SMALLINT) AS bid_condition,
+       CAST(ask_size AS INTEGER) AS ask_size, CAST(ask_exchange AS SMALLINT) AS ask_exchange,
+       CAST(ask AS DOUBLE) AS ask, CAST(ask_condition AS SMALLINT) AS ask_condition,
+       CAST(date AS INTEGER) AS date"""
+
+_CONTRACT_TEXT = """CAST(root AS VARCHAR) AS root, CAST(expiration AS INTEGER) AS expiration,
+       CAST(strike AS BIGINT) AS strike, CAST("right" AS VARCHAR) AS "right"
+"""
+
+TYPED_OPTION_QUOTES = f"""
+SELECT {_CONTRACT_TEXT}, {_QUOTE_TEXT} FROM option_quotes
+"""
+
+TYPED_OPTION_EOD = f"""
+SELECT {_CONTRACT_TEXT}, {_EOD_TEXT} FROM option_eod
+"""
+
+TYPED_STOCK_QUOTES = f"""
+SELECT CAST(symbol AS VARCHAR) AS root, {_QUOTE_TEXT} FROM stock_quotes
+"""
+
+TYPED_STOCK_EOD = f"""
+SELECT CAST(symbol AS VARCHAR) AS root, {_EOD_TEXT} FROM stock_eod
+"""
+
+MONTHLY_BILL_RATES = """
+SELECT CAST(r.record_calendar_year AS INTEGER) AS year, CAST(r.record_calendar_month AS INTEGER) AS month,
+       max(TRY_CAST(trim(r.avg_interest_rate_amt) AS DOUBLE)) AS rate
+FROM (SELECT unnest(json_transform(body,
+        '{"data":[{"security_desc":"VARCHAR","avg_interest_rate_amt":"VARCHAR","record_calendar_year":"VARCHAR","record_calendar_month":"VARCHAR"}]}').data) AS r
+      FROM rate_pages) p
+WHERE r.security_desc = 'Treasury Bills'
+GROUP BY 1, 2
+"""
