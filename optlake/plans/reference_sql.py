@@ -399,3 +399,31 @@ FROM (SELECT unnest(json_transform(body,
 WHERE r.security_desc = 'Treasury Bills'
 GROUP BY 1, 2
 """
+
+_TWO_SIDED_PRICED = "{t}.bid_size > 0 AND {t}.ask_size > 0 AND {t}.bid IS NOT NULL AND {t}.ask IS NOT NULL"
+
+ENRICHED_CHAIN_INPUTS = f"""
+WITH {_RATES_CTE}
+SELECT o.root, o.expiration, o.strike, o."right", o.date, o.ms_of_day, o.bid, o.ask,
+       (o.bid + o.ask) / 2 AS mid, abs(o.bid - o.ask) AS spread, (u.bid + u.ask) / 2 AS mid_right,
+       CAST({_DAYS.format(a='o.date', b='o.expiration')} AS BIGINT) AS days_between,
+       r.rate / 100 AS risk_free_rate
+FROM option_quotes o
+JOIN stock_quotes u ON u.symbol = o.root AND u.date = o.date AND u.ms_of_day = o.ms_of_day
+LEFT JOIN rates r ON r.year = o.date // 10000 AND r.month = (o.date // 100) % 100
+WHERE o.expiration IS NOT NULL AND o.strike IS NOT NULL AND o."right" IS NOT NULL
+  AND {_TWO_SIDED_PRICED.format(t='o')} AND {_TWO_SIDED_PRICED.format(t='u')}
+"""
+
+ENRICHED_EOD_CHAIN_INPUTS = f"""
+WITH {_RATES_CTE}
+SELECT o.root, o.expiration, o.strike, o."right", o.date, o.close, o.volume,
+       (o.bid + o.ask) / 2 AS mid, abs(o.bid - o.ask) AS spread, (u.bid + u.ask) / 2 AS mid_right,
+       CAST({_DAYS.format(a='o.date', b='o.expiration')} AS BIGINT) AS days_between,
+       r.rate / 100 AS risk_free_rate
+FROM option_eod o
+JOIN stock_eod u ON u.symbol = o.root AND u.date = o.date
+LEFT JOIN rates r ON r.year = o.date // 10000 AND r.month = (o.date // 100) % 100
+WHERE o.expiration IS NOT NULL AND o.strike IS NOT NULL AND o."right" IS NOT NULL
+  AND {_TWO_SIDED_PRICED.format(t='o')} AND {_TWO_SIDED_PRICED.format(t='u')}
+"""
