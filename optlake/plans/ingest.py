@@ -114,7 +114,9 @@ def partitions_to_load(spark: SparkSession, requests: DataFrame, landed: dict[st
     holds exactly its landed rows, so partitions a stopped run left half written are redone.
     ``refresh``: every covered partition.
     """
-    cov = covered_partitions(requests)
+    # Every table branch below filters the covered partitions; checkpointing them once (one row
+    # per covered partition) keeps the eight branches from each re-expanding the requests.
+    cov = covered_partitions(requests).checkpoint(eager=True)
     if mode == "refresh":
         todo = cov
     else:
@@ -139,10 +141,17 @@ def partitions_to_load(spark: SparkSession, requests: DataFrame, landed: dict[st
 def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed: dict[str, DataFrame],
                                   lake_root: str, run_id: str) -> DataFrame:
     """Rebuild each partition of ``todo`` from all its landed rows and report the rows each
-    now holds (partitions with no landed row are not written and not reported)."""
+    now holds (partitions with no landed row are not written and not reported).
+
+    Only the (dataset, granularity) pairs ``todo`` names are scanned and written, at most
+    eight rows to look up, so a rerun with nothing to load reads no landed data.
+    """
+    pairs = {(r.dataset, r.granularity) for r in todo.select("dataset", "granularity").distinct().collect()}
     for dataset in S.MARKET_DATASETS:
         rows = lake_rows(landed[dataset], dataset)
         for g in ("monthly", "daily"):
+            if (dataset, g) not in pairs:
+                continue
             parts = S.partition_cols(g)
             want = todo.where((F.col("dataset") == dataset) & (F.col("granularity") == g)).select(*parts)
             keyed = L.with_partitions(placeable(rows), g).join(want, parts, "left_semi")

@@ -58,6 +58,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
      .partitionBy(*parts).parquet(path))
 
 
+def empty_frame(spark: SparkSession, fields: Sequence[tuple[str, str]]) -> DataFrame:
+    """An empty DataFrame of the given columns, planned as an empty relation, so the optimizer
+    drops the joins, aggregates and union branches over it instead of running them."""
+    return spark.range(1).select(*[F.lit(None).cast(t).alias(n) for n, t in fields]).where(F.lit(False))
+
+
 def read_partitioned(spark: SparkSession, path: str, fields: Sequence[tuple[str, str]]) -> DataFrame:
     """A partitioned table read with its declared schema; an absent table is empty."""
     schema = S.struct(list(fields))
@@ -65,7 +71,7 @@ def read_partitioned(spark: SparkSession, path: str, fields: Sequence[tuple[str,
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, fields)
         raise
 
 
