@@ -167,32 +167,36 @@ def greeks(df: DataFrame, spot_col: str = "spot", strike_col: str = "strike", dt
     vol, r, is_call = F.col(vol_col), F.col(rate_col), F.col(is_call_col)
     valid = (_positive(spot) & _positive(strike) & _positive(t) & _positive(vol)
              & r.isNotNull() & ~F.isnan(r) & is_call.isNotNull())
+    # With w = +1 for a call and -1 for a put, every Greek needs only N(w d1) and N(w d2):
+    # delta = w N(w d1) (N(d1) - 1 for a put); theta's carry term and rho take N(w d2).
+    # Each CDF gets its own projection, and the next projection uses its result twice, so the
+    # optimizer keeps them apart and each compiles to a method small enough for the JVM's
+    # just-in-time compiler; one projection holding both runs interpreted, several times slower.
     staged = df.withColumns({
+        "__w": F.when(valid, F.when(is_call, F.lit(1.0)).otherwise(F.lit(-1.0))),
         "__sqrt_t": F.when(valid, F.sqrt(t)),
         "__disc": F.when(valid, F.exp(-r * t)),
     }).withColumn(
         "__d1", (F.log(spot / strike) + (r + vol * vol / 2.0) * t) / (vol * F.col("__sqrt_t"))
     ).withColumn(
         "__d2", F.col("__d1") - vol * F.col("__sqrt_t")
-    ).withColumns({
-        "__n_d1": norm_cdf(F.col("__d1")),
+    )
+    w, sqrt_t, disc = F.col("__w"), F.col("__sqrt_t"), F.col("__disc")
+    with_n1 = staged.withColumn("__n1", norm_cdf(w * F.col("__d1")))
+    with_n2 = with_n1.withColumns({
+        "delta": w * F.col("__n1"),
+        "__n2": norm_cdf(w * F.col("__d2")),
         "__pdf_d1": norm_pdf(F.col("__d1")),
-        "__n_d2": norm_cdf(F.col("__d2")),
-        "__n_neg_d2": norm_cdf(-F.col("__d2")),
     })
-    d1_pdf, n_d1 = F.col("__pdf_d1"), F.col("__n_d1")
-    n_d2, n_neg_d2 = F.col("__n_d2"), F.col("__n_neg_d2")
-    sqrt_t, disc = F.col("__sqrt_t"), F.col("__disc")
+    n2, d1_pdf = F.col("__n2"), F.col("__pdf_d1")
     decay = -spot * d1_pdf * vol / (2.0 * sqrt_t)
-    carry = r * strike * disc
-    out = staged.withColumns({
-        "delta": F.when(is_call, n_d1).otherwise(n_d1 - 1.0),
+    out = with_n2.withColumns({
         "gamma": d1_pdf / (spot * vol * sqrt_t),
-        "theta": F.when(is_call, decay - carry * n_d2).otherwise(decay + carry * n_neg_d2) / DAYS_PER_YEAR,
+        "theta": (decay - w * r * strike * disc * n2) / DAYS_PER_YEAR,
         "vega": spot * sqrt_t * d1_pdf / 100.0,
-        "rho": F.when(is_call, strike * t * disc * n_d2).otherwise(-strike * t * disc * n_neg_d2) / 100.0,
+        "rho": w * strike * t * disc * n2 / 100.0,
     })
-    return out.drop("__sqrt_t", "__disc", "__d1", "__d2", "__n_d1", "__pdf_d1", "__n_d2", "__n_neg_d2")
+    return out.drop("__w", "__sqrt_t", "__disc", "__d1", "__d2", "__n1", "__n2", "__pdf_d1")
 
 
 # Functions of this module run inside Python workers; ship them by value so tasks do not
