@@ -18,6 +18,7 @@ from optlake.operators import coverage as COV
 from optlake.operators import earnings as EARN
 from optlake.operators import sampling as SAMPLE
 from optlake.operators import surface as SURF
+from optlake.operators import parity as PARITY
 from optlake.operators import universe as UNI
 from optlake.operators import quality as QA
 from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates, tbill_rates_text
@@ -97,6 +98,15 @@ def atm_iv_term_structure(spark: SparkSession, base: str) -> DataFrame:
     return SURF.atm_term_structure(enrich_eod_chain(spark, base))
 
 
+def put_call_parity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Call-put quote pairs of the same contract and instant, with their parity gap against
+    the underlying and the month's bill rate, flagged when it exceeds the half-spreads."""
+    snap = E.chain_quote_snapshot(read_landed(spark, base, "option_quote"),
+                                  read_landed(spark, base, "stock_quote"),
+                                  require_prices=True, require_contract=True)
+    return PARITY.parity_report(join_risk_free_rate(snap, _rates(spark, base)))
+
+
 def _priced_snapshot(spark: SparkSession, base: str) -> DataFrame:
     snap = chain_quote_snapshot(spark, base)
     return add_pricing_inputs(join_risk_free_rate(snap, _rates(spark, base)))

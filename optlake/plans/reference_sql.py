@@ -427,3 +427,24 @@ LEFT JOIN rates r ON r.year = o.date // 10000 AND r.month = (o.date // 100) % 10
 WHERE o.expiration IS NOT NULL AND o.strike IS NOT NULL AND o."right" IS NOT NULL
   AND {_TWO_SIDED_PRICED.format(t='o')} AND {_TWO_SIDED_PRICED.format(t='u')}
 """
+
+PUT_CALL_PARITY_GAPS = f"""
+WITH pairs AS (
+  SELECT root, expiration, strike, date, ms_of_day,
+         avg(CASE WHEN "right" = 'C' THEN mid END) AS call_mid,
+         avg(CASE WHEN "right" = 'P' THEN mid END) AS put_mid,
+         avg(CASE WHEN "right" = 'C' THEN spread END) AS call_spread,
+         avg(CASE WHEN "right" = 'P' THEN spread END) AS put_spread,
+         avg(mid_right) AS spot, any_value(risk_free_rate) AS risk_free_rate,
+         any_value(days_between) AS days_between
+  FROM ({ENRICHED_CHAIN_INPUTS}) e
+  WHERE risk_free_rate IS NOT NULL AND days_between >= 0 AND "right" IN ('C', 'P')
+  GROUP BY root, expiration, strike, date, ms_of_day)
+SELECT root, expiration, strike, date, ms_of_day, call_mid, put_mid, spot, risk_free_rate, days_between,
+       (call_mid - put_mid) - (spot - strike / 1000.0 * exp(-risk_free_rate * days_between / 365.0)) AS parity_gap,
+       (call_spread + put_spread) / 2 AS tolerance,
+       abs((call_mid - put_mid) - (spot - strike / 1000.0 * exp(-risk_free_rate * days_between / 365.0)))
+         > (call_spread + put_spread) / 2 AS violation
+FROM pairs
+WHERE call_mid IS NOT NULL AND put_mid IS NOT NULL
+"""
