@@ -10,6 +10,7 @@ go to a quarantine folder of their own run instead of the table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,15 +139,23 @@ def partitions_to_load(spark: SparkSession, requests: DataFrame, landed: dict[st
     return todo.checkpoint(eager=True)
 
 
+# Lake tables (dataset and granularity) a run writes at the same time.  Each is its own Spark
+# job on its own table path; running a few together overlaps their scheduling and commit
+# latency and keeps the cluster busy while one job finishes its last tasks.
+CONCURRENT_WRITES = 4
+
+
 def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed: dict[str, DataFrame],
                                   lake_root: str, run_id: str) -> DataFrame:
     """Rebuild each partition of ``todo`` from all its landed rows and report the rows each
     now holds (partitions with no landed row are not written and not reported).
 
     Only the (dataset, granularity) pairs ``todo`` names are scanned and written, at most
-    eight rows to look up, so a rerun with nothing to load reads no landed data.
+    eight rows to look up, so a rerun with nothing to load reads no landed data.  The tables
+    are written as concurrent jobs; the first failure is raised once all have finished.
     """
     pairs = {(r.dataset, r.granularity) for r in todo.select("dataset", "granularity").distinct().collect()}
+    writes = []
     for dataset in S.MARKET_DATASETS:
         rows = lake_rows(landed[dataset], dataset)
         for g in ("monthly", "daily"):
@@ -155,7 +164,12 @@ def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed:
             parts = S.partition_cols(g)
             want = todo.where((F.col("dataset") == dataset) & (F.col("granularity") == g)).select(*parts)
             keyed = L.with_partitions(placeable(rows), g).join(want, parts, "left_semi")
-            L.write_partitions(keyed, L.table_path(lake_root, dataset, g), parts, L.SORT_COLS[dataset])
+            writes.append((keyed, L.table_path(lake_root, dataset, g), parts, L.SORT_COLS[dataset]))
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(L.write_partitions, *w) for w in writes]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
     return stored_partition_rows(spark, lake_root, todo)
 
 
