@@ -140,14 +140,35 @@ def _implied_vol_udf(price: pd.Series, forward: pd.Series, strike: pd.Series, dt
 implied_vol_udf = _implied_vol_udf.asNondeterministic()
 
 
+def _check_on_error(on_error: str) -> None:
+    if on_error not in ("null", "raise"):
+        raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
+
+
+def _fail_rows(df: DataFrame, failed: Column, message: Column, out_col: str) -> DataFrame:
+    """Make the job fail, naming the first offending row, where ``failed`` holds."""
+    return df.withColumn(out_col, F.when(failed, F.raise_error(message)).otherwise(F.col(out_col)))
+
+
 def implied_volatility(df: DataFrame, price_col: str = "price", forward_col: str = "forward",
                        strike_col: str = "strike", dte_col: str = "dte",
-                       is_call_col: str = "is_call", out_col: str = "implied_volatility") -> DataFrame:
+                       is_call_col: str = "is_call", out_col: str = "implied_volatility",
+                       on_error: str = "null") -> DataFrame:
     """Adds the Black volatility that reproduces each row's forward price (see
     :func:`implied_vol_np`).  Runs as an Arrow-batched Python step with no shuffle; filter rows
-    before it, since later filters are not pushed below it."""
-    return df.withColumn(out_col, implied_vol_udf(
-        F.col(price_col), F.col(forward_col), F.col(strike_col), F.col(dte_col), F.col(is_call_col)))
+    before it, since later filters are not pushed below it.
+
+    ``on_error="null"`` gives null for a row with a missing input or no solution;
+    ``"raise"`` fails the job on the first such row instead.
+    """
+    _check_on_error(on_error)
+    cols = [price_col, forward_col, strike_col, dte_col, is_call_col]
+    out = df.withColumn(out_col, implied_vol_udf(*[F.col(c) for c in cols]))
+    if on_error == "raise":
+        message = F.concat(F.lit("no implied volatility for "),
+                           F.to_json(F.struct(*[F.col(c) for c in cols])))
+        out = _fail_rows(out, F.col(out_col).isNull(), message, out_col)
+    return out
 
 
 def _positive(c: Column) -> Column:
@@ -156,13 +177,14 @@ def _positive(c: Column) -> Column:
 
 def greeks(df: DataFrame, spot_col: str = "spot", strike_col: str = "strike", dte_col: str = "dte",
            vol_col: str = "implied_volatility", rate_col: str = "risk_free_rate",
-           is_call_col: str = "is_call") -> DataFrame:
+           is_call_col: str = "is_call", on_error: str = "null") -> DataFrame:
     """Adds Black-Scholes ``delta``, ``gamma``, ``theta`` (per calendar day), ``vega`` and ``rho``
     (per percentage point), all built-in expressions under whole-stage code generation.
 
     All five are null when an input is null, the volatility or time is not positive, or the
-    spot or strike is not positive.
+    spot or strike is not positive; with ``on_error="raise"`` a null input fails the job instead.
     """
+    _check_on_error(on_error)
     spot, strike, t = F.col(spot_col), F.col(strike_col), F.col(dte_col)
     vol, r, is_call = F.col(vol_col), F.col(rate_col), F.col(is_call_col)
     valid = (_positive(spot) & _positive(strike) & _positive(t) & _positive(vol)
@@ -196,7 +218,15 @@ def greeks(df: DataFrame, spot_col: str = "spot", strike_col: str = "strike", dt
         "vega": spot * sqrt_t * d1_pdf / 100.0,
         "rho": w * strike * t * disc * n2 / 100.0,
     })
-    return out.drop("__w", "__sqrt_t", "__disc", "__d1", "__d2", "__n1", "__n2", "__pdf_d1")
+    out = out.drop("__w", "__sqrt_t", "__disc", "__d1", "__d2", "__n1", "__n2", "__pdf_d1")
+    if on_error == "raise":
+        cols = [spot_col, strike_col, dte_col, vol_col, rate_col, is_call_col]
+        missing = F.lit(False)
+        for c in cols:
+            missing = missing | F.col(c).isNull()
+        message = F.concat(F.lit("missing Greek input in "), F.to_json(F.struct(*[F.col(c) for c in cols])))
+        out = _fail_rows(out, missing, message, "delta")
+    return out
 
 
 # Functions of this module run inside Python workers; ship them by value so tasks do not

@@ -122,3 +122,26 @@ def test_greeks_job_has_no_python_step_beyond_solver(spark, sf001):
     plan = jobs.greeks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_on_error_raise_fails_the_job_and_null_keeps_going(spark):
+    rows = [Row(price=5.0, forward=100.0, strike=100.0, dte=0.5, is_call=True),
+            # Below intrinsic value: no volatility reproduces it.
+            Row(price=1.0, forward=110.0, strike=100.0, dte=0.5, is_call=True)]
+    df = spark.createDataFrame(rows)
+    got = [r.implied_volatility for r in implied_volatility(df).collect()]
+    assert got[0] > 0 and got[1] is None
+    with pytest.raises(Exception, match="no implied volatility"):
+        implied_volatility(df, on_error="raise").collect()
+    assert len(implied_volatility(df.limit(1), on_error="raise").collect()) == 1
+    with pytest.raises(ValueError):
+        implied_volatility(df, on_error="skip")
+
+
+def test_greeks_on_error_raise_on_missing_input(spark):
+    df = spark.createDataFrame(
+        [(100.0, 100.0, 0.5, 0.2, 0.05, True), (100.0, 100.0, 0.5, None, 0.05, False)],
+        "spot double, strike double, dte double, implied_volatility double, risk_free_rate double, is_call boolean")
+    assert [r.delta is None for r in greeks(df).collect()] == [False, True]
+    with pytest.raises(Exception, match="missing Greek input"):
+        greeks(df, on_error="raise").collect()
