@@ -52,18 +52,19 @@ def norm_pdf(x: Column) -> Column:
     return F.exp(-x * x * 0.5) * (1.0 / SQRT_2PI)
 
 
-def norm_cdf(x: Column) -> Column:
+def norm_cdf(x: Column, abs_x: Column | None = None) -> Column:
     """N(x) as a column expression, null for null input: Hart's approximation below
     |x| = 10/sqrt(2) and West's five-term continued fraction beyond, accurate to about 1e-15
     absolute.  That is what Greeks need.
 
     The arithmetic runs on a non-null copy of ``x`` with reciprocals as powers, so Spark
-    generates it without per-operation null checks; that keeps the code of several CDFs in
-    one stage under the size the JVM's just-in-time compiler accepts, which is worth about
-    eight times in speed.
+    generates it without per-operation null checks.  ``abs_x``, when given, is |x| computed
+    by an earlier projection: the formula uses it some twenty times, and as a column it is
+    computed once instead of at every use.  Both keep the code of several CDFs in one stage
+    nearer the size the JVM's just-in-time compiler accepts.
     """
     xn = F.coalesce(x, F.lit(0.0))
-    a = F.abs(xn)
+    a = F.abs(xn) if abs_x is None else F.coalesce(abs_x, F.lit(0.0))
     e = F.exp(-a * a * 0.5)
     inner = e * _horner(HART_P, a) * _recip(_horner(HART_Q, a))
     frac = a + F.lit(WEST_TAIL)

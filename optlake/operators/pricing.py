@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from optlake.functions.normal import norm_cdf, norm_cdf_np, norm_pdf, norm_pdf_np
+from optlake.functions.normal import _recip, norm_cdf, norm_cdf_np, norm_pdf, norm_pdf_np
 
 DAYS_PER_YEAR = 365.0
 # Solver tolerances: stop when the repriced time value is within REL_TOL of the price, or the
@@ -189,36 +189,47 @@ def greeks(df: DataFrame, spot_col: str = "spot", strike_col: str = "strike", dt
     vol, r, is_call = F.col(vol_col), F.col(rate_col), F.col(is_call_col)
     valid = (_positive(spot) & _positive(strike) & _positive(t) & _positive(vol)
              & r.isNotNull() & ~F.isnan(r) & is_call.isNotNull())
+    # The arithmetic runs on non-null stand-ins (1.0, or rate 0, where a row is not valid) with
+    # reciprocals as powers, and only the five outputs are gated by ``valid``.  Spark then
+    # generates the formulas without per-operation null checks, which keeps the projection's
+    # code small enough for the JVM's just-in-time compiler.
     # With w = +1 for a call and -1 for a put, every Greek needs only N(w d1) and N(w d2):
     # delta = w N(w d1) (N(d1) - 1 for a put); theta's carry term and rho take N(w d2).
-    # Each CDF gets its own projection, and the next projection uses its result twice, so the
-    # optimizer keeps them apart and each compiles to a method small enough for the JVM's
-    # just-in-time compiler; one projection holding both runs interpreted, several times slower.
+    one = F.lit(1.0)
+    s_, k_, t_, v_ = (F.coalesce(F.when(valid, c), one) for c in (spot, strike, t, vol))
+    r_ = F.coalesce(F.when(valid, r), F.lit(0.0))
     staged = df.withColumns({
-        "__w": F.when(valid, F.when(is_call, F.lit(1.0)).otherwise(F.lit(-1.0))),
-        "__sqrt_t": F.when(valid, F.sqrt(t)),
-        "__disc": F.when(valid, F.exp(-r * t)),
-    }).withColumn(
-        "__d1", (F.log(spot / strike) + (r + vol * vol / 2.0) * t) / (vol * F.col("__sqrt_t"))
-    ).withColumn(
-        "__d2", F.col("__d1") - vol * F.col("__sqrt_t")
-    )
-    w, sqrt_t, disc = F.col("__w"), F.col("__sqrt_t"), F.col("__disc")
-    with_n1 = staged.withColumn("__n1", norm_cdf(w * F.col("__d1")))
-    with_n2 = with_n1.withColumns({
-        "delta": w * F.col("__n1"),
-        "__n2": norm_cdf(w * F.col("__d2")),
-        "__pdf_d1": norm_pdf(F.col("__d1")),
+        "__w": F.when(is_call, one).otherwise(F.lit(-1.0)),
+        "__s": s_, "__k": k_, "__t": t_, "__v": v_, "__r": r_,
     })
-    n2, d1_pdf = F.col("__n2"), F.col("__pdf_d1")
-    decay = -spot * d1_pdf * vol / (2.0 * sqrt_t)
-    out = with_n2.withColumns({
-        "gamma": d1_pdf / (spot * vol * sqrt_t),
-        "theta": (decay - w * r * strike * disc * n2) / DAYS_PER_YEAR,
-        "vega": spot * sqrt_t * d1_pdf / 100.0,
-        "rho": w * strike * t * disc * n2 / 100.0,
+    w, S_, K_, T_, V_, R_ = (F.col(c) for c in ("__w", "__s", "__k", "__t", "__v", "__r"))
+    staged = staged.withColumns({
+        "__sqrt_t": F.sqrt(T_),
+        "__disc": F.exp(-R_ * T_),
+        "__ln_sk": F.coalesce(F.log(S_ * _recip(K_)), F.lit(0.0)),
     })
-    out = out.drop("__w", "__sqrt_t", "__disc", "__d1", "__d2", "__n1", "__n2", "__pdf_d1")
+    sqrt_t, disc = F.col("__sqrt_t"), F.col("__disc")
+    staged = staged.withColumn("__d1", (F.col("__ln_sk") + (R_ + V_ * V_ * 0.5) * T_) * _recip(V_ * sqrt_t))
+    staged = staged.withColumn("__d2", F.col("__d1") - V_ * sqrt_t)
+    d1, d2 = F.col("__d1"), F.col("__d2")
+    staged = staged.withColumns({"__x1": w * d1, "__x2": w * d2})
+    staged = staged.withColumns({"__a1": F.abs(F.col("__x1")), "__a2": F.abs(F.col("__x2"))})
+    staged = staged.withColumns({
+        "__n1": norm_cdf(F.col("__x1"), F.col("__a1")),
+        "__n2": norm_cdf(F.col("__x2"), F.col("__a2")),
+        "__pdf_d1": norm_pdf(d1),
+    })
+    n1, n2, d1_pdf = F.col("__n1"), F.col("__n2"), F.col("__pdf_d1")
+    decay = -S_ * d1_pdf * V_ * 0.5 * _recip(sqrt_t)
+    out = staged.withColumns({
+        "delta": F.when(valid, w * n1),
+        "gamma": F.when(valid, d1_pdf * _recip(S_ * V_ * sqrt_t)),
+        "theta": F.when(valid, (decay - w * R_ * K_ * disc * n2) * (1.0 / DAYS_PER_YEAR)),
+        "vega": F.when(valid, S_ * sqrt_t * d1_pdf * 0.01),
+        "rho": F.when(valid, w * K_ * T_ * disc * n2 * 0.01),
+    })
+    out = out.drop("__w", "__s", "__k", "__t", "__v", "__r", "__sqrt_t", "__disc", "__ln_sk",
+                   "__d1", "__d2", "__x1", "__x2", "__a1", "__a2", "__n1", "__n2", "__pdf_d1")
     if on_error == "raise":
         cols = [spot_col, strike_col, dte_col, vol_col, rate_col, is_call_col]
         missing = F.lit(False)
