@@ -21,13 +21,29 @@ DEFAULT_CONF = {
 }
 
 
+# HotSpot leaves methods above 8,000 bytes of bytecode to the interpreter.  Spark's generated
+# code for long arithmetic, such as the Greeks, can exceed that and then runs several times
+# slower; this JVM option has such methods compiled too.
+COMPILE_HUGE_METHODS = "-XX:-DontCompileHugeMethods"
+
+
 def build_session(master: str | None = None, app_name: str = "optlake",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with optlake's defaults; ``conf`` overrides them."""
+                  conf: dict[str, str] | None = None, compile_huge_methods: bool = False) -> SparkSession:
+    """Create (or reuse) a session with optlake's defaults; ``conf`` overrides them.
+
+    ``compile_huge_methods`` adds :data:`COMPILE_HUGE_METHODS` to the driver and executor JVM
+    options.  It appends to options given in ``conf``; a session builder setting replaces the
+    cluster's default JVM options, so pass those in ``conf`` to keep them.  It takes effect only
+    for JVMs this call starts.
+    """
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if compile_huge_methods:
+        for key in ("spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions"):
+            settings[key] = " ".join(o for o in (settings.get(key, ""), COMPILE_HUGE_METHODS) if o)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
