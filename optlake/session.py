@@ -27,6 +27,16 @@ DEFAULT_CONF = {
 COMPILE_HUGE_METHODS = "-XX:-DontCompileHugeMethods"
 
 
+def session_settings(conf: dict[str, str] | None = None, compile_huge_methods: bool = False) -> dict[str, str]:
+    """optlake's defaults overridden by ``conf``, with the huge-method JVM option appended to
+    the driver and executor options when asked for."""
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if compile_huge_methods:
+        for key in ("spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions"):
+            settings[key] = " ".join(o for o in (settings.get(key, ""), COMPILE_HUGE_METHODS) if o)
+    return settings
+
+
 def build_session(master: str | None = None, app_name: str = "optlake",
                   conf: dict[str, str] | None = None, compile_huge_methods: bool = False) -> SparkSession:
     """Create (or reuse) a session with optlake's defaults; ``conf`` overrides them.
@@ -36,10 +46,7 @@ def build_session(master: str | None = None, app_name: str = "optlake",
     cluster's default JVM options, so pass those in ``conf`` to keep them.  It takes effect only
     for JVMs this call starts.
     """
-    settings = {**DEFAULT_CONF, **(conf or {})}
-    if compile_huge_methods:
-        for key in ("spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions"):
-            settings[key] = " ".join(o for o in (settings.get(key, ""), COMPILE_HUGE_METHODS) if o)
+    settings = session_settings(conf, compile_huge_methods)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
