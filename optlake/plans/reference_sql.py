@@ -448,3 +448,24 @@ SELECT root, expiration, strike, date, ms_of_day, call_mid, put_mid, spot, risk_
 FROM pairs
 WHERE call_mid IS NOT NULL AND put_mid IS NOT NULL
 """
+
+_HOUR_BUCKET = "CASE WHEN ms_of_day % 3600000 = 0 THEN ms_of_day ELSE (ms_of_day // 3600000 + 1) * 3600000 END"
+_LATEST_FIRST = "ms_of_day DESC, bid DESC NULLS LAST, ask DESC NULLS LAST, bid_size DESC NULLS LAST, ask_size DESC NULLS LAST"
+
+SAMPLED_CHAIN_INPUTS = f"""
+WITH {_RATES_CTE},
+o AS ({LATEST_QUOTE_PER_HOUR}),
+u AS (
+  SELECT symbol, date, bucket AS ms_of_day, bid_size, bid, ask_size, ask
+  FROM (SELECT *, {_HOUR_BUCKET} AS bucket FROM stock_quotes) q
+  QUALIFY row_number() OVER (PARTITION BY symbol, date, bucket ORDER BY {_LATEST_FIRST}) = 1)
+SELECT o.root, o.expiration, o.strike, o."right", o.date, o.ms_of_day,
+       (o.bid + o.ask) / 2 AS mid, abs(o.bid - o.ask) AS spread, (u.bid + u.ask) / 2 AS mid_right,
+       CAST({_DAYS.format(a='o.date', b='o.expiration')} AS BIGINT) AS days_between,
+       r.rate / 100 AS risk_free_rate
+FROM o
+JOIN u ON u.symbol = o.root AND u.date = o.date AND u.ms_of_day = o.ms_of_day
+LEFT JOIN rates r ON r.year = o.date // 10000 AND r.month = (o.date // 100) % 100
+WHERE o.expiration IS NOT NULL AND o.strike IS NOT NULL AND o."right" IS NOT NULL
+  AND {_TWO_SIDED_PRICED.format(t='o')} AND {_TWO_SIDED_PRICED.format(t='u')}
+"""

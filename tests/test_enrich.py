@@ -14,6 +14,8 @@ INPUT_COLS = {
                              "spread", "mid_right", "days_between", "risk_free_rate"], R.ENRICHED_CHAIN_INPUTS),
     "enrich_eod_chain": (["root", "expiration", "strike", "right", "date", "close", "volume", "mid", "spread",
                           "mid_right", "days_between", "risk_free_rate"], R.ENRICHED_EOD_CHAIN_INPUTS),
+    "sampled_chain_enrich": (["root", "expiration", "strike", "right", "date", "ms_of_day", "mid", "spread",
+                              "mid_right", "days_between", "risk_free_rate"], R.SAMPLED_CHAIN_INPUTS),
 }
 
 
