@@ -10,7 +10,10 @@ from optlake.llm.bpe import decode, encode
 from optlake.llm.contamination import find_contamination
 from optlake.llm.licenses import scan_licenses
 from optlake.llm.line_dedup import drop_repeated_lines
+from optlake.llm.pages import extract_text
+from optlake.llm.personal_data import find_personal_data
 from optlake.llm.simhash import near_duplicates
+from optlake.llm.toxicity import fit, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +52,28 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data, and of words that give it away, in every document."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    spans = lambda column, kind: F.transform(column, lambda s: F.concat_ws(":", kind(s), s["start"], s["end"]))
+    base = spans("entities", lambda s: s["kind"])
+    count = lambda kind: F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.concat(base, spans("terms", lambda s: F.lit("term"))), ",").alias("spans"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels by id."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    scores = score_toxicity(docs, fit(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    return extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
