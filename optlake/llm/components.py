@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from optlake.llm.storage import saved
+
 
 def _contract(links: DataFrame, larger_only: bool) -> DataFrame:
     """Links every neighbour of a node to the smallest node of its neighbourhood.
@@ -34,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     state = None
     while True:
-        links = _contract(_contract(links, larger_only=True), larger_only=False).checkpoint()
+        links = saved(_contract(_contract(links, larger_only=True), larger_only=False))
         before, state = state, links.agg(
             F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from optlake.llm.storage import saved
 from optlake.llm.words import id_and_text, split_words
 
 WINDOW = 13
@@ -173,7 +174,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         found = found.mapInArrow(_search(kept, queries), kept)
         if not following:
             break
-        found, block = found.checkpoint(), following
+        found, block = saved(found), following
     lengths = F.transform("runs", lambda r: r[1] - r[0])
     hit = F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)
     return found.select(

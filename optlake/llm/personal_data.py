@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from optlake.llm.storage import saved
+
 LOCAL = "A-Za-z0-9._%+-"
 # A match that starts inside a run of its first characters would start earlier, unless the match
 # before ended there; saying so keeps the search linear on very long runs.
@@ -102,7 +104,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"),
                         entities(text).alias("entities"))
     text = F.col("text")
-    found = found.select("row", "id", "entities", F.transform("entities", near).alias("near")).checkpoint()
+    found = saved(found.select("row", "id", "entities", F.transform("entities", near).alias("near")))
 
     beside = (found.select("row", "entities", F.inline("near"))
               .select("row", "entities", "kind", "entity", "from", F.xxhash64("around").alias("surroundings"),

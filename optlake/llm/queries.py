@@ -13,6 +13,7 @@ from optlake.llm.line_dedup import drop_repeated_lines
 from optlake.llm.pages import extract_text
 from optlake.llm.personal_data import find_personal_data
 from optlake.llm.simhash import near_duplicates
+from optlake.llm.suffix_dedup import drop_repeated_strings
 from optlake.llm.toxicity import fit, score_toxicity
 
 
@@ -77,3 +78,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, and its length."""
     return extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that documents with smaller ids hold in strings of 50 or more."""
+    found = drop_repeated_strings(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

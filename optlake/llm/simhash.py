@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from optlake.llm.components import connected_components
+from optlake.llm.storage import saved
 from optlake.llm.words import id_and_text, texts_as_bytes
 
 SHINGLE = 3
@@ -153,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     all that links reach. Equal texts share a fingerprint; texts without words are all linked with
     each other. A row without an id belongs to its component but never names it.
     """
-    prints = fingerprints(docs, id_col, text_col, size).checkpoint()
+    prints = saved(fingerprints(docs, id_col, text_col, size))
     roots = connected_components(near_links(prints)).select(F.col("node").alias("fingerprint"), "root")
     least = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
     rooted = least.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
