@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 WINDOW = 3
 
 
-def _window_keys(lines: Column, size: int) -> Column:
-    """(start, h1, h2) of every run of ``size`` consecutive lines; a shorter text is one window.
+def _windows(docs: DataFrame, key: list[Column], text: Column, size: int) -> DataFrame:
+    """(key, start, h1, h2) of every run of ``size`` consecutive lines; a shorter text is one.
 
-    Two hashes of different seeds name a window, so that unequal windows don't meet by chance.
+    Each line is hashed once, with two seeds, so that unequal windows don't meet by chance.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - size, F.lit(0)))
-    text = lambda i: F.concat_ws("\n", F.slice(lines, i + 1, size))
-    return F.filter(
-        F.transform(starts, lambda i: F.struct(
-            i.alias("start"), F.xxhash64(text(i)).alias("h1"), F.xxhash64(F.lit(size), text(i)).alias("h2"),
-            (F.length(F.trim(F.regexp_replace(text(i), r"\s+", " "))) > 0).alias("filled"))),
-        lambda w: w["filled"])
+    lines = docs.select(*key, F.transform(F.split(text, "\n", -1), lambda line: F.struct(
+        F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"), line.rlike(r"\S").alias("filled"))).alias("lines"))
+    count = F.greatest(F.size("lines") - (size - 1), F.lit(1))
+    runs = F.arrays_zip(*(F.slice("lines", F.lit(k + 1), count).alias(f"line{k}") for k in range(size)))
+    window = [F.col("window")[f"line{k}"] for k in range(size)]
+    names = [c for c in lines.columns if c != "lines"]
+    return lines.select(*names, F.posexplode(runs).alias("start", "window")).where(
+        F.greatest(*(line["filled"] for line in window))).select(
+        *names, "start", *(F.xxhash64(*(line[h] for line in window)).alias(h) for h in ("h1", "h2")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -31,19 +33,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     windows merged. Windows of white space alone never repeat. Rows of equal id and text count as
     one document, and each keeps the same lines. Null ids come first. A null text stays null.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
+    text = F.coalesce(F.col(text_col), F.lit(""))
     key = [F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version")]
-    found = docs.select(*key, F.inline(_window_keys(lines, size)))
+    found = _windows(docs, key, text, size)
     place = F.struct("doc", "version", "start")
     first = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = first.where("first != last").select("h1", "h2", "first")
     covered = (found.join(repeated, ["h1", "h2"]).where(place > F.col("first"))
-               .groupBy("doc", "version").agg(F.collect_set("start").alias("starts")))
-    joined = docs.select(F.struct("*").alias("row"), *key, lines.alias("lines")).join(
-        covered.withColumnsRenamed({"doc": "d", "version": "v"}),
-        F.col("doc").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
-    gone = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + size - 1)))
-    kept = F.array_join(F.filter("lines", lambda line, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(F.col("starts").isNull(), F.col("row")[text_col]).otherwise(kept)
-    return joined.withColumn("gone", F.array_distinct(gone)).select(
-        *(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
+               .select("doc", "version", F.explode(F.sequence("start", F.col("start") + (size - 1))).alias("line"))
+               .groupBy("doc", "version").agg(F.collect_set("line").alias("gone"))
+               .withColumnsRenamed({"doc": "d", "version": "v"}))
+    joined = docs.select(F.struct("*").alias("row"), *key).join(
+        covered, F.col("doc").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
+    old = F.col("row")[text_col]
+    kept = F.array_join(F.filter(F.split(old, "\n", -1), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    new = F.when(F.col("gone").isNull(), old).otherwise(kept)
+    return joined.select(*(new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
