@@ -1,57 +1,58 @@
-"""The chain snapshot as a stream: option and underlying quotes are joined as they arrive."""
+"""The chain snapshot kept current from landing files: each batch rebuilds the days it touches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from optlake.functions.dates import days_between, to_date
-from optlake.plans.enrich import SNAPSHOT_COLS
+from optlake.plans.enrich import SNAPSHOT_COLS, chain_quote_snapshot
+from optlake.sources.lake import read_partitioned, write_partitions
+from optlake.streaming.ingest import read_landing
 
-# How far behind the newest quote time a quote may still arrive.  A row lands at most one
-# trading day after its quote date; a long weekend makes that up to four calendar days, so a
-# week leaves room to spare while keeping join state bounded.
-LATE_TOLERANCE = "7 days"
+# The snapshot's columns with their types; it is stored by root and quote date.
+SNAPSHOT_FIELDS = [
+    ("root", "string"), ("expiration", "int"), ("strike", "bigint"), ("right", "string"), ("date", "int"),
+    ("ms_of_day", "bigint"), ("bid", "double"), ("ask", "double"), ("mid", "double"), ("spread", "double"),
+    ("mid_right", "double"), ("days_between", "bigint"),
+]
 
 
-def quote_time(date_col: str = "date", ms_col: str = "ms_of_day"):
-    """Event time of a quote: its date plus its milliseconds of day."""
-    return F.timestamp_millis(F.unix_date(to_date(date_col)).cast("bigint") * 86_400_000 + F.col(ms_col))
+def rebuild_days(touched: DataFrame, options: DataFrame, stock: DataFrame, out_path: str) -> None:
+    """Rewrite the snapshot of every touched (root, date) from all its landed quotes.
 
-
-def stream_chain_snapshot(options: DataFrame, stock: DataFrame, late_tolerance: str = LATE_TOLERANCE,
-                          symbol_col: str = "symbol") -> DataFrame:
-    """The chain snapshot over two streams: each two-sided option quote joined with every
-    two-sided underlying quote of the same root and instant, whichever arrives first.
-
-    Both sides carry the quote time as a watermarked join key, so Spark drops join state for
-    instants older than the tolerance and state stays bounded however long the stream runs.
+    A day is rebuilt whenever one of its files lands, however late, so no quote is lost and no
+    join state is kept.  Running a batch again writes the same rows.
     """
-    two_sided = (F.col("bid_size") > 0) & (F.col("ask_size") > 0)
-    o = (options.where(F.col("expiration").isNotNull() & two_sided)
-         .select("root", "expiration", "strike", "right", "date", "ms_of_day", "bid", "ask",
-                 quote_time().alias("qt"))
-         .withWatermark("qt", late_tolerance))
-    u = (stock.where(two_sided)
-         .select(F.col(symbol_col).alias("u_root"), F.col("date").alias("u_date"),
-                 F.col("ms_of_day").alias("u_ms"), ((F.col("bid") + F.col("ask")) / 2.0).alias("mid_right"),
-                 quote_time().alias("u_qt"))
-         .withWatermark("u_qt", late_tolerance))
-    j = o.join(u, (o["root"] == u["u_root"]) & (o["date"] == u["u_date"]) & (o["ms_of_day"] == u["u_ms"])
-               & (o["qt"] == u["u_qt"]), "inner")
-    return j.select(
-        "root", "expiration", "strike", "right", "date", "ms_of_day", "bid", "ask",
-        ((F.col("bid") + F.col("ask")) / 2.0).alias("mid"), F.abs(F.col("bid") - F.col("ask")).alias("spread"),
-        "mid_right", days_between(F.col("date"), F.col("expiration")).alias("days_between")).select(*SNAPSHOT_COLS)
-
-
-def start_chain_stream(options: DataFrame, stock: DataFrame, out_path: str, checkpoint: str,
-                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run :func:`stream_chain_snapshot` into a Parquet table at ``out_path``.  The file sink
-    commits each batch exactly once through its log, and the checkpoint keeps source offsets
-    and join state, so a restart continues without loss or repeats."""
-    writer = (stream_chain_snapshot(options, stock).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    days = touched.where("root is not null and date is not null").distinct()
+    span = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if span.lo is None:
+        return
+    of_days = lambda quotes, root: quotes.where(F.col("date").between(span.lo, span.hi)).join(
+        days.withColumnRenamed("root", root), [root, "date"], "left_semi")
+    snapshot = chain_quote_snapshot(of_days(options, "root"), of_days(stock, "symbol"))
+    write_partitions(snapshot.select(*SNAPSHOT_COLS), out_path, ["root", "date"], ["ms_of_day"])
+
+
+def start_chain_stream(spark: SparkSession, options_dir: str, stock_dir: str, out_path: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Keep the snapshot at ``out_path`` current with the landing folders of option and underlying
+    quotes.  Progress lives in ``checkpoint``; a restart continues with the files not yet seen."""
+    options = read_landing(spark, options_dir, "option_quote", True, max_files_per_trigger).select("root", "date")
+    stock = read_landing(spark, stock_dir, "stock_quote", True, max_files_per_trigger).select(
+        F.col("symbol").alias("root"), "date")
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        rebuild_days(batch, read_landing(session, options_dir, "option_quote"),
+                     read_landing(session, stock_dir, "stock_quote"), out_path)
+
+    writer = options.unionByName(stock).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start(out_path)
+    return writer.start()
+
+
+def read_chain(spark: SparkSession, out_path: str) -> DataFrame:
+    """The snapshot that the stream keeps; empty before its first batch."""
+    return read_partitioned(spark, out_path, SNAPSHOT_FIELDS).select(*SNAPSHOT_COLS)

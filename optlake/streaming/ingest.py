@@ -37,46 +37,21 @@ def _as_lake_rows(df: DataFrame, dataset: str) -> DataFrame:
     return lake_rows(df, dataset)
 
 
-# Most partitions one batch may name in a literal partition filter on the landing scan.  A
-# batch touching more (a first catch-up over a long history) is matched with a semi-join
-# instead, which scans the landing folder once; that batch then holds most of it anyway.
-MAX_PRUNED_PARTITIONS = 2000
-
-
-def _partition_filter(keys, granularity: str):
-    """A filter on the landing folder's partition columns (``ivl``, ``symbol``, ``trade_date``)
-    selecting the files that can hold rows of the given lake partitions."""
-    cond = None
-    for k in keys:
-        if granularity == "daily":
-            lo = hi = k.year * 10000 + k.month * 100 + k.day
-        else:
-            lo, hi = k.year * 10000 + k.month * 100 + 1, k.year * 10000 + k.month * 100 + 31
-        c = (F.col("ivl") == k.ivl) & (F.col("symbol") == k.root) & F.col("trade_date").between(lo, hi)
-        cond = c if cond is None else cond | c
-    return cond
-
-
 def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root: str,
                     epoch_id: int, granularity: str = "monthly") -> None:
     """Rewrite the lake partitions that ``batch`` touches from all ``landed`` rows of them.
 
-    A landing folder ``symbol=`` holds the files of that root, so when the batch touches at
-    most :data:`MAX_PRUNED_PARTITIONS` partitions the landing scan lists only their folders
-    and a batch costs what it touches, not the whole landing history.  The rewrite depends
-    only on the landed files, so running an epoch again after a failure writes the same
-    partitions with the same rows.
+    The landing scan is pruned to the intervals and the span of file months that the batch
+    touches; which rows belong is then decided by their own root, so files of one root may lie in
+    several folders.  The rewrite depends only on the landed files, so running an epoch again
+    after a failure writes the same partitions with the same rows.
     """
     parts = S.partition_cols(granularity)
     touched = L.with_partitions(placeable(_as_lake_rows(batch, dataset)), granularity).select(*parts).distinct()
-    keys = touched.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if not keys:
-        source = None
-    elif len(keys) <= MAX_PRUNED_PARTITIONS:
-        source = landed.where(_partition_filter(keys, granularity))
-    else:
-        source = landed
-    if source is not None:
+    month = F.col("year") * 100 + F.col("month")
+    span = touched.agg(F.min(month).alias("lo"), F.max(month).alias("hi"), F.collect_set("ivl").alias("ivls")).first()
+    if span.lo is not None:
+        source = landed.where(F.col("ivl").isin(span.ivls) & F.col("trade_date").between(span.lo * 100 + 1, span.hi * 100 + 31))
         rows = L.with_partitions(placeable(_as_lake_rows(source, dataset)), granularity).join(touched, parts, "left_semi")
         L.write_partitions(rows, L.table_path(lake_root, dataset, granularity), parts, L.SORT_COLS[dataset])
     q = _as_lake_rows(batch, dataset).where(F.col("root").isNull() | F.col("trade_date").isNull())

@@ -1,5 +1,5 @@
 """Stream ingest of a landing folder: the lake it leaves equals a batch ingest of the same
-files, a restart picks up only new files, and a batch lists only the folders it touches."""
+files and a restart picks up only new files.  Late files and later requests lose nothing."""
 
 import os
 import tempfile
@@ -7,9 +7,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from optlake.plans import ingest as ING
+from optlake.plans import jobs
+from optlake.plans.enrich import chain_quote_snapshot
 from optlake.sources import lake as L
-from optlake.sources.landed import read_landed
+from optlake.sources.landed import read_landed, read_table
 from optlake.streaming import ingest as SI
+from optlake.streaming.chain import read_chain, start_chain_stream
+from optlake.streaming.completeness import completeness, start_completeness_stream
 from tests.helpers import rows_of
 
 
@@ -44,12 +48,35 @@ def test_stream_equals_batch_and_resumes(spark, sf0001):
     assert sum(_lake_rows(spark, lake).values()) == landed.count()
 
 
-def test_partition_filter_reaches_the_scan(spark, sf0001):
-    work = tempfile.mkdtemp(prefix="optlake-stream-plan-")
-    landing = os.path.join(work, "landing")
-    _stage(_landed(spark, sf0001), landing)
-    keys = (L.with_partitions(SI.read_landing(spark, landing, "option_quote"), "monthly")
-            .select("ivl", "root", "year", "month").distinct().limit(2).collect())
-    plan = SI.read_landing(spark, landing, "option_quote").where(SI._partition_filter(keys, "monthly")) \
-        ._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "symbol" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+def test_one_root_in_two_folders(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="optlake-two-folders-")
+    landing, lake, ckpt = (os.path.join(work, n) for n in ("landing", "lake", "checkpoint"))
+    landed = _landed(spark, sf0001).where("root = 'KVL.B'")
+    _stage(landed.withColumn("symbol", F.when(F.col("trade_date") % 2 == 0, "KVL.B").otherwise("KVL-B")), landing)
+    SI.start_landing_ingest(spark, landing, "option_quote", lake, ckpt, max_files_per_trigger=5).awaitTermination()
+    assert L.read_lake(spark, lake, "option_quote").count() == landed.count() > 0
+
+
+def test_chain_stream_keeps_quotes_that_land_late(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="optlake-chain-stream-")
+    paths = [os.path.join(work, n) for n in ("option", "stock", "out", "checkpoint")]
+    options, stock = _landed(spark, sf0001), read_landed(spark, sf0001, "stock_quote")
+    early = sorted(r.trade_date for r in options.select("trade_date").distinct().collect())[3]
+    for late in (False, True):  # the earliest days land last
+        _stage(options.where((F.col("trade_date") <= early) == F.lit(late)), paths[0])
+        _stage(stock.where((F.col("trade_date") <= early) == F.lit(late)), paths[1])
+        start_chain_stream(spark, *paths).awaitTermination()
+    want = chain_quote_snapshot(options, stock)
+    assert rows_of(map(tuple, read_chain(spark, paths[2]).collect())) == rows_of(map(tuple, want.collect()))
+
+
+def test_completeness_counts_days_that_landed_before_the_request(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="optlake-completeness-")
+    read_table(spark, sf0001, "landing_files").write.parquet(f"{work}/listing")
+    requests = read_table(spark, sf0001, "fetch_requests")
+    listing = spark.readStream.schema(spark.read.parquet(f"{work}/listing").schema).parquet(f"{work}/listing")
+    before = completeness(spark, requests, f"{work}/days").collect()
+    start_completeness_stream(listing, f"{work}/days", f"{work}/checkpoint").awaitTermination()
+    after = completeness(spark, requests, f"{work}/days").collect()
+    assert rows_of(map(tuple, after)) == rows_of(map(tuple, jobs.partition_completeness(spark, sf0001).collect()))
+    assert len(before) == len(after)
