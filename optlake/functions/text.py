@@ -17,7 +17,6 @@ PY_WHITESPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u20
 # Python float() and int() literals after stripping (digit groups may use single underscores).
 _DIGITS = r"\d(?:_?\d)*"
 PY_FLOAT = rf"^[+-]?(?:(?:{_DIGITS})(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
-PY_FLOAT_SPECIAL = r"(?i)^[+-]?(?:inf|infinity|nan)$"
 PY_INT = rf"^[+-]?{_DIGITS}$"
 
 # Month abbreviations and weekday abbreviations of the feed's "Mon, Sep 29, 2025" dates.
@@ -30,10 +29,10 @@ def py_strip(c: Column) -> Column:
 
 
 def py_float(c: Column) -> Column:
-    """``float(text)``, null where Python would raise."""
+    """The finite decimal number a text holds, else null."""
     s = py_strip(c)
-    return (F.when(s.rlike(PY_FLOAT), F.regexp_replace(s, "_", "").cast("double"))
-            .when(s.rlike(PY_FLOAT_SPECIAL), s.cast("double")))
+    value = F.when(s.rlike(PY_FLOAT), F.regexp_replace(s, "_", "").cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def py_int(c: Column) -> Column:
@@ -64,7 +63,7 @@ def parse_plain_number(c: Column) -> Column:
 def parse_market_cap(c: Column) -> Column:
     """Drop ``$`` and ``,``, read as a decimal and truncate toward zero; no parenthesis rule."""
     v = py_float(F.translate(py_strip(c), "$,", ""))
-    return F.when(~_blank_or_na(c) & ~F.isnan(v) & (F.abs(v) != float("inf")), v.try_cast("bigint"))
+    return F.when(~_blank_or_na(c), v.try_cast("bigint"))
 
 
 def parse_count(c: Column) -> Column:
