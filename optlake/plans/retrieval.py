@@ -7,29 +7,24 @@ from pyspark.sql import functions as F
 
 from optlake.functions.dates import to_date
 from optlake.operators import coverage as COV
-from optlake.sources.lake import LATE_DAYS
 
 
-def retrieve_request_range(lake: DataFrame, requests: DataFrame, dataset: str = "option_quote",
-                           late_days: int = LATE_DAYS) -> DataFrame:
+def retrieve_request_range(lake: DataFrame, requests: DataFrame, dataset: str = "option_quote") -> DataFrame:
     """One row per valid request of ``dataset`` and stored row of its root (exact text), its
     interval label and a quote date in its inclusive range.  Duplicates stay; a request that
     matches nothing gives no rows.
 
-    Each request expands to the file months that can hold its rows (its months, plus the month
-    ``late_days`` after its end for rows that arrive late), so the join to the lake is an
-    equi-join on every partition column: dynamic partition pruning then lists only those
-    partitions, and adaptive execution splits a hot root across tasks.
+    Each request expands to the months of its range, and rows join on the month of their quote
+    date, whenever they were filed.  Root and interval are partition columns, so dynamic pruning
+    lists only the partitions of requested ones, and the month splits a busy root across tasks.
     """
     req = COV.valid_requests(requests, datasets=(dataset,))
-    first = F.trunc(to_date("start_date"), "month")
-    last = F.trunc(F.date_add(to_date("end_date"), late_days), "month")
-    months = (req.select("request_id", F.col("root").alias("__root"),
-                         COV.request_label(F.col("dataset"), F.col("interval_ms")).alias("__ivl"),
-                         "start_date", "end_date",
-                         F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("__m"))
-              .select("*", F.year("__m").alias("__year"), F.month("__m").alias("__month")))
+    months = req.select(
+        "request_id", F.col("root").alias("__root"),
+        COV.request_label(F.col("dataset"), F.col("interval_ms")).alias("__ivl"), "start_date", "end_date",
+        F.explode(F.sequence(F.trunc(to_date("start_date"), "month"), to_date("end_date"), F.expr("interval 1 month"))).alias("__m"))
+    month = F.year("__m") * 100 + F.month("__m")
     cond = ((lake["root"] == months["__root"]) & (lake["ivl"] == months["__ivl"])
-            & (lake["year"] == months["__year"]) & (lake["month"] == months["__month"])
+            & (F.floor(lake["date"] / 100) == month)
             & lake["date"].between(months["start_date"], months["end_date"]))
     return lake.join(months, cond, "inner")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -58,9 +59,10 @@ def build_session(master: str | None = None, app_name: str = "optlake",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the session names none (a
-    local run or a test) is a private temporary folder created and registered as the checkpoint
-    folder, so that later calls agree on it.
+    It is the folder named by ``spark.checkpoint.dir``.  Only a local session may name none: it
+    gets a private temporary folder, registered as the checkpoint folder so that later calls
+    agree on it.  On a cluster that folder would be a different one on each machine, so a
+    missing setting raises.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -68,6 +70,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     folder = tempfile.mkdtemp(prefix="optlake-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")

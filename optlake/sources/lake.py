@@ -9,7 +9,6 @@ use the declared schema, so partition values such as root ``0788`` stay text.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,8 +21,6 @@ from optlake.functions.dates import day_of, month_of, year_of
 # Rows per output file: bounds file size when one symbol and month holds a large share of the
 # data, so a hot partition is written by several tasks into several files.
 MAX_RECORDS_PER_FILE = 2_000_000
-# Days a row may trail its file's day (a late row arrives in the next trading day's file).
-LATE_DAYS = 7
 
 
 def table_path(lake_root: str, dataset: str, granularity: str = "monthly") -> str:
@@ -97,41 +94,28 @@ def write_lake(df: DataFrame, lake_root: str, dataset: str, granularity: str = "
     return path
 
 
-def _month_key(yyyymmdd: int) -> int:
-    return (yyyymmdd // 10000) * 12 + (yyyymmdd // 100) % 100 - 1
-
-
-def _months_between(a: int, b: int) -> Column:
-    """Partition filter on (year, month) covering month keys a..b, as plain comparisons that
-    reach the partition pruner."""
-    key = F.col("year") * 12 + F.col("month") - 1
-    return key.between(a, b)
-
-
 def retrieve(lake: DataFrame, roots: Iterable[str] | DataFrame, start_date: int, end_date: int,
-             ivl: str, whole_months: bool = False, late_days: int = LATE_DAYS) -> DataFrame:
+             ivl: str, whole_months: bool = False) -> DataFrame:
     """Stored rows of the given roots (exact text) and interval whose quote date is in
     ``[start_date, end_date]``; with ``whole_months``, every row of each month the range touches.
 
-    Only partitions whose file month can hold such rows are listed: from the start month to the
-    month ``late_days`` after the end, since rows may arrive in a later day's file.  Absent
-    partitions are skipped and no match gives an empty result with the full schema.
+    A row may be filed any time after its quote date, so partitions are listed from the start
+    month on, with no end; files are sorted by date, and the pushed date filter skips those of
+    other months.  No match gives an empty result with the full schema.
     """
     if start_date > end_date:
         raise ValueError(f"start_date {start_date} is after end_date {end_date}")
-    end_dt = dt.datetime.strptime(str(end_date), "%Y%m%d").date() + dt.timedelta(days=late_days)
-    last = end_dt.year * 10000 + end_dt.month * 100 + end_dt.day
-    pruned = lake.where((F.col("ivl") == ivl) & _months_between(_month_key(start_date), _month_key(last)))
-    if isinstance(roots, DataFrame):
-        pruned = pruned.join(roots.select(F.col(roots.columns[0]).alias("root")).distinct(), "root", "left_semi")
-    else:
-        pruned = pruned.where(F.col("root").isin(list(roots)))
-    d = F.col("date")
     if whole_months:
-        cond = F.floor(d / 100).between(start_date // 100, end_date // 100)
-    else:
-        cond = d.between(start_date, end_date)
-    return pruned.where(cond)
+        start_date, end_date = start_date // 100 * 100 + 1, end_date // 100 * 100 + 31
+    rows = lake.where((F.col("ivl") == ivl) & _filed_since(start_date // 100) & F.col("date").between(start_date, end_date))
+    if isinstance(roots, DataFrame):
+        return rows.join(roots.select(F.col(roots.columns[0]).alias("root")).distinct(), "root", "left_semi")
+    return rows.where(F.col("root").isin(list(roots)))
+
+
+def _filed_since(month: int) -> Column:
+    """Partition filter on files of a month (YYYYMM) or later."""
+    return F.col("year") * 100 + F.col("month") >= month
 
 
 def load_eod(lake: DataFrame, root: str, start_month: int | None = None, end_month: int | None = None,
@@ -140,8 +124,8 @@ def load_eod(lake: DataFrame, root: str, start_month: int | None = None, end_mon
     range of months (YYYYMM), or all history (``all_months`` wins over months).
 
     An end month alone, a reversed range or no selector raises.  In strict mode the job fails,
-    naming them, when a selected month between the first and last month that hold data has no
-    row; lenient mode skips such months.
+    naming them, when selected months between the first and last month of the root's whole
+    history have no row; lenient mode skips such months.
     """
     if not all_months:
         if start_month is None:
@@ -150,18 +134,13 @@ def load_eod(lake: DataFrame, root: str, start_month: int | None = None, end_mon
         if end_month < start_month:
             raise ValueError(f"end month {end_month} is before start month {start_month}")
     rows = lake.where(F.col("root") == root)
-    ym = (F.floor(F.col("date") / 100)).cast("int")
-    if not all_months:
-        lo, hi = start_month, end_month
-        last_file_month = (hi + 1) if hi % 100 < 12 else (hi // 100 + 1) * 100 + 1
-        rows = rows.where((F.col("year") * 100 + F.col("month")).between(lo, last_file_month)
-                          & ym.between(lo, hi))
     if strict:
-        gaps = missing_months(rows.select(ym.alias("ym")))
-        found = [r.ym for r in gaps.collect()]
-        if found:
+        gaps = [r.ym for r in missing_months(rows.select(F.floor(F.col("date") / 100).cast("int").alias("ym"))).collect()]
+        if found := [ym for ym in gaps if all_months or start_month <= ym <= end_month]:
             raise ValueError(f"no end-of-day rows of {root} in months {found}")
-    return rows
+    if all_months:
+        return rows
+    return rows.where(_filed_since(start_month) & F.col("date").between(start_month * 100 + 1, end_month * 100 + 31))
 
 
 def missing_months(months: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from optlake import schemas as S
 from optlake.plans import jobs
 from optlake.plans import reference_sql as R
+from optlake.plans.retrieval import retrieve_request_range
+from optlake.sources import lake as LAKE
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -26,3 +29,49 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_same(getattr(jobs, job)(spark, base), duck(base), sql)
+
+
+@pytest.fixture(scope="module")
+def small_lake(spark, tmp_path_factory):
+    """Invented end-of-day rows: (root, quote date, file day), some filed weeks later."""
+    rows = [("AA", 20240130, 20240131), ("AA", 20240229, 20240411), ("AA", 20240430, 20240501), ("AA", 20240515, 20240515),
+            ("BB", 20240115, 20240115)]
+    fields = ", ".join(f"{n} {t}" for n, t in S.lake_fields("option_eod", "monthly") if n not in ("year", "month"))
+    frame = spark.createDataFrame(rows, "root string, date int, trade_date int").withColumn("ivl", F.lit("1d"))
+    typed = frame.select(*(F.col(n) if n in frame.columns else F.lit(None).cast(t).alias(n)
+                           for n, t in (f.rsplit(" ", 1) for f in fields.split(", "))))
+    root = str(tmp_path_factory.mktemp("lake"))
+    LAKE.write_lake(typed, root, "option_eod")
+    return LAKE.read_lake(spark, root, "option_eod")
+
+
+def _dates(rows):
+    return sorted(r.date for r in rows.collect())
+
+
+def test_retrieve_returns_rows_filed_much_later(small_lake):
+    assert _dates(LAKE.retrieve(small_lake, ["AA"], 20240201, 20240301, "1d")) == [20240229]
+    assert _dates(LAKE.retrieve(small_lake, ["AA"], 20240410, 20240415, "1d")) == []
+    assert _dates(LAKE.retrieve(small_lake, ["AA"], 20240410, 20240415, "1d", whole_months=True)) == [20240430]
+
+
+def test_requests_get_rows_filed_much_later(spark, small_lake):
+    requests = spark.createDataFrame([(1, "option_eod", "AA", 20240201, 20240430, 86_400_000, "monthly", False)],
+                                     "request_id long, dataset string, root string, start_date int, end_date int, "
+                                     "interval_ms long, granularity string, force_refresh boolean")
+    assert _dates(retrieve_request_range(small_lake, requests, "option_eod")) == [20240229, 20240430]
+
+
+def test_strict_loads_name_missing_months(small_lake):
+    for months in [(202403,), (202403, 202404), (202402, 202403), (202401, 202405)]:
+        with pytest.raises(ValueError, match="202403"):
+            LAKE.load_eod(small_lake, "AA", *months)
+    assert _dates(LAKE.load_eod(small_lake, "AA", 202402, 202404, strict=False)) == [20240229, 20240430]
+    assert _dates(LAKE.load_eod(small_lake, "AA", 202404, 202407)) == [20240430, 20240515]
+    assert _dates(LAKE.load_eod(small_lake, "AA", 202402)) == [20240229]
+
+
+@pytest.mark.parametrize("selector", [{}, {"end_month": 202402}, {"start_month": 202403, "end_month": 202402}])
+def test_bad_selectors_raise(small_lake, selector):
+    with pytest.raises(ValueError):
+        LAKE.load_eod(small_lake, "AA", **selector)
