@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from optlake.functions.dates import to_date
+from optlake.operators.calendar import closed_dates, is_trading_day
+
 
 def late_rows_report(quotes: DataFrame) -> DataFrame:
     """Per (root, trade_date) holding rows whose quote date differs from the file's day: how
@@ -63,3 +66,23 @@ def landing_duplicate_files(landing_files: DataFrame) -> DataFrame:
             .where(F.col("files") >= 2)
             .select("dataset", "ivl", "symbol", "trade_date", "files",
                     F.col("__n.path").alias("newest_path"), F.col("__n.modified").alias("newest_modified")))
+
+
+def stock_eod_gaps(stock_eod: DataFrame, option_eod: DataFrame, closures: DataFrame) -> DataFrame:
+    """Trading days without an underlying daily bar, per symbol, between its first and last day in
+    either table, with the day's option reports that lack their underlying (``option_rows``) and
+    whether the closures table lists the day (``closed_elsewhere``)."""
+    bars = stock_eod.select("symbol", F.col("date").alias("trade_date"), F.lit(1).alias("bars"), F.lit(0).alias("options"))
+    reports = option_eod.select(F.col("root").alias("symbol"), F.col("date").alias("trade_date"),
+                                F.lit(0).alias("bars"), F.lit(1).alias("options"))
+    days = (bars.unionByName(reports).where("symbol is not null and trade_date is not null")
+            .groupBy("symbol", "trade_date").agg(F.sum("bars").alias("bars"), F.sum("options").alias("option_rows")))
+    span = days.groupBy("symbol").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
+    calendar = (span.select("symbol", F.explode(F.sequence(to_date("lo"), to_date("hi"))).alias("d"))
+                .where(is_trading_day("d"))
+                .select("symbol", F.date_format("d", "yyyyMMdd").cast("int").alias("trade_date")))
+    closed = closed_dates(closures).withColumn("closed", F.lit(True))
+    return (calendar.join(days, ["symbol", "trade_date"], "left").where(F.coalesce("bars", F.lit(0)) == 0)
+            .join(closed, "trade_date", "left")
+            .select("symbol", "trade_date", F.coalesce("option_rows", F.lit(0)).cast("bigint").alias("option_rows"),
+                    F.coalesce("closed", F.lit(False)).alias("closed_elsewhere")))

@@ -93,6 +93,21 @@ def eod_iv_history(spark: SparkSession, base: str, lag_months: int = 0) -> DataF
                             lag_months=lag_months)
 
 
+def eod_greeks_history(spark: SparkSession, base: str, lag_months: int = 1) -> DataFrame:
+    """Daily implied volatility and Greeks per contract from end-of-day mids, with the bill rate
+    of ``lag_months`` before, which was known on the day."""
+    chain = E.enrich_eod_chain(read_landed(spark, base, "option_eod"), read_landed(spark, base, "stock_eod"),
+                               _rates(spark, base), lag_months=lag_months)
+    return chain.select("root", "expiration", "strike", "right", "date", "mid", "mid_right", "days_between",
+                        "risk_free_rate", "implied_volatility", *E.GREEK_COLS)
+
+
+def stock_eod_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Trading days without an underlying daily bar, per symbol."""
+    return QA.stock_eod_gaps(read_landed(spark, base, "stock_eod"), read_landed(spark, base, "option_eod"),
+                             read_table(spark, base, "market_closures"))
+
+
 def atm_iv_term_structure(spark: SparkSession, base: str) -> DataFrame:
     """Daily at-the-money implied volatility per root and expiry from end-of-day reports."""
     return SURF.atm_term_structure(enrich_eod_chain(spark, base))
@@ -198,11 +213,12 @@ def underlying_dates(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- calendar and requests
 
-def trading_calendar(spark: SparkSession, base: str) -> DataFrame:
-    """Trading days across the span of the closures table, minus the closures it lists."""
+def trading_calendar(spark: SparkSession, base: str, use_closures: bool = False) -> DataFrame:
+    """Trading days across the span of the closures table; with ``use_closures``, minus the
+    closures it lists."""
     closures = read_table(spark, base, "market_closures")
     bounds = closures.agg(F.min("closure_date").alias("lo"), F.max("closure_date").alias("hi"))
-    return CAL.trading_calendar_between(bounds, "lo", "hi", closures=closures)
+    return CAL.trading_calendar_between(bounds, "lo", "hi", closures=closures if use_closures else None)
 
 
 def filter_trading_days(spark: SparkSession, base: str, mode: str = "keep") -> DataFrame:
@@ -270,8 +286,11 @@ def landing_duplicate_files(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- earnings and sampling
 
 def normalize_earnings(spark: SparkSession, base: str) -> DataFrame:
-    """Every readable earnings payload flattened into the typed earnings table."""
-    return EARN.normalize_earnings(read_table(spark, base, "earnings_payloads"))
+    """Every readable earnings payload flattened into the typed earnings table; empty and
+    unreadable ones are written to a quarantine folder of the run."""
+    payloads = read_table(spark, base, "earnings_payloads")
+    EARN.earnings_quarantine(payloads).write.parquet(f"{run_dir(spark, 'normalize-earnings')}/_quarantine")
+    return EARN.normalize_earnings(payloads)
 
 
 def earnings_revisions(spark: SparkSession, base: str) -> DataFrame:

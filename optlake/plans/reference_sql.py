@@ -121,7 +121,6 @@ days AS (SELECT unnest(generate_series({_TO_DATE.format(x='lo')}, {_TO_DATE.form
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS trade_date, year(d) AS year, month(d) AS month
 FROM days
 WHERE {_TRADING_DAY.format(d='d')}
-  AND CAST(strftime(d, '%Y%m%d') AS INTEGER) NOT IN (SELECT closure_date FROM market_closures)
 ORDER BY trade_date
 """
 
