@@ -197,7 +197,9 @@ def decode(encoded: DataFrame, id_col: str = "doc_id", token_col: str = "tokens"
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = {rank: token for token, rank in table.value.items()}
         for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids)) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=schema.names)
+            for start in range(0, batch.num_rows, 256):  # ids take much room as Python numbers
+                part = batch.slice(start, 256)
+                texts = [b"".join(map(pieces.__getitem__, ids)) for ids in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary())], names=schema.names)
 
     return chosen.mapInArrow(join_bytes, schema)
