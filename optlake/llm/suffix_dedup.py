@@ -26,7 +26,11 @@ LENGTH = 50
 ANCHOR = 16
 BLOCK_BYTES = 4 << 20
 # Pieces whose suffixes are sorted together; pieces of one anchor always are.
-COLLECTION = 20_000
+COLLECTION = 4_000
+# Pieces whose strings are looked at one by one at the same time.
+SPREAD = 20_000
+# Entries of the transform whose symbols are counted together.
+RUN = 256
 # A null id counts as the smallest.
 NO_ID = -(1 << 63)
 
@@ -86,35 +90,40 @@ def sorted_suffixes(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     suffix so far. The suffixes made by putting those symbols in front are, in sorted order, the
     same entries sorted by symbol, which gives the place of each new suffix by counting.
     """
-    pieces = len(starts)
-    symbol = lambda piece, offset: np.where(offset > 0, text[starts[piece] + np.maximum(offset, 1) - 1] + 1, 0).astype(np.uint8)
-    piece, offset = np.arange(pieces, dtype=np.int32), sizes.astype(np.int32)
-    transform = symbol(piece, offset)
-    newest = np.arange(pieces)  # where the last round's suffixes stand
+    bases = np.cumsum(sizes + 1) - sizes - 1  # a slot for each suffix of each piece
+    before = np.zeros(int((sizes + 1).sum()), np.uint8)
+    inner = np.ones(len(before), bool)
+    inner[bases] = False
+    symbols = text[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+    alphabet = np.unique(symbols)
+    before[inner] = np.searchsorted(alphabet, symbols) + 1
+    width = len(alphabet) + 1
+    row = np.arange(len(before)) // RUN * width
+    suffix = (bases + sizes).astype(np.int32)
+    transform = before[suffix]
+    ahead = np.tri(RUN, k=-1, dtype=bool)  # the places of a run before each of them
+    newest = np.arange(len(starts))  # where the last round's suffixes stand
     while len(newest := newest[transform[newest] > 0]):
         front, n = transform[newest], len(transform)
-        padded = np.zeros(-(-n // 256) * 256, np.uint8)
-        padded[:n] = transform
-        blocks = padded.reshape(-1, 256)
-        counts = np.bincount((np.arange(len(padded)) & ~255) + padded, minlength=len(padded)).reshape(-1, 256)
-        before = np.cumsum(counts, axis=0) - counts
+        runs = np.zeros((-(-n // RUN), RUN), np.uint8)
+        runs.ravel()[:n] = transform
+        counts = np.bincount(row[:n] + transform, minlength=len(runs) * width).reshape(-1, width)
+        earlier = np.cumsum(counts, axis=0) - counts
         totals = counts.sum(axis=0)
         totals[0] = 0
-        block = newest >> 8
-        inside = ((blocks[block] == front[:, None]) & (np.arange(256) < (newest & 255)[:, None])).sum(axis=1)
-        place = pieces + (np.cumsum(totals) - totals)[front] + before[block, front] + inside
-        new_piece, new_offset = piece[newest], offset[newest] - 1
+        run = newest // RUN
+        same = np.packbits((runs[run] == front[:, None]) & ahead[newest % RUN], axis=1).view(np.uint64)
+        inside = np.bitwise_count(same).sum(axis=1, dtype=np.int64)
+        place = len(starts) + (np.cumsum(totals) - totals)[front] + earlier[run, front] + inside
+        longer = suffix[newest] - 1
         old = np.ones(n + len(place), bool)
         old[place] = False
-        merged = []
-        for held, new in ((piece, new_piece), (offset, new_offset), (transform, symbol(new_piece, new_offset))):
-            out = np.empty(len(old), held.dtype)
-            out[old] = held
-            out[place] = new
-            merged.append(out)
-        piece, offset, transform = merged
-        newest = place
-    return piece, offset
+        merged, symbols = np.empty(len(old), np.int32), np.empty(len(old), np.uint8)
+        merged[old], symbols[old] = suffix, transform
+        merged[place], symbols[place] = longer, before[longer]
+        suffix, transform, newest = merged, symbols, place
+    piece = np.searchsorted(bases, suffix, "right") - 1
+    return piece, suffix - bases[piece]
 
 
 def earliest_owner(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -162,15 +171,19 @@ def repeated_runs(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ancho
         slots = np.repeat(upto[part] - (np.cumsum(size) - size), size) + np.arange(size.sum())
         found[slots] = earliest_owner(text, a[part], n[part], least[part])
         at = end
-    size = count[distinct]
-    row = np.repeat(np.arange(len(order)), size)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    gone = found[upto[distinct][row] + offset] < owner[order][row]
-    begins = gone.copy()
-    begins[1:] &= ~gone[:-1] | (row[1:] != row[:-1])
-    ends = gone.copy()
-    ends[:-1] &= ~gone[1:] | (row[1:] != row[:-1])
-    return order[row[begins]], offset[begins], offset[ends] + LENGTH
+    runs = []
+    for at in range(0, len(order), SPREAD):  # a row for each string of the pieces takes much room
+        here, kind = order[at:at + SPREAD], distinct[at:at + SPREAD]
+        size = count[kind]
+        row = np.repeat(np.arange(len(here)), size)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+        gone = found[upto[kind][row] + offset] < owner[here][row]
+        begins, ends = gone.copy(), gone.copy()
+        begins[1:] &= ~gone[:-1] | (row[1:] != row[:-1])
+        ends[:-1] &= ~gone[1:] | (row[1:] != row[:-1])
+        runs.append((here[row[begins]], offset[begins], offset[ends] + LENGTH))
+    piece, begins, ends = map(np.concatenate, zip(*runs, strict=True))
+    return piece, begins, ends
 
 
 def _squeeze(*arrays: np.ndarray) -> bytes:
@@ -254,10 +267,12 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 doc = np.frombuffer(raw, f"<u{wide}", n, 2 * n).astype(np.int64)
                 start = np.frombuffer(raw, "<u4", n, (2 + wide) * n)
                 ids = np.array([NO_ID if x is None else x for x in row["ids"]], np.int64)
-                parts.append((size.astype(np.int64), place.astype(np.int64), doc, start.astype(np.int64), ids[doc], np.full(n, k)))
+                parts.append((size, place, doc.astype(np.int32), start, ids[doc], np.full(n, k, np.int32)))
                 texts.append(np.frombuffer(raw, np.uint8, -1, (6 + wide) * n))
             size, place, doc, start, owner, block = map(np.concatenate, zip(*parts, strict=True))
-            text = np.concatenate(texts)
+            text, size, start = np.concatenate(texts), size.astype(np.int64), start.astype(np.int64)
+            parts.clear()
+            texts.clear()
             begin = np.cumsum(size) - size
             eight = _u64_at_every_byte(text)
             anchor = _mixed(eight[begin + place], eight[begin + place + 8])
