@@ -34,57 +34,86 @@ MEMBER_SCHEMA = "index_name string, position int, symbol string"
 ERROR_SCHEMA = "index_name string, error string"
 
 
+class _Cell:
+    """A table cell while its page is read."""
+
+    def __init__(self, tag: str, attrs: list[tuple[str, str | None]]):
+        spans = dict(attrs)
+        self.is_header = tag == "th"
+        self.across, self.down = _span(spans.get("colspan")), _span(spans.get("rowspan"))
+        self.text: list[str] = []
+
+
+def _span(value: str | None) -> int:
+    """A cell's colspan or rowspan; anything but a positive number counts as 1.  HTML itself
+    limits a span to 1,000 columns, which also keeps a broken page from filling the memory."""
+    return min(max(int(value), 1), 1000) if value and value.isascii() and value.isdigit() else 1
+
+
 class _Tables(HTMLParser):
-    """Collects every table of a page, in order of their opening tags, as rows of
-    (is_header_cell, text) cells."""
+    """Collects every table of a page, in order of their opening tags, as rows of cells.  Text
+    belongs to the innermost open cell, so a table inside a cell leaves the outer row whole."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tables: list[list[list[tuple[bool, str]]]] = []
-        self._open: list[int] = []
-        self._cell: list[str] | None = None
-        self._cell_is_header = False
+        self.tables: list[list[list[_Cell]]] = []
+        self._open: list[tuple[list[list[_Cell]], list[_Cell]]] = []  # rows, and the open cell if any
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
             self.tables.append([])
-            self._open.append(len(self.tables) - 1)
-        elif tag == "tr" and self._open:
-            self.tables[self._open[-1]].append([])
-        elif tag in ("td", "th") and self._open:
-            self._finish_cell()
-            self._cell, self._cell_is_header = [], tag == "th"
+            self._open.append((self.tables[-1], []))
+        elif self._open and tag in ("tr", "td", "th"):
+            rows, cell = self._open[-1]
+            cell.clear()
+            if tag == "tr" or not rows:
+                rows.append([])
+            if tag != "tr":
+                cell.append(_Cell(tag, attrs))
+                rows[-1].append(cell[0])
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th"):
-            self._finish_cell()
-        elif tag == "table" and self._open:
-            self._finish_cell()
+        if self._open and tag in ("td", "th", "tr"):
+            self._open[-1][1].clear()
+        elif self._open and tag == "table":
             self._open.pop()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
-
-    def _finish_cell(self):
-        if self._cell is not None and self._open:
-            rows = self.tables[self._open[-1]]
-            if not rows:
-                rows.append([])
-            rows[-1].append((self._cell_is_header, "".join(self._cell)))
-        self._cell = None
-
-
-def member_symbols(index_name: str, html: str) -> list[str]:
-    """The member symbols of one saved page, in page order, unstripped of inner text but with
-    surrounding whitespace and line breaks removed.  No matching table or column gives none."""
+        if self._open and self._open[-1][1]:
+            self._open[-1][1][0].text.append(data)
+
+
+def _grid(rows: list[list[_Cell]]) -> list[list[tuple[bool, str]]]:
+    """Rows of (is header, text) by column, a spanning cell repeated in each place it covers."""
+    grid, below = [], {}
+    for row in rows:
+        line = {column: value for column, (_, value) in below.items()}
+        below = {column: (left - 1, value) for column, (left, value) in below.items() if left > 1}
+        at = 0
+        for cell in row:
+            while at in line:
+                at += 1
+            value = (cell.is_header, "".join(cell.text))
+            for column in range(at, at + cell.across):
+                line[column] = value
+                if cell.down > 1:
+                    below[column] = (cell.down - 1, value)
+        if line:
+            grid.append([line.get(column, (False, "")) for column in range(max(line) + 1)])
+    return grid
+
+
+def member_symbols(index_name: str, html: str | None) -> list[str | None]:
+    """The symbol of each data row of a saved page's member table, in page order, without
+    surrounding whitespace and line breaks.  A row too short to have one gives null; no matching
+    table or column gives no rows."""
     table_no, headings = INDEX_TABLES[index_name]
     parser = _Tables()
     parser.feed(html or "")
     parser.close()
     if table_no >= len(parser.tables):
         return []
-    rows = [r for r in parser.tables[table_no] if r]
+    rows = _grid(parser.tables[table_no])
     header_at = next((i for i, r in enumerate(rows) if all(h for h, _ in r)), None)
     if header_at is None:
         return []
@@ -93,7 +122,7 @@ def member_symbols(index_name: str, html: str) -> list[str]:
     if col is None:
         return []
     body = [r for r in rows[header_at + 1:] if any(not h for h, _ in r)]
-    return [r[col][1].strip() for r in body if col < len(r)]
+    return [r[col][1].strip() if col < len(r) else None for r in body]
 
 
 def _members_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

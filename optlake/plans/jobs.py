@@ -439,11 +439,15 @@ UNIVERSE_START, UNIVERSE_END = 20240102, 20240628
 
 
 def index_constituents(spark: SparkSession, base: str) -> DataFrame:
-    """Member symbols of every saved page of a known index, in page order."""
-    return UNI.index_constituents(read_table(spark, base, "index_pages"))
+    """Member symbols of every saved page of a known index, in page order; each unknown index
+    is written once to an error folder of the run."""
+    pages = read_table(spark, base, "index_pages")
+    UNI.index_page_errors(pages).write.parquet(f"{run_dir(spark, 'index-constituents')}/_errors")
+    return UNI.index_constituents(pages)
 
 
 def build_universe(spark: SparkSession, base: str) -> DataFrame:
     """S&P 500 members expanded into per-symbol end-of-day coverage over the first half of 2024."""
-    members = index_constituents(spark, base)
+    pages = read_table(spark, base, "index_pages").where(F.col("index_name") == UNIVERSE_INDEX)
+    members = UNI.index_constituents(pages)
     return UNI.build_universe(members, UNIVERSE_INDEX, UNIVERSE_START, UNIVERSE_END)

@@ -23,6 +23,17 @@ def test_member_symbols_of_a_page():
     assert member_symbols("nasdaq100", PAGE) == []  # no fifth table
 
 
+def test_spanning_cells_and_tables_inside_cells():
+    # A made-up member table: one company with two share classes, and a cell that holds a table.
+    html = """<table><tr><th>Company</th><th>Symbol</th><th>Sector</th></tr>
+    <tr><td rowspan="2">Two Classes</td><td>TC.A</td><td rowspan=2>Retail</td></tr>
+    <tr><td>TC.B</td></tr>
+    <tr><td>Notes<table><tr><th>Symbol</th></tr><tr><td>OLD</td></tr></table></td><td>NEW</td><td>Energy</td></tr>
+    <tr><td colspan="2">BOTH</td><td>Energy</td></tr>
+    <tr><td>Short row</td></tr></table>"""
+    assert member_symbols("sp500", html) == ["TC.A", "TC.B", "NEW", "BOTH", None]
+
+
 def test_unknown_index_gives_no_rows_and_one_error(spark):
     pages = spark.createDataFrame([Row(index_name="dow", html=PAGE), Row(index_name="ftse", html=PAGE)])
     got = [tuple(r) for r in index_constituents(pages).orderBy("position").collect()]
