@@ -4,7 +4,7 @@ each quote's root."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,22 +108,17 @@ def earnings_revisions(payloads: DataFrame, body_col: str = "body") -> DataFrame
         F.col("a.v.eps_forecast").alias("eps_forecast_before"), F.col("b.v.eps_forecast").alias("eps_forecast_after"))
 
 
-def next_earnings(quote_days: DataFrame, earnings: DataFrame, root_col: str = "root",
+def next_earnings(quotes: DataFrame, earnings: DataFrame, root_col: str = "root",
                   date_col: str = "date") -> DataFrame:
-    """For each distinct (root, quote date YYYYMMDD), the first earnings date on or after it.
+    """``quotes`` with ``next_earnings``: the root's first earnings date on or after the quote
+    date (YYYYMMDD), or null.
 
-    Quote days and earnings dates of a root are merged and scanned backwards with a running
-    minimum, so the work is linear in the number of distinct days per root (a calendar bound)
-    rather than quadratic, and never moves quote rows.
+    A root's distinct earnings dates, a few a year, travel as one array, so each quote meets one
+    row and the quotes are read once.
     """
-    q = (quote_days.select(F.col(root_col).alias("root"), F.col(date_col).alias("qdate")).distinct()
-         .select("root", "qdate", F.to_date(F.col("qdate").cast("string"), "yyyyMMdd").alias("d"),
-                 F.lit(1).alias("kind"), F.lit(None).cast("date").alias("ed")))
-    e = (earnings.select(F.col("symbol").alias("root"), F.to_date("date").alias("d")).distinct()
-         .where(F.col("d").isNotNull())
-         .select("root", F.lit(None).cast("int").alias("qdate"), "d", F.lit(0).alias("kind"), F.col("d").alias("ed")))
-    w = (Window.partitionBy("root").orderBy(F.col("d").desc_nulls_last(), F.col("kind"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (q.unionByName(e).withColumn("next_earnings", F.min("ed").over(w))
-            .where(F.col("kind") == 1)
-            .select("root", F.col("qdate").alias("date"), F.when(F.col("d").isNotNull(), F.col("next_earnings")).alias("next_earnings")))
+    dates = (earnings.where(F.col("symbol").isNotNull()).groupBy(F.col("symbol").alias("_symbol"))
+             .agg(F.collect_set(F.to_date("date")).alias("_dates")))
+    day = F.to_date(F.col(date_col).cast("string"), "yyyyMMdd")
+    return (quotes.join(dates, F.col(root_col) == F.col("_symbol"), "left")
+            .withColumn("next_earnings", F.array_min(F.filter("_dates", lambda d: d >= day)))
+            .drop("_symbol", "_dates"))

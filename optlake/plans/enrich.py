@@ -123,13 +123,10 @@ def chain_days_to_earnings(options: DataFrame, stock: DataFrame, rates: DataFram
     """Enriched option quotes with the next earnings date of their root on or after the quote
     date, the calendar days to it, and whether it falls on or before expiration.
 
-    The next date is found once per (root, day) and attached before the volatility solver, so
-    the solver runs once per quote.
+    The next date is attached before the volatility solver, so the solver runs once per quote.
     """
     snap = chain_quote_snapshot(options, stock, symbol_col, require_prices=True, require_contract=True)
-    nxt = next_earnings(snap.select("root", "date"), earnings)
-    with_next = snap.join(nxt, ["root", "date"], "left")
-    out = _snapshot_priced(with_next, rates)
+    out = _snapshot_priced(next_earnings(snap, earnings), rates)
     return out.select(
         "root", "expiration", "strike", "right", "date", "ms_of_day", "implied_volatility",
         "next_earnings",
