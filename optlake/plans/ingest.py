@@ -4,7 +4,7 @@
 expands them into lake partitions, keeps those the lake lacks (or, for a refresh, all of them),
 and rebuilds each from every landed day it covers, so a rerun changes nothing and a refresh
 never loses stored days.  Rows that cannot be placed in a partition (no root or no file day)
-go to a quarantine folder of their own run instead of the table.
+belong to no request; landing a dataset whole puts them in a quarantine folder of its run.
 """
 
 from __future__ import annotations
@@ -146,24 +146,29 @@ CONCURRENT_WRITES = 4
 
 
 def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed: dict[str, DataFrame],
-                                  lake_root: str, run_id: str) -> DataFrame:
+                                  lake_root: str) -> DataFrame:
     """Rebuild each partition of ``todo`` from all its landed rows and report the rows each
     now holds (partitions with no landed row are not written and not reported).
 
     Only the (dataset, granularity) pairs ``todo`` names are scanned and written, at most
-    eight rows to look up, so a rerun with nothing to load reads no landed data.  The tables
+    eight rows to look up, and only between their first and last file day, so a small request
+    doesn't scan the landed history and a rerun with nothing to load reads none of it.  The tables
     are written as concurrent jobs; the first failure is raised once all have finished.
     """
-    pairs = {(r.dataset, r.granularity) for r in todo.select("dataset", "granularity").distinct().collect()}
+    month = F.col("year") * 10000 + F.col("month") * 100
+    spans = {(r.dataset, r.granularity): (r.first, r.last) for r in todo.groupBy("dataset", "granularity").agg(
+        F.min(month + F.coalesce("day", F.lit(1))).alias("first"),
+        F.max(month + F.coalesce("day", F.lit(31))).alias("last")).collect()}
     writes = []
     for dataset in S.MARKET_DATASETS:
         rows = lake_rows(landed[dataset], dataset)
         for g in ("monthly", "daily"):
-            if (dataset, g) not in pairs:
+            if (dataset, g) not in spans:
                 continue
+            filed = rows.where(F.col("trade_date").between(*spans[dataset, g]))
             parts = S.partition_cols(g)
             want = todo.where((F.col("dataset") == dataset) & (F.col("granularity") == g)).select(*parts)
-            keyed = L.with_partitions(placeable(rows), g).join(want, parts, "left_semi")
+            keyed = L.with_partitions(placeable(filed), g).join(want, parts, "left_semi")
             writes.append((keyed, L.table_path(lake_root, dataset, g), parts, L.SORT_COLS[dataset]))
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = [pool.submit(L.write_partitions, *w) for w in writes]
@@ -179,7 +184,7 @@ def ingest_partitions(spark: SparkSession, requests: DataFrame, landed: dict[str
     :func:`partitions_to_load`) and return ``dataset, ivl, root, year, month, day,
     rows_written`` for each partition written.  Invalid requests are left out."""
     todo = partitions_to_load(spark, requests, landed, lake_files, lake_root, mode)
-    return write_partitions_from_landing(spark, todo, landed, lake_root, uuid.uuid4().hex[:12])
+    return write_partitions_from_landing(spark, todo, landed, lake_root)
 
 
 def ingest_incremental(spark: SparkSession, requests: DataFrame, landed: dict[str, DataFrame],
