@@ -4,11 +4,14 @@ Each job takes a session and the folder holding the landed Parquet tables (``opt
 ``stock_quotes``, ``option_eod``, ``stock_eod``, ``earnings_payloads``, ``rate_pages``,
 ``index_pages``, ``fetch_requests``, ``landing_files``, ``lake_files``, ``market_closures``)
 and returns a lazy DataFrame.  Jobs that write the lake write under a fresh folder in the
-session's shared checkpoint folder and return the table read back.
+session's shared checkpoint folder and return the table read back.  Jobs that retrieve stored
+rows take the root folder of an existing lake instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -371,33 +374,24 @@ def write_lake(spark: SparkSession, base: str, granularity: str = "monthly") ->
     return back
 
 
-RETRIEVE_IVL = "30m"
-RETRIEVE_START, RETRIEVE_END = 20240214, 20240415
-
-
-def retrieve(spark: SparkSession, base: str, whole_months: bool = False) -> DataFrame:
-    """Stored half-hourly option quotes of every landed root from mid-February to mid-April."""
-    lake = ingest_option_quotes(spark, base)
-    roots = read_landed(spark, base, "option_quote").select("root")
-    return LAKE.retrieve(lake, roots, RETRIEVE_START, RETRIEVE_END, RETRIEVE_IVL, whole_months).select(
+def retrieve(spark: SparkSession, lake_root: str, start_date: int, end_date: int, ivl: str,
+             roots: Iterable[str] | DataFrame | None = None, whole_months: bool = False) -> DataFrame:
+    """Option quotes a lake holds of the given roots (all when None), interval and quote dates."""
+    return LAKE.retrieve(LAKE.read_lake(spark, lake_root, "option_quote"), roots, start_date, end_date, ivl,
+                         whole_months).select(
         "root", "expiration", "strike", "right", "ms_of_day", "bid_size", "bid", "ask_size", "ask", "date", "ivl")
 
 
-def retrieve_request_range(spark: SparkSession, base: str) -> DataFrame:
-    """Stored option quotes each option-quote request covers."""
-    lake = ingest_option_quotes(spark, base)
-    out = RET.retrieve_request_range(lake, read_table(spark, base, "fetch_requests"))
+def retrieve_request_range(spark: SparkSession, lake_root: str, requests: DataFrame) -> DataFrame:
+    """Option quotes a lake holds that each option-quote request covers."""
+    out = RET.retrieve_request_range(LAKE.read_lake(spark, lake_root, "option_quote"), requests)
     return out.select("request_id", "root", "expiration", "strike", "right", "date", "ms_of_day",
                       "bid_size", "bid", "ask_size", "ask", "ivl")
 
 
-EOD_HISTORY_ROOT = "KVL.B"
-
-
-def load_eod_history(spark: SparkSession, base: str) -> DataFrame:
-    """All stored option end-of-day history of one root, checked for missing months."""
-    lake = ingest_option_eod(spark, base)
-    return LAKE.load_eod(lake, EOD_HISTORY_ROOT, all_months=True).select(
+def load_eod_history(spark: SparkSession, lake_root: str, root: str) -> DataFrame:
+    """All option end-of-day history a lake holds of one root, checked for missing months."""
+    return LAKE.load_eod(LAKE.read_lake(spark, lake_root, "option_eod"), root, all_months=True).select(
         "root", "expiration", "strike", "right", "date", "open", "high", "low", "close", "volume",
         "count", "bid", "ask")
 

@@ -296,24 +296,6 @@ SELECT root, expiration, strike, "right", date, close, volume, ivl, date // 1000
 FROM option_eod WHERE root IS NOT NULL
 """
 
-HALF_HOURLY_QUOTES_FEB_TO_APR = """
-SELECT root, expiration, strike, "right", ms_of_day, bid_size, bid, ask_size, ask, date, ivl
-FROM option_quotes WHERE root IS NOT NULL AND ivl = '30m' AND date BETWEEN 20240214 AND 20240415
-"""
-
-QUOTES_PER_REQUEST = f"""
-WITH req AS (SELECT request_id, root, start_date, end_date, {_LABEL} AS ivl FROM fetch_requests
-             WHERE dataset = 'option_quote' AND ({_REASON}) IS NULL)
-SELECT r.request_id, q.root, q.expiration, q.strike, q."right", q.date, q.ms_of_day, q.bid_size, q.bid,
-       q.ask_size, q.ask, q.ivl
-FROM req r JOIN option_quotes q ON q.root = r.root AND q.ivl = r.ivl AND q.date BETWEEN r.start_date AND r.end_date
-"""
-
-EOD_HISTORY_OF_ONE_ROOT = """
-SELECT root, expiration, strike, "right", date, open, high, low, close, volume, count, bid, ask
-FROM option_eod WHERE root = 'KVL.B'
-"""
-
 _LANDED_KEYS = """landed AS (
   SELECT 'option_quote' AS dataset, ivl, root, trade_date FROM option_quotes WHERE root IS NOT NULL
   UNION ALL SELECT 'option_eod', ivl, root, trade_date FROM option_eod WHERE root IS NOT NULL

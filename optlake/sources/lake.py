@@ -94,9 +94,9 @@ def write_lake(df: DataFrame, lake_root: str, dataset: str, granularity: str = "
     return path
 
 
-def retrieve(lake: DataFrame, roots: Iterable[str] | DataFrame, start_date: int, end_date: int,
+def retrieve(lake: DataFrame, roots: Iterable[str] | DataFrame | None, start_date: int, end_date: int,
              ivl: str, whole_months: bool = False) -> DataFrame:
-    """Stored rows of the given roots (exact text) and interval whose quote date is in
+    """Stored rows of the given roots (exact text; all when None) and interval whose quote date is in
     ``[start_date, end_date]``; with ``whole_months``, every row of each month the range touches.
 
     A row may be filed any time after its quote date, so partitions are listed from the start
@@ -108,6 +108,8 @@ def retrieve(lake: DataFrame, roots: Iterable[str] | DataFrame, start_date: int,
     if whole_months:
         start_date, end_date = start_date // 100 * 100 + 1, end_date // 100 * 100 + 31
     rows = lake.where((F.col("ivl") == ivl) & _filed_since(start_date // 100) & F.col("date").between(start_date, end_date))
+    if roots is None:
+        return rows
     if isinstance(roots, DataFrame):
         return rows.join(roots.select(F.col(roots.columns[0]).alias("root")).distinct(), "root", "left_semi")
     return rows.where(F.col("root").isin(list(roots)))

@@ -15,9 +15,6 @@ CASES = [
     ("ingest_stock_eod", R.INGESTED_STOCK_EOD),
     ("lake_file_layout", R.OPTION_QUOTE_PARTITION_LAYOUT),
     ("write_lake", R.EOD_BY_QUOTE_MONTH),
-    ("retrieve", R.HALF_HOURLY_QUOTES_FEB_TO_APR),
-    ("retrieve_request_range", R.QUOTES_PER_REQUEST),
-    ("load_eod_history", R.EOD_HISTORY_OF_ONE_ROOT),
     ("ingest_incremental", R.INCREMENTAL_LOAD_COUNTS),
     ("ingest_force_refresh", R.REFRESH_LOAD_COUNTS),
     ("ingest_tbill_rates", R.MONTHLY_BILL_RATES_TEXT),
@@ -32,7 +29,7 @@ def test_job_matches_reference_sql(spark, data_root, job, sql, folder):
 
 
 @pytest.fixture(scope="module")
-def small_lake(spark, tmp_path_factory):
+def small_lake_root(spark, tmp_path_factory):
     """Invented end-of-day rows: (root, quote date, file day), some filed weeks later."""
     rows = [("AA", 20240130, 20240131), ("AA", 20240229, 20240411), ("AA", 20240430, 20240501), ("AA", 20240515, 20240515),
             ("BB", 20240115, 20240115)]
@@ -42,7 +39,12 @@ def small_lake(spark, tmp_path_factory):
                            for n, t in (f.rsplit(" ", 1) for f in fields.split(", "))))
     root = str(tmp_path_factory.mktemp("lake"))
     LAKE.write_lake(typed, root, "option_eod")
-    return LAKE.read_lake(spark, root, "option_eod")
+    return root
+
+
+@pytest.fixture(scope="module")
+def small_lake(spark, small_lake_root):
+    return LAKE.read_lake(spark, small_lake_root, "option_eod")
 
 
 def _dates(rows):
@@ -55,6 +57,17 @@ def test_retrieve_returns_rows_filed_much_later(small_lake):
     assert _dates(LAKE.retrieve(small_lake, ["AA"], 20240410, 20240415, "1d", whole_months=True)) == [20240430]
 
 
+def test_retrieve_without_roots_returns_all(small_lake):
+    assert _dates(LAKE.retrieve(small_lake, None, 20240101, 20240131, "1d")) == [20240115, 20240130]
+
+
+def test_jobs_read_an_existing_lake(spark, small_lake_root):
+    assert _dates(jobs.load_eod_history(spark, small_lake_root, "BB")) == [20240115]
+    with pytest.raises(ValueError, match="202403"):
+        jobs.load_eod_history(spark, small_lake_root, "AA")
+    assert jobs.retrieve(spark, small_lake_root, 20240101, 20240131, "1d").count() == 0  # it holds no quotes
+
+
 def test_requests_get_rows_filed_much_later(spark, small_lake):
     requests = spark.createDataFrame([(1, "option_eod", "AA", 20240201, 20240430, 86_400_000, "monthly", False)],
                                      "request_id long, dataset string, root string, start_date int, end_date int, "
