@@ -1,6 +1,6 @@
-"""Volatility term structure: the at-the-money implied volatility of every expiry.
+"""Volatility surfaces: the at-the-money implied volatility of every expiry, and its smile.
 
-Two aggregations, both with map-side partial aggregation: enriched rows first collapse to one
+The term structure takes two aggregations, both with map-side partial aggregation: enriched rows first collapse to one
 row per strike (call and put volatility side by side), then each expiry keeps the strike nearest
 the underlying.  A group holds the strikes of one expiry on one day, so no group grows with the
 length of the history or the number of symbols.
@@ -8,7 +8,7 @@ length of the history or the number of symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EXPIRY_KEYS = ["root", "date", "expiration"]
@@ -45,3 +45,34 @@ def atm_term_structure(enriched: DataFrame, strike_scale: float = 1000.0) -> Dat
         call.alias("call_iv"), put.alias("put_iv"),
         F.when(call.isNotNull() & put.isNotNull(), (call + put) / 2.0)
          .otherwise(F.coalesce(call, put)).alias("atm_iv"))
+
+
+def smile_fit(enriched: DataFrame, strike_scale: float = 1000.0) -> DataFrame:
+    """Per root, date and expiration, the least-squares parabola of volatility over
+    ``x = ln(strike / forward)`` of the options out of the money: ``level``, ``skew`` and
+    ``curvature``, with the number of rows and of distinct strikes.
+
+    Every row weighs the same, repeats included; fewer than three strikes give null coefficients.
+    The sums are taken over x centred and scaled within its expiry, which keeps them exact enough
+    where all strikes lie close together.
+    """
+    strike = F.col("strike") / float(strike_scale)
+    forward = F.col("mid_right") * F.exp(F.col("risk_free_rate") * F.col("days_between") / 365)
+    call = F.coalesce(F.col("right") == "C", F.lit(False))
+    rows = (enriched.where("implied_volatility > 0").withColumns({"k": strike, "f": forward})
+            .where((call & (F.col("k") >= F.col("f"))) | (~call & (F.col("k") < F.col("f"))))
+            .select(*EXPIRY_KEYS, "strike", F.col("implied_volatility").alias("y"), F.ln(F.col("k") / F.col("f")).alias("x")))
+    expiry = Window.partitionBy(*EXPIRY_KEYS)
+    rows = rows.withColumns({"m": F.avg("x").over(expiry), "s": F.nullif(F.stddev_pop("x").over(expiry), F.lit(0.0))})
+    z, y = (F.col("x") - F.col("m")) / F.col("s"), F.col("y")
+    sums = rows.groupBy(*EXPIRY_KEYS).agg(
+        F.count("*").alias("contracts"), F.countDistinct("strike").alias("strikes"), F.first("m").alias("m"),
+        F.first("s").alias("s"), F.avg(y).alias("y"), F.avg(z * z).alias("z2"), F.avg(z * z * z).alias("z3"),
+        F.avg(z * z * z * z).alias("z4"), F.avg(z * y).alias("zy"), F.avg(z * z * y).alias("z2y"))
+    # The normal equations of y = a + b z + c z^2, where the mean of z is 0.
+    c = F.try_divide(F.expr("z2y - z2 * y - z3 * zy / z2"), F.expr("z4 - z2 * z2 - z3 * z3 / z2"))
+    fitted = (sums.withColumn("c", F.when(F.col("strikes") >= 3, c))
+              .withColumns({"a": F.expr("y - c * z2"), "b": F.expr("(zy - c * z3) / z2")}))
+    return fitted.select(
+        *EXPIRY_KEYS, "contracts", "strikes", F.expr("a - b * m / s + c * m * m / (s * s)").alias("level"),
+        F.expr("b / s - 2 * c * m / (s * s)").alias("skew"), F.expr("c / (s * s)").alias("curvature"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +60,12 @@ def covered_partitions(requests: DataFrame) -> DataFrame:
             .withColumn("granularity", F.when(F.col("day").isNull(), "monthly").otherwise("daily")))
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame) -> DataFrame:
-    cond = None
-    for k in PART_KEYS:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left_anti")
+def join_partitions(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Joins on the partition keys, where a null day (a monthly partition) equals a null day;
+    the keys of ``left`` stay."""
+    named = right.withColumnsRenamed({k: f"__{k}" for k in PART_KEYS})
+    cond = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in PART_KEYS))
+    return left.join(named, cond, how).drop(*(f"__{k}" for k in PART_KEYS))
 
 
 def stored_partition_rows(spark: SparkSession, lake_root: str, within: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def partitions_to_load(spark: SparkSession, requests: DataFrame, landed: dict[st
         present = held[0]
         for h in held[1:]:
             present = present.unionByName(h)
-        todo = _null_safe_anti(cov, present.distinct())
+        todo = join_partitions(cov, present.distinct(), "left_anti")
     return todo.checkpoint(eager=True)
 
 
@@ -161,11 +163,10 @@ def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed:
         F.max(month + F.coalesce("day", F.lit(31))).alias("last")).collect()}
     writes = []
     for dataset in S.MARKET_DATASETS:
-        rows = lake_rows(landed[dataset], dataset)
         for g in ("monthly", "daily"):
             if (dataset, g) not in spans:
                 continue
-            filed = rows.where(F.col("trade_date").between(*spans[dataset, g]))
+            filed = lake_rows(landed[dataset], dataset).where(F.col("trade_date").between(*spans[dataset, g]))
             parts = S.partition_cols(g)
             want = todo.where((F.col("dataset") == dataset) & (F.col("granularity") == g)).select(*parts)
             keyed = L.with_partitions(placeable(filed), g).join(want, parts, "left_semi")

@@ -19,6 +19,8 @@ from optlake.operators import calendar as CAL
 from optlake.operators import chain as C
 from optlake.operators import coverage as COV
 from optlake.operators import earnings as EARN
+from optlake.operators import hedging as HEDGE
+from optlake.operators import moves as MOVES
 from optlake.operators import sampling as SAMPLE
 from optlake.operators import surface as SURF
 from optlake.operators import parity as PARITY
@@ -29,9 +31,11 @@ from optlake.operators.pricing import greeks as add_greeks
 from optlake.operators.pricing import implied_volatility as add_iv
 from optlake.operators.pricing import pricing_inputs as add_pricing_inputs
 from optlake import schemas as S
+from optlake.plans import earnings_lake as EL
 from optlake.plans import enrich as E
 from optlake.plans import ingest as ING
 from optlake.plans import retrieval as RET
+from optlake.plans import upkeep as UP
 from optlake.session import run_dir
 from optlake.sources import lake as LAKE
 from optlake.sources import landed as LANDED
@@ -105,6 +109,22 @@ def eod_greeks_history(spark: SparkSession, base: str, lag_months: int = 1) -> D
                         "risk_free_rate", "implied_volatility", *E.GREEK_COLS)
 
 
+def hedged_option_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Daily profit of every option held delta-hedged until its next end-of-day report."""
+    return HEDGE.hedged_returns(eod_greeks_history(spark, base))
+
+
+def iv_smile_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Level, skew and curvature of the volatility smile of every root, day and expiry."""
+    return SURF.smile_fit(enrich_eod_chain(spark, base))
+
+
+def earnings_move_report(spark: SparkSession, base: str) -> DataFrame:
+    """The move option prices implied before every earnings announcement, and the actual one."""
+    return MOVES.earnings_moves(EARN.earnings_table(read_table(spark, base, "earnings_payloads")),
+                                read_landed(spark, base, "stock_eod"), read_landed(spark, base, "option_eod"))
+
+
 def stock_eod_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Trading days without an underlying daily bar, per symbol."""
     return QA.stock_eod_gaps(read_landed(spark, base, "stock_eod"), read_landed(spark, base, "option_eod"),
@@ -389,6 +409,16 @@ def retrieve_request_range(spark: SparkSession, lake_root: str, requests: DataFr
                       "bid_size", "bid", "ask_size", "ask", "ivl")
 
 
+def retrieve_chain(spark: SparkSession, lake_root: str, requests: DataFrame) -> DataFrame:
+    """Option rows and the underlying's rows a lake holds for each option request, as one chain."""
+    return RET.retrieve_chain({d: LAKE.read_lake(spark, lake_root, d) for d in S.MARKET_DATASETS}, requests)
+
+
+def retrieve_earnings(spark: SparkSession, lake_root: str, requests: DataFrame) -> DataFrame:
+    """Earnings a lake holds for the months each earnings request touches."""
+    return RET.retrieve_earnings(EL.read_earnings(spark, lake_root), requests)
+
+
 def load_eod_history(spark: SparkSession, lake_root: str, root: str) -> DataFrame:
     """All option end-of-day history a lake holds of one root, checked for missing months."""
     return LAKE.load_eod(LAKE.read_lake(spark, lake_root, "option_eod"), root, all_months=True).select(
@@ -408,14 +438,31 @@ def ingest_force_refresh(spark: SparkSession, base: str) -> DataFrame:
                                     run_dir(spark, "refresh"))
 
 
+def refresh_stale_partitions(spark: SparkSession, base: str) -> DataFrame:
+    """Partitions that files landed after their write have outdated, rebuilt."""
+    return UP.refresh_stale_partitions(spark, read_table(spark, base, "landing_files"), read_table(spark, base, "lake_files"),
+                                       _landed_all(spark, base), run_dir(spark, "stale"))
+
+
+def index_eod_backfill(spark: SparkSession, base: str, index_name: str = "sp500", start_date: int = 20200101,
+                       end_date: int = 20250929) -> DataFrame:
+    """End-of-day history of all members of an index, loaded where the lake lacks it."""
+    landed = {d: read_landed(spark, base, d) for d in S.EOD_DATASETS}
+    return UP.backfill_index_eod(spark, read_table(spark, base, "index_pages"), index_name, start_date, end_date,
+                                 landed, read_table(spark, base, "lake_files"), run_dir(spark, "backfill"))
+
+
 def ingest_earnings(spark: SparkSession, base: str) -> DataFrame:
     """The latest earnings payload of each day, parsed and written by month, read back."""
     root = run_dir(spark, "earnings")
-    payloads = read_table(spark, base, "earnings_payloads")
-    EARN.earnings_quarantine(EARN.latest_payloads(payloads)).write.mode("errorifexists").parquet(f"{root}/_quarantine")
-    LAKE.write_partitions(EARN.earnings_table(payloads), f"{root}/earnings", ["year", "month"], ["date", "symbol"])
-    fields = S.EARNINGS + [("year", "int"), ("month", "int")]
-    return LAKE.read_partitioned(spark, f"{root}/earnings", fields)
+    EL.land_earnings(read_table(spark, base, "earnings_payloads"), root)
+    return EL.read_earnings(spark, root)
+
+
+def ingest_earnings_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Earnings requests served in order: months loaded when absent, reloaded on a refresh."""
+    return EL.serve_earnings_requests(spark, read_table(spark, base, "fetch_requests"),
+                                      read_table(spark, base, "earnings_payloads"), run_dir(spark, "earnings-requests"))
 
 
 def ingest_tbill_rates(spark: SparkSession, base: str) -> DataFrame:
