@@ -1,13 +1,16 @@
 """Personal data in texts, with information-theoretic sanitisation, in DataFrame functions alone.
 
 Patterns find e-mail and IP addresses, card numbers and phone numbers: the protected entities.
-Words near an entity can give it away too. How strongly they do is estimated from the corpus: the
-pointwise mutual information of a word and an entity, as a part of the entity's own information.
+Other words of a text can give an entity away too. How strongly they do is estimated from the
+corpus: the pointwise mutual information of a word and an entity over the distinct texts, as a part
+of the entity's own information.
 Words beyond a threshold become spans of their own, to be generalised or removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,18 +30,19 @@ NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 TERM = r"(?<!\p{L})\p{L}{3,}+"
-# Characters on either side of an entity whose words count as near it.
-REACH = 60
-# Part of an entity's information from which a word near it is generalised, and removed.
+# Part of an entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
-# Different surroundings in which a word must stand beside an entity to count as evidence.
+# Distinct texts that must hold both a word and an entity. A single text would make every rare word
+# in it disclosing, so there the word must stand beside the entity in as many different surroundings.
 EVIDENCE = 2
+# Characters on either side of an entity that make up its surroundings.
+REACH = 60
 
 SPAN = "array<struct<start: int, end: int, value: string>>"
 
 
-def located(text: Column, pattern: str) -> Column:
-    """(start, end, value) of every match, in code points, end exclusive."""
+def located(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """(start, end, value) of every match whose value is wanted, in code points, end exclusive."""
     between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     ends = F.aggregate(
@@ -46,10 +50,10 @@ def located(text: Column, pattern: str) -> Column:
         F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")),
         lambda a, m: F.struct(
             (a["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
-            F.concat(a["found"], F.array(F.struct(
+            F.when(wanted(m["value"]), F.concat(a["found"], F.array(F.struct(
                 (a["at"] + F.length(m["gap"])).alias("start"),
                 (a["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("end"),
-                m["value"].alias("value")))).alias("found")))
+                m["value"].alias("value"))))).otherwise(a["found"]).alias("found")))
     return ends["found"]
 
 
@@ -89,44 +93,68 @@ def entities(text: Column) -> Column:
     return F.concat(*(_of_kind(text, kind) for kind in PATTERNS))
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def _disclosing(held: DataFrame, spread: DataFrame, total: DataFrame) -> DataFrame:
+    """(version, term, disclosure) of the words that give away an entity of their text.
+
+    ``held`` has the distinct texts with entities, ``spread`` the number of texts with each word.
+    Entities that stand in the same texts share every count, so they are counted as one group.
+    """
+    named = lambda e: (e["kind"].alias("kind"), F.lower(e["value"]).alias("entity"))
+    before = lambda e: F.greatest(e["start"] - REACH, F.lit(0))
+    standing = held.select("version", F.inline(F.array_distinct(F.transform("entities", lambda e: F.struct(*named(e))))))
+    groups = standing.groupBy("kind", "entity").agg(F.count("*").alias("places"), F.bit_xor("version").alias("group"))
+    of_text = (standing.join(groups.where(F.col("places") >= EVIDENCE), ["kind", "entity"])
+               .groupBy("version").agg(F.collect_set(F.struct("places", "group")).alias("groups")))
+    together = (held.join(of_text, "version").select("version", "groups", F.explode(_words(F.col("text"))).alias("term"))
+                .select("version", "term", F.inline("groups")).withColumns({"texts": F.lit(1), "evidence": F.lit(1)}))
+    around = F.array_distinct(F.transform("entities", lambda e: F.struct(
+        *named(e), F.substring("text", before(e) + 1, e["end"] - before(e) + REACH).alias("around"))))
+    beside = (held.select("version", F.inline(around))
+              .select("version", "kind", "entity", F.explode(_words(F.col("around"))).alias("term"))
+              .groupBy("version", "kind", "entity", "term").agg(F.count("*").cast("int").alias("evidence"))
+              .where(F.col("evidence") >= EVIDENCE).join(groups, ["kind", "entity"])
+              .select("version", "term", "places", "group", F.lit(0).alias("texts"), "evidence"))
+    pairs, pair = together.unionByName(beside), ["places", "group", "term"]
+    both = (pairs.groupBy(*pair).agg(F.greatest(F.sum("texts"), F.lit(1)).alias("n_both"), F.sum("evidence").alias("evidence"))
+            .where(F.col("evidence") >= EVIDENCE))
+    # An entity that stands in every text carries no information that a word could give away.
+    risk = (both.join(spread, "term").join(F.broadcast(total)).where("places < n")
+            .withColumn("disclosure", F.least(F.lit(1.0), F.ln(F.col("n") * F.col("n_both") / (F.col("places") * F.col("n_term")))
+                                              / F.ln(F.col("n") / F.col("places"))))
+            .where(F.col("disclosure") >= GENERALISE).select(*pair, "disclosure"))
+    return pairs.join(risk, pair).groupBy("version", "term").agg(F.max("disclosure").alias("disclosure"))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, entities, terms) of every row.
 
     ``entities`` holds (kind, start, end, value), ``terms`` the (start, end, disclosure) of
-    words near an entity that give it away; disclosure runs from GENERALISE to 1. Both are empty
-    for empty and null texts. Copies of a text add no evidence, as their surroundings are equal.
+    words anywhere in the text that give an entity away; disclosure runs from GENERALISE to 1.
+    Both are empty for empty and null texts. All counts are of distinct texts, so exact copies
+    change nothing; near copies count as texts of their own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    near = lambda e: F.struct(
-        e["kind"].alias("kind"), F.lower(e["value"]).alias("entity"),
-        F.greatest(e["start"] - REACH, F.lit(0)).alias("from"),
-        F.substring(text, F.greatest(e["start"] - REACH, F.lit(0)) + 1, e["end"] - e["start"] + 2 * REACH).alias("around"))
-    found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"),
-                        entities(text).alias("entities"))
-    text = F.col("text")
-    found = saved(found.select("row", "id", "entities", F.transform("entities", near).alias("near")))
-
-    beside = (found.select("row", "entities", F.inline("near"))
-              .select("row", "entities", "kind", "entity", "from", F.xxhash64("around").alias("surroundings"),
-                      F.inline(located(F.col("around"), TERM)))
-              .withColumns({"start": F.col("start") + F.col("from"), "end": F.col("end") + F.col("from"),
-                            "term": F.lower("value")})
-              .where(~F.exists("entities", lambda e: (e["start"] < F.col("end")) & (F.col("start") < e["end"])))
-              .select("row", "kind", "entity", "surroundings", "term", "start", "end"))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TERM), F.lit(0)))
-    spread = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("n"))
-    places = lambda *by: beside.select(*by, "surroundings").distinct().groupBy(*by).agg(F.count("*").alias("places"))
-    both = places("kind", "entity", "term").where(F.col("places") >= EVIDENCE).withColumnRenamed("places", "n_both")
-    risk = (both.join(places("kind", "entity"), ["kind", "entity"]).join(spread, "term").join(F.broadcast(total))
-            .withColumn("disclosure", F.least(F.lit(1.0), F.ln(F.col("n") * F.col("n_both") / (F.col("places") * F.col("n_term")))
-                                              / F.ln(F.col("n") / F.col("places"))))
-            .where(F.col("disclosure") >= GENERALISE).select("kind", "entity", "term", "disclosure"))
-    given_away = (beside.join(risk, ["kind", "entity", "term"])
-                  .groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-                  .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
+    version = F.xxhash64("text").alias("version")
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    found = saved(texts.select("id", "text", entities(F.col("text")).alias("entities")).select(
+        "id", version, "entities", F.when(F.size("entities") > 0, F.col("text")).alias("text")))
+    spread = (texts.select(version, F.array_join(_words(F.col("text")), " ").alias("words")).dropDuplicates(["version"])
+              .select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
+    total = found.select("version").distinct().agg(F.count("*").alias("n"))
+    held = found.where("text is not null").dropDuplicates(["version"]).select("version", "text", "entities")
+
+    told = _disclosing(held, spread, total).groupBy("version").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("told"))
+    spans = F.filter(located(F.col("text"), TERM, lambda word: F.map_contains_key("told", F.lower(word))),
+                     lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    terms = held.join(told, "version").select("version", F.transform(spans, lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"), F.col("told")[F.lower(t["value"])].alias("disclosure"))).alias("terms"))
     none = F.array().cast("array<struct<start: int, end: int, disclosure: double>>")
-    return found.join(given_away, "row", "left").select(
+    return found.select("id", "version", "entities").join(terms, "version", "left").select(
         F.col("id").alias(id_col), "entities", F.coalesce("terms", none).alias("terms"))
 
 

@@ -53,3 +53,32 @@ def test_words_that_give_an_entity_away(spark):
     assert clean[100] == "the red    <email> and red"
     assert clean[200] == "unusual Zanzibar address <email>"
     assert clean[0] == fill[0][1]
+
+
+def terms_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: {texts[r.doc_id][t.start:t.end] for t in r.terms} for r in find_personal_data(docs).collect()}
+
+
+# Names and addresses are made up for the tests.
+FILL = [f"plain words without anything private number{k} the and" for k in range(60)]
+
+
+def test_copies_do_not_hide_disclosing_words(spark):
+    told = ["Quimbly has q@mail.example.com today", "ask Quimbly or q@mail.example.com"]
+    found = terms_of(spark, told + told[:1] * 300 + FILL)
+    assert all(found[k] == {"Quimbly"} for k in range(302))
+
+
+def test_words_far_from_an_entity_give_it_away(spark):
+    told = [f"Dear Quimbly, {x * 200}the and q@mail.example.com" for x in ("red ", "blue ")]
+    assert [terms_of(spark, told + FILL)[k] for k in (0, 1)] == [{"Dear", "Quimbly"}] * 2
+
+
+def test_a_word_beside_each_mention_in_one_text_gives_it_away(spark):
+    told = f"Quimbly q@mail.example.com {'red ' * 40} Quimbly q@mail.example.com {'blue ' * 40}"
+    assert "Quimbly" in terms_of(spark, [told, *FILL])[0]
+
+
+def test_an_entity_in_every_text_has_nothing_to_give_away(spark):
+    assert terms_of(spark, ["Quimbly q@mail.example.com", "Quimbly or q@mail.example.com"]) == {0: set(), 1: set()}
