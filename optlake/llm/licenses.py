@@ -49,6 +49,8 @@ OBLIGATION = {
 }
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+# A bracket, operator or identifier, which may stand in quotes or emphasis.
+TOKEN = re.compile(r"""[ \t"'`*_]*([()]|[A-Za-z0-9]+(?:[.:+-][A-Za-z0-9]+)*\+?)""")
 
 
 def family(identifier: str) -> str:
@@ -58,6 +60,35 @@ def family(identifier: str) -> str:
     return max(known, key=len, default=name)
 
 
+def expression_of(line: str) -> str:
+    """The licence expression at the start of a line, without the comment end or prose behind it.
+
+    It ends before the first token that cannot continue it. If that is a word of prose, a phrase
+    such as ``and see`` before it is prose as well.
+    """
+    first = re.search("[A-Za-z0-9(]", line)
+    start = end = first.start() if first else len(line)
+    depth, operand_next, before, prose_from = 0, True, None, None
+    while token := TOKEN.match(line, end):
+        word = token[1].lower()
+        if word in "()":
+            fits = operand_next if word == "(" else not operand_next and depth > 0
+            depth += 1 if word == "(" else -1
+        elif word in PRECEDENCE:
+            fits, operand_next = not operand_next, True
+            before = end if token[1].islower() else None
+        else:
+            if not operand_next:
+                end = end if prose_from is None else prose_from
+                break
+            fits, operand_next = True, False
+            prose_from = before if word.isalpha() and word not in OBLIGATION else None
+        if not fits:
+            break
+        end = token.end()
+    return line[start:end]
+
+
 def evaluate(expression: str) -> tuple[int, list[str]] | None:
     """Obligation and licence families of an expression, or None if it is malformed.
 
@@ -152,8 +183,9 @@ def scan_text(raw: bytes, automaton: ahocorasick.Automaton) -> tuple:
         tagged |= phrase == TAG
     parsed = False
     for match in TAG_TEXT.finditer(raw.decode("utf-8", "replace")) if tagged else ():
-        expressions.append(match[1].strip())
-        if value := evaluate(match[1]):
+        stated = expression_of(match[1])
+        expressions.append(stated or match[1].strip())
+        if value := evaluate(stated):
             parsed = True
             burdens.append(value[0])
             labels.update(value[1])

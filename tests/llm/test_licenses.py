@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from optlake.llm.licenses import evaluate, scan_licenses
+from optlake.llm.licenses import evaluate, expression_of, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
@@ -47,5 +47,21 @@ def test_expressions(text, value):
     assert (None if (got := evaluate(text)) is None else got[0]) == value
 
 
+@pytest.mark.parametrize(("line", "expression"), [
+    ("Apache-2.0 -->", "Apache-2.0"), ("MIT-->", "MIT"), ("GPL-2.0+ */ int x;", "GPL-2.0+"), ("MIT. See LICENSE.", "MIT"),
+    ("MIT License", "MIT"), ("MIT and see the file", "MIT"), ("mit or apache-2.0 at your choice", "mit or apache-2.0"),
+    ("(MIT OR GPL-2.0-only) AND BSD-3-Clause #}", "(MIT OR GPL-2.0-only) AND BSD-3-Clause"), ("MIT)", "MIT"),
+    ('"MIT" OR "ISC",', 'MIT" OR "ISC'), ("GPL-2.0 WITH Classpath-exception-2.0 -->", "GPL-2.0 WITH Classpath-exception-2.0"),
+    ("-->", ""), ("", "")])
+def test_expressions_end_where_other_text_starts(line, expression):
+    assert expression_of(line) == expression
+
+
+def test_tags_in_comments_are_evaluated(spark):
+    docs = spark.createDataFrame([(0, "<!-- SPDX-License-Identifier: Apache-2.0 -->")], "doc_id long, text string")
+    found = scan_licenses(docs).first()
+    assert (found.labels, found.score, found.obligation, found.expressions) == ("apache", 1.0, 0, ["Apache-2.0"])
+
+
 def test_no_rows(no_docs):
     assert scan_licenses(no_docs).count() == 0
