@@ -1,7 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-A text is read in overlapping windows of words. Each word enters as a learned vector of its own,
-if it is in the vocabulary, plus vectors of its first and last characters. The network is
+A text is read in overlapping windows of pieces: short words, and longer ones or runs without
+spaces in several parts, so that every character is read. Each piece enters as a learned vector of
+its own, if it is in the vocabulary, plus vectors of its characters. The network is
 trained in numpy on a bounded sample of labelled texts, then scores every window of every text;
 a text is as toxic as its most toxic window.
 """
@@ -24,7 +25,7 @@ from optlake.llm.words import WORD_BYTES, id_and_text, split_words, texts_as_byt
 
 WINDOW, STRIDE = 32, 24
 HIDDEN, WIDTH = 8, 12
-CHARS = 8  # the first five and the last three bytes of a word
+CHARS = 8  # bytes of a piece, at most
 # Labelled texts of either class that the network is fitted on, at most.
 SAMPLE_PER_CLASS = 1000
 VOCABULARY = 20_000
@@ -36,9 +37,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
 
 
+def pieces_of(word: bytes) -> list[bytes]:
+    """The word in parts of up to CHARS bytes that together hold all its characters.
+
+    Letters of three bytes or more stand alone: most of their scripts write no spaces, and a word
+    within a run then looks the same wherever the run starts.
+    """
+    if len(word) <= CHARS and max(word) < 0xE0:
+        return [word]
+    parts, joins = [b""], True
+    for letter in word.decode("utf-8", "replace"):
+        raw = letter.encode()
+        alone = len(raw) > 2 and letter.isalpha()
+        if alone or not joins or len(parts[-1]) + len(raw) > CHARS:
+            parts.append(b"")
+        parts[-1] += raw
+        joins = not alone
+    return [part for part in parts if part]
+
+
 def char_codes(words: list[bytes]) -> np.ndarray:
     """Rows of CHARS indexes into the table of characters by place: the first five bytes of each
-    word, then the last three."""
+    piece, then the last three."""
     parts = [np.array(words, "S5"), np.array([w[-3:] for w in words], "S3")]
     codes = np.concatenate([p.view(np.uint8).reshape(len(words), p.itemsize) for p in parts], axis=1)
     return codes + 256 * np.arange(CHARS)
@@ -136,18 +156,23 @@ class Network:
 
 
 def word_windows(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words, then the text, first word and word numbers of every window.
+    """Distinct pieces, then the text, first piece and piece numbers of every window.
 
-    Windows overlap and cover all words; the numbers count from 1 and 0 pads. A text without
+    Windows overlap and cover all pieces; the numbers count from 1 and 0 pads. A text without
     words has one window, all padding.
     """
     clean = pa.array([raw.translate(WORD_BYTES).strip() for raw in texts], pa.binary()).cast(pa.string())
     split = pc.ascii_split_whitespace(clean)
     coded = split.flatten().dictionary_encode()
-    words = coded.dictionary.cast(pa.binary()).to_pylist()
-    row = np.array([k if w else 0 for k, w in enumerate(words, 1)] + [0])
-    numbers = np.append(row[coded.indices.to_numpy()], 0)
-    bounds = split.offsets.to_numpy().astype(np.int64)
+    parts = [pieces_of(w) if w else [] for w in coded.dictionary.cast(pa.binary()).to_pylist()]
+    known: dict[bytes, int] = {}
+    row = np.array([known.setdefault(p, len(known) + 1) for part in parts for p in part], np.int64)
+    words, sizes = list(known), np.array([len(part) for part in parts], np.int64)
+    indices = coded.indices.to_numpy()
+    ends = np.append(0, np.cumsum(sizes[indices]))  # pieces before each word of the texts
+    inside = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes[indices])
+    numbers = np.append(row[np.repeat((np.cumsum(sizes) - sizes)[indices], sizes[indices]) + inside], 0)
+    bounds = ends[split.offsets.to_numpy()]
     count = 1 + np.maximum(0, -(-(np.diff(bounds) - WINDOW) // STRIDE))
     owner = np.repeat(np.arange(len(texts)), count)
     first = STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count))
@@ -156,7 +181,7 @@ def word_windows(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarra
 
 
 def window_logits(network: Network, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first word, logit) of every window."""
+    """(text, first piece, logit) of every window."""
     words, owner, first, rows = word_windows(texts)
     x, w = network.vectors(words), network.weights
     table = np.zeros((len(words) + 1, 6 * HIDDEN), np.float32)
@@ -198,7 +223,8 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 9, seed: int = 7)
     The threshold is set midway between nearly all clean and nearly all toxic texts.
     """
     rng, truth = np.random.default_rng(seed), np.array(labels, np.float32)
-    common = Counter(w for raw in texts for w in set(split_words(raw))).most_common(VOCABULARY)
+    common = Counter(
+        p for raw in texts for p in {p for w in set(split_words(raw)) for p in pieces_of(w)}).most_common(VOCABULARY)
     network = Network.fresh({w: k for k, w in enumerate(sorted(w for w, n in common if n > 2), 1)}, rng)
     moments = {name: [np.zeros_like(v), np.zeros_like(v)] for name, v in network.weights.items()}
     words, owner, _, rows = word_windows(texts)

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from optlake.llm.toxicity import drop_toxic, fit, score_toxicity, train
+from optlake.llm.toxicity import drop_toxic, fit, pieces_of, score_toxicity, train, word_windows, worst_logits
 
 
 def rows(n, seed):
@@ -58,3 +58,30 @@ def test_gradients_match_differences():
         down = loss()
         weight[place] += 1e-2
         assert abs((up - down) / 2e-2 - grad[place]) < 1e-3 + 0.05 * abs(grad[place]), name
+
+
+def test_every_character_is_read():
+    texts = ["short extraordinarily größenordnungsmäßig", "", "今天天气很好我们去公园散步吧" * 9, "don’t x" + "é" * 99]
+    words, owner, first, rows = word_windows([t.encode() for t in texts])
+    assert max(map(len, words)) <= 8
+    for k, text in enumerate(texts):
+        read = {}
+        for start, row in zip(first[owner == k], rows[owner == k], strict=True):
+            read |= {start + n: words[number - 1] for n, number in enumerate(row) if number}
+        assert b"".join(read[n] for n in sorted(read)).decode() == text.replace(" ", "")
+    assert pieces_of("a今天b".encode()) == [b"a", "今".encode(), "天".encode(), b"b"]
+
+
+def test_finds_toxic_passages_in_text_without_spaces():
+    # Invented strings of characters; the pair that marks a text as toxic is arbitrary.
+    rng = random.Random(3)
+    texts, labels = [], []
+    for k in range(600):
+        run = [rng.choice("山川木林花草鳥魚石田雨雪") for _ in range(rng.randrange(30, 90))]
+        if k % 3 == 0:
+            run[rng.randrange(10, len(run) - 10)] = "毒悪"
+        texts.append("".join(run).encode())
+        labels.append(int(k % 3 == 0))
+    network = train(texts[:450], labels[:450])
+    found = worst_logits(network, texts[450:]) > network.threshold
+    assert np.mean(found == np.array(labels[450:], bool)) > 0.95
