@@ -3,10 +3,13 @@ document or page, with digests in place of long texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from optlake.llm import quality as text_quality
+from optlake.llm.alignment import align_tokens
 from optlake.llm.bpe import decode, encode
+from optlake.llm.centroids import cluster_vectors
 from optlake.llm.contamination import find_contamination
 from optlake.llm.licenses import scan_licenses
 from optlake.llm.line_dedup import drop_repeated_lines
@@ -84,3 +87,28 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that documents with smaller ids hold in strings of 50 or more."""
     found = drop_repeated_strings(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every whole vector, with the sums by cluster and over all."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"))
+    inertia = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    by_cluster = inertia.join(found.centroids.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    return found.assigned.join(F.broadcast(by_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual its pairs of tokens are."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+    return align_tokens(_table(spark, folder, "documents"), keep=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels by id."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    scores = text_quality.score_quality(docs, text_quality.fit(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
