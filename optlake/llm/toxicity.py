@@ -29,8 +29,10 @@ CHARS = 8  # bytes of a piece, at most
 # Labelled texts of either class that the network is fitted on, at most.
 SAMPLE_PER_CLASS = 1000
 VOCABULARY = 20_000
-# Text that is split and scored at once.
-PART_BYTES = 4 << 20
+# Text that is split and scored at once, and rows that are filtered at once. An idle worker keeps
+# the most memory it ever needed, so both are small.
+PART_BYTES = 1 << 20
+PART_ROWS = 256
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -299,9 +301,11 @@ def drop_toxic(docs: DataFrame, network: Network | None, text_col: str = "text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if shared.value and batch.num_rows:
-                texts = batch.column(text_col).cast(pa.binary()).to_pylist()
-                batch = batch.filter(pa.array(scores(shared.value, [raw or b"" for raw in texts]) < 0.5))
-            yield batch
+            for start in range(0, batch.num_rows, PART_ROWS):
+                part = batch.slice(start, PART_ROWS)
+                if shared.value:
+                    texts = part.column(text_col).cast(pa.binary()).to_pylist()
+                    part = part.filter(pa.array(scores(shared.value, [raw or b"" for raw in texts]) < 0.5))
+                yield part
 
     return docs.mapInArrow(clean, docs.schema)
