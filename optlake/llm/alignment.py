@@ -31,8 +31,9 @@ from optlake.llm.words import id_and_text
 from optlake.session import run_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-# Bytes of text that are aligned at once, unless a single text is longer.
-BLOCK_BYTES = 2 << 20
+# Bytes of text that send their id pairs together, and that are aligned at once. A longer text
+# stands alone.
+BLOCK_BYTES, PART_BYTES = 2 << 20, 256 << 10
 
 
 def _bytes_by_letter() -> dict[str, int]:
@@ -101,17 +102,12 @@ class Tokenizers:
                 for mark in (marks[:1], marks[1:]) for i in range(len(tokens))]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both sides, or none if either doesn't give back a space and the text."""
-        none = np.empty(0, np.int64)
-        if not text:
-            return none, none
-        whole, ids = f" {text}".encode(), self.b_encoder.encode(text)
-        if b"".join(map(self.b_bytes.__getitem__, ids)) != whole:
-            return none, none
-        first = self.a_encoder.encode_ordinary(f" {text}")
-        if b"".join(map(self.a_bytes.__getitem__, first)) != whole:
-            return none, none
-        return np.array(first, np.int64), np.array(ids, np.int64)
+        """Ids of both sides, or none if the pieces don't give back a space and the text; the
+        byte-level side always does."""
+        whole, ids = f" {text}", self.b_encoder.encode(text)
+        if not text or b"".join(map(self.b_bytes.__getitem__, ids)) != whole.encode():
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.array(self.a_encoder.encode_ordinary(whole), np.int64), np.array(ids, np.int64)
 
 
 def ending_together(a_size: np.ndarray, a_doc: np.ndarray, b_size: np.ndarray,
@@ -161,16 +157,14 @@ def align_texts(tools: Tokenizers, texts: list[str]) -> tuple[list[tuple[int, in
     return rows, a[a_last], b[b_last]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Slices of (id, text) batches with a bounded amount of text, one document at least."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, "right")))
-            yield batch.column(0).slice(start, end - start), batch.column(1).slice(start, end - start).to_pylist()
-            start = end
+def _slices(rows: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of (id, text) rows with up to ``size`` bytes of text, one row at least."""
+    sizes, start = np.cumsum(pc.binary_length(rows.column(1)).to_numpy()), 0
+    while start < rows.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + size, "right")))
+        yield rows.slice(start, end - start)
+        start = end
 
 
 def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None,
@@ -201,11 +195,16 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per block; ``order`` names the pair of every link by its place in ``pairs``."""
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        for number, (ids, texts) in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
-            rows, a, b = align_texts(tools.value, texts)
-            codes, order, count = np.unique(a << 32 | b, return_inverse=True, return_counts=True)
+        held = (part for batch in batches for part in _slices(batch, BLOCK_BYTES))
+        for number, part in enumerate(held, TaskContext.get().partitionId() << 32):
+            rows, codes = [], []
+            for texts in _slices(part, PART_BYTES):
+                found, a, b = align_texts(tools.value, texts.column(1).to_pylist())
+                rows += found
+                codes.append(a << 32 | b)
+            codes, order, count = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
             documents = pa.StructArray.from_arrays(
-                [ids, *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.string()], strict=True))],
+                [part.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.string()], strict=True))],
                 names=document.names)
             pairs = pa.StructArray.from_arrays(
                 [pa.array(codes >> 32, pa.int32()), pa.array(codes & 0xFFFFFFFF, pa.int32()), pa.array(count, pa.int64())],

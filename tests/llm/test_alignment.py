@@ -54,9 +54,10 @@ def brute_force(rows):
 
 def test_equals_brute_force(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(alignment, "PART_BYTES", 1000)
     extra = spark.createDataFrame(
         [(100 + k, t, 0.0, "x") for k, t in enumerate(["<|endoftext|> and </s>", "odd ▁ mark", "\x00 \x01", "  two  spaces ",
-                                                       "今天天气很好", "don't stop", "ﬁne ½"])], odd_docs.schema)
+                                                       "今天天气很好", "don't stop", "ﬁne ½", " ", "end ", "end   ", "a\n  b\t"])], odd_docs.schema)
     docs = odd_docs.where("length(text) < 20000 or text is null").unionByName(extra)
     want = brute_force([(r.doc_id, r.text) for r in docs.collect()])
     assert sorted(map(tuple, align_tokens(docs).collect()), key=str) == sorted(want, key=str)
