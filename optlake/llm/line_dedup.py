@@ -46,6 +46,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = docs.select(F.struct("*").alias("row"), *key).join(
         covered, F.col("doc").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
     old = F.col("row")[text_col]
-    kept = F.array_join(F.filter(F.split(old, "\n", -1), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    joined = joined.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split(old, "\n", -1)))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = F.array_join(F.transform(places, lambda i: F.col("lines")[i]), "\n")
     new = F.when(F.col("gone").isNull(), old).otherwise(kept)
     return joined.select(*(new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

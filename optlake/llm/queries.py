@@ -49,7 +49,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier passage."""
-    return drop_repeated_lines(_table(spark, folder, "documents"))
+    return drop_repeated_lines(_table(spark, folder, "documents")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
