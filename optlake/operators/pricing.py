@@ -140,6 +140,48 @@ def _implied_vol_udf(price: pd.Series, forward: pd.Series, strike: pd.Series, dt
 implied_vol_udf = _implied_vol_udf.asNondeterministic()
 
 
+def greeks_np(spot, strike, dte, vol, rate, is_call) -> np.ndarray:
+    """Black-Scholes delta, gamma, theta, vega and rho in rows, scaled as in :func:`greeks`; NaN
+    where that gives null."""
+    s, k, t, v, r = (np.asarray(x, dtype=np.float64) for x in (spot, strike, dte, vol, rate))
+    known = ~pd.isna(is_call)
+    w = np.where(np.where(known, is_call, False).astype(bool), 1.0, -1.0)
+    out = np.full((5, len(s)), np.nan)
+    ok = known & (s > 0) & (k > 0) & (t > 0) & (v > 0) & ~np.isnan(r)
+    s, k, t, v, r, w = (x[ok] for x in (s, k, t, v, r, w))
+    total = v * np.sqrt(t)
+    d1 = (np.log(s / k) + (r + v * v / 2) * t) / total
+    n1, n2, density = norm_cdf_np(w * d1), norm_cdf_np(w * (d1 - total)), norm_pdf_np(d1)
+    carry = w * k * np.exp(-r * t) * n2
+    out[:, ok] = [w * n1, density / (s * total), (-s * density * v / (2 * np.sqrt(t)) - r * carry) / DAYS_PER_YEAR,
+                  s * np.sqrt(t) * density / 100, t * carry / 100]
+    return out
+
+
+PRICED_COLS = ["implied_volatility", "delta", "gamma", "theta", "vega", "rho"]
+
+
+@pandas_udf(T.StructType([T.StructField(c, T.DoubleType()) for c in PRICED_COLS]))
+def _volatility_and_greeks(price: pd.Series, forward: pd.Series, spot: pd.Series, strike: pd.Series, dte: pd.Series,
+                           rate: pd.Series, is_call: pd.Series) -> pd.DataFrame:
+    p, f, s, k, t, r = (x.to_numpy(dtype=np.float64, na_value=np.nan) for x in (price, forward, spot, strike, dte, rate))
+    call = is_call.to_numpy(dtype=object)
+    vol = implied_vol_np(p, f, k, t, call)
+    return pd.DataFrame(dict(zip(PRICED_COLS, (vol, *greeks_np(s, k, t, vol, r, call)), strict=True)))
+
+
+def volatility_and_greeks(df: DataFrame) -> DataFrame:
+    """Adds ``implied_volatility`` and the five Greeks at it to rows with pricing inputs.
+
+    The values are those of :func:`implied_volatility` followed by :func:`greeks`. The Greeks come
+    from the solver's own Arrow batches, which costs less than a second pass over long generated code.
+    """
+    inputs = ("price", "forward", "spot", "strike", "dte", "risk_free_rate", "is_call")
+    # Non-deterministic for the same reason as the solver alone.
+    solved = _volatility_and_greeks.asNondeterministic()(*inputs)
+    return df.withColumn("__priced", solved).select("*", "__priced.*").drop("__priced")
+
+
 def _check_on_error(on_error: str) -> None:
     if on_error not in ("null", "raise"):
         raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")

@@ -2,8 +2,8 @@
 days to expiry, the month's risk-free rate, implied volatility and Greeks.
 
 The whole plan is one lazy DataFrame: scan, filter, one shuffle join to the underlying, a
-broadcast join to the (tiny, one row per month) rate table, the Arrow-batched volatility solver
-and built-in Greek expressions.
+broadcast join to the (tiny, one row per month) rate table, and the Arrow-batched solver of
+volatility and Greeks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from optlake.functions.dates import to_date
 from optlake.operators.chain import days_to_expiry, join_underlying, mid_and_spread, two_sided
 from optlake.operators.earnings import next_earnings
-from optlake.operators.pricing import greeks, implied_volatility, pricing_inputs
+from optlake.operators.pricing import pricing_inputs, volatility_and_greeks
 from optlake.operators.rates import join_risk_free_rate
 from optlake.operators.sampling import sample_quotes
 
@@ -54,9 +54,7 @@ def chain_quote_snapshot(options: DataFrame, stock: DataFrame, symbol_col: str =
 def add_iv_and_greeks(priced: DataFrame, strike_scale: float = 1000.0) -> DataFrame:
     """Pricing inputs, implied volatility and Greeks for rows with ``mid``, ``mid_right``,
     ``days_between``, ``risk_free_rate`` and the contract; the integer strike is restored."""
-    p = pricing_inputs(priced, strike_scale=strike_scale)
-    p = implied_volatility(p)
-    p = greeks(p)
+    p = volatility_and_greeks(pricing_inputs(priced, strike_scale=strike_scale))
     return p.drop("strike", "spot", "dte", "is_call", "forward", "price").withColumnRenamed("strike_raw", "strike")
 
 

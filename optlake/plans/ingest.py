@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optlake import schemas as S
@@ -34,14 +34,19 @@ def lake_rows(landed: DataFrame, dataset: str) -> DataFrame:
     return bind_by_name(landed, fields)
 
 
+def _has_place() -> Column:
+    """An empty root has no folder of its own: it would be read back as null."""
+    return F.coalesce((F.col("root") != "") & F.col("trade_date").isNotNull(), F.lit(False))
+
+
 def placeable(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("root").isNotNull() & F.col("trade_date").isNotNull())
+    return rows.where(_has_place())
 
 
 def quarantine(rows: DataFrame, lake_root: str, dataset: str, run_id: str) -> str:
     """Write the rows that cannot be placed to ``{lake}/_quarantine/{dataset}/run={run_id}``."""
     path = f"{lake_root.rstrip('/')}/_quarantine/{dataset}/run={run_id}"
-    rows.where(F.col("root").isNull() | F.col("trade_date").isNull()).write.mode("errorifexists").parquet(path)
+    rows.where(~_has_place()).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -68,6 +73,14 @@ def join_partitions(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(named, cond, how).drop(*(f"__{k}" for k in PART_KEYS))
 
 
+def _partition_counts(rows: DataFrame, dataset: str, granularity: str, name: str) -> DataFrame:
+    """Rows per partition as (partition keys, ``name``)."""
+    counted = rows.groupBy(*S.partition_cols(granularity)).count()
+    if granularity == "monthly":
+        counted = counted.withColumn("day", F.lit(None).cast("int"))
+    return counted.select(F.lit(dataset).alias("dataset"), *PART_KEYS[1:], F.col("count").alias(name))
+
+
 def stored_partition_rows(spark: SparkSession, lake_root: str, within: DataFrame) -> DataFrame:
     """Row counts of the lake's stored partitions among ``within`` (partition keys)."""
     out = []
@@ -76,15 +89,8 @@ def stored_partition_rows(spark: SparkSession, lake_root: str, within: DataFrame
             parts = S.partition_cols(g)
             want = within.where((F.col("dataset") == dataset) & (F.col("granularity") == g)).select(*parts)
             stored = L.read_lake(spark, lake_root, dataset, g).select(*parts).join(want, parts, "left_semi")
-            counted = stored.groupBy(*parts).count()
-            if g == "monthly":
-                counted = counted.withColumn("day", F.lit(None).cast("int"))
-            out.append(counted.select(F.lit(dataset).alias("dataset"), "ivl", "root", "year", "month", "day",
-                                      F.col("count").alias("rows_written")))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+            out.append(_partition_counts(stored, dataset, g, "rows_written"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def landed_partition_rows(landed: dict[str, DataFrame], within: DataFrame) -> DataFrame:
@@ -96,15 +102,8 @@ def landed_partition_rows(landed: dict[str, DataFrame], within: DataFrame) -> Da
             parts = S.partition_cols(g)
             want = within.where((F.col("dataset") == dataset) & (F.col("granularity") == g)).select(*parts)
             keyed = L.with_partitions(rows, g).select(*parts).join(want, parts, "left_semi")
-            counted = keyed.groupBy(*parts).count()
-            if g == "monthly":
-                counted = counted.withColumn("day", F.lit(None).cast("int"))
-            out.append(counted.select(F.lit(dataset).alias("dataset"), "ivl", "root", "year", "month", "day",
-                                      F.col("count").alias("landed_rows")))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+            out.append(_partition_counts(keyed, dataset, g, "landed_rows"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def partitions_to_load(spark: SparkSession, requests: DataFrame, landed: dict[str, DataFrame],
@@ -150,7 +149,8 @@ CONCURRENT_WRITES = 4
 def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed: dict[str, DataFrame],
                                   lake_root: str) -> DataFrame:
     """Rebuild each partition of ``todo`` from all its landed rows and report the rows each
-    now holds (partitions with no landed row are not written and not reported).
+    now holds. Partitions without a landed row stay as they are and are not reported, whether or
+    not the lake holds them.
 
     Only the (dataset, granularity) pairs ``todo`` names are scanned and written, at most
     eight rows to look up, and only between their first and last file day, so a small request
@@ -161,7 +161,7 @@ def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed:
     spans = {(r.dataset, r.granularity): (r.first, r.last) for r in todo.groupBy("dataset", "granularity").agg(
         F.min(month + F.coalesce("day", F.lit(1))).alias("first"),
         F.max(month + F.coalesce("day", F.lit(31))).alias("last")).collect()}
-    writes = []
+    writes, reports = [], [stored_partition_rows(spark, lake_root, todo.limit(0))] if not spans else []
     for dataset in S.MARKET_DATASETS:
         for g in ("monthly", "daily"):
             if (dataset, g) not in spans:
@@ -171,12 +171,15 @@ def write_partitions_from_landing(spark: SparkSession, todo: DataFrame, landed:
             want = todo.where((F.col("dataset") == dataset) & (F.col("granularity") == g)).select(*parts)
             keyed = L.with_partitions(placeable(filed), g).join(want, parts, "left_semi")
             writes.append((keyed, L.table_path(lake_root, dataset, g), parts, L.SORT_COLS[dataset]))
+            reports.append(_partition_counts(keyed, dataset, g, "rows_written"))
+    # The report is fixed before the write, so files that land later can't add to it.
+    report = reduce(DataFrame.unionByName, reports).checkpoint()
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = [pool.submit(L.write_partitions, *w) for w in writes]
         errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
-    return stored_partition_rows(spark, lake_root, todo)
+    return report
 
 
 def ingest_partitions(spark: SparkSession, requests: DataFrame, landed: dict[str, DataFrame],

@@ -15,9 +15,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optlake.operators import asof as ASOF
 from optlake.operators import calendar as CAL
 from optlake.operators import chain as C
 from optlake.operators import coverage as COV
+from optlake.operators import curves as CURVES
 from optlake.operators import earnings as EARN
 from optlake.operators import hedging as HEDGE
 from optlake.operators import moves as MOVES
@@ -27,9 +29,9 @@ from optlake.operators import parity as PARITY
 from optlake.operators import universe as UNI
 from optlake.operators import quality as QA
 from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates, tbill_rates_text
-from optlake.operators.pricing import greeks as add_greeks
 from optlake.operators.pricing import implied_volatility as add_iv
 from optlake.operators.pricing import pricing_inputs as add_pricing_inputs
+from optlake.operators.pricing import volatility_and_greeks
 from optlake import schemas as S
 from optlake.plans import earnings_lake as EL
 from optlake.plans import enrich as E
@@ -114,6 +116,23 @@ def hedged_option_returns(spark: SparkSession, base: str) -> DataFrame:
     return HEDGE.hedged_returns(eod_greeks_history(spark, base))
 
 
+def join_underlying_asof(spark: SparkSession, base: str, max_age_ms: int | None = None) -> DataFrame:
+    """Every option quote with the underlying's latest quote of the day at or before it."""
+    options = read_landed(spark, base, "option_quote").where(F.col("expiration").isNotNull()).select(
+        "root", "expiration", "strike", "right", "date", "ms_of_day", "bid", "ask")
+    return ASOF.join_underlying_asof(options, read_landed(spark, base, "stock_quote"), max_age_ms)
+
+
+def implied_forward_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Forward price and discount factor of every expiration, from its option prices alone."""
+    return CURVES.implied_forward_curve(read_landed(spark, base, "option_eod"))
+
+
+def arbitrage_free_prices(spark: SparkSession, base: str) -> DataFrame:
+    """End-of-day option prices, corrected as little as possible to leave no arbitrage between strikes."""
+    return CURVES.arbitrage_free_prices(read_landed(spark, base, "option_eod"))
+
+
 def iv_smile_fit(spark: SparkSession, base: str) -> DataFrame:
     """Level, skew and curvature of the volatility smile of every root, day and expiry."""
     return SURF.smile_fit(enrich_eod_chain(spark, base))
@@ -166,7 +185,7 @@ def implied_volatility(spark: SparkSession, base: str) -> DataFrame:
 
 def greeks(spark: SparkSession, base: str) -> DataFrame:
     """Black-Scholes Greeks at each quote's implied volatility."""
-    return add_greeks(add_iv(_priced_snapshot(spark, base))).select(
+    return volatility_and_greeks(_priced_snapshot(spark, base)).select(
         "root", "expiration", "strike", "right", "date", "ms_of_day", "implied_volatility",
         *E.GREEK_COLS)
 

@@ -450,3 +450,32 @@ LEFT JOIN rates r ON r.year = o.date // 10000 AND r.month = (o.date // 100) % 10
 WHERE o.expiration IS NOT NULL AND o.strike IS NOT NULL AND o."right" IS NOT NULL
   AND {_TWO_SIDED_PRICED.format(t='o')} AND {_TWO_SIDED_PRICED.format(t='u')}
 """
+
+OPTION_QUOTES_WITH_LATEST_UNDERLYING = """
+WITH latest AS (
+  SELECT symbol, date, ms_of_day AS ms, max({'mid': (bid + ask) / 2, 'bid': bid, 'ask': ask}) AS quote
+  FROM stock_quotes WHERE bid_size > 0 AND ask_size > 0 AND bid IS NOT NULL AND ask IS NOT NULL
+  GROUP BY ALL)
+SELECT o.root, o.expiration, o.strike, o."right", o.date, o.ms_of_day, o.bid, o.ask,
+       q.quote.bid AS bid_right, q.quote.ask AS ask_right, o.ms_of_day - q.ms AS age_ms
+FROM option_quotes o
+ASOF LEFT JOIN latest q ON q.symbol = o.root AND q.date = o.date AND q.ms <= o.ms_of_day
+WHERE o.expiration IS NOT NULL
+"""
+
+PARITY_FORWARDS = """
+WITH mids AS (
+  SELECT root, date, expiration, strike, "right", max((bid + ask) / 2) AS mid FROM option_eod
+  WHERE bid_size > 0 AND ask_size > 0 AND bid IS NOT NULL AND ask IS NOT NULL AND strike IS NOT NULL AND expiration > date
+  GROUP BY ALL),
+points AS (
+  SELECT c.root, c.date, c.expiration, c.strike / 1000.0::DOUBLE AS k, c.mid - p.mid AS y
+  FROM mids c JOIN mids p USING (root, date, expiration, strike) WHERE c."right" = 'C' AND p."right" = 'P'),
+factors AS (
+  SELECT a.root, a.date, a.expiration, -median((b.y - a.y) / (b.k - a.k)) AS discount_factor
+  FROM points a JOIN points b USING (root, date, expiration) WHERE a.k < b.k GROUP BY ALL)
+SELECT p.root, p.date, p.expiration, count(*) AS pairs, any_value(f.discount_factor) AS discount_factor,
+       median(CASE WHEN f.discount_factor > 0 THEN p.k + p.y / f.discount_factor END) AS forward
+FROM points p LEFT JOIN factors f USING (root, date, expiration)
+GROUP BY p.root, p.date, p.expiration
+"""

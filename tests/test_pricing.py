@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from optlake.functions.normal import norm_cdf_np
-from optlake.operators.pricing import greeks, implied_vol_np, implied_volatility
+from optlake.operators.pricing import greeks, implied_vol_np, implied_volatility, volatility_and_greeks
 from optlake.plans import jobs
 
 
@@ -138,6 +138,16 @@ def test_on_error_raise_fails_the_job_and_null_keeps_going(spark):
         implied_volatility(df, on_error="skip")
 
 
+def test_combined_step_equals_solver_then_greeks(spark, sf0001):
+    snap = jobs._priced_snapshot(spark, sf0001).limit(3000).checkpoint()
+    apart = greeks(implied_volatility(snap)).collect()
+    together = volatility_and_greeks(snap).collect()
+    key = lambda r: str(r[:12])
+    for a, b in zip(sorted(apart, key=key), sorted(together, key=key), strict=True):
+        for c in ("implied_volatility", "delta", "gamma", "theta", "vega", "rho"):
+            assert b[c] == (None if a[c] is None else pytest.approx(a[c], rel=1e-10, abs=1e-12)), (c, a, b)
+
+
 def test_greeks_on_error_raise_on_missing_input(spark):
     df = spark.createDataFrame(
         [(100.0, 100.0, 0.5, 0.2, 0.05, True), (100.0, 100.0, 0.5, None, 0.05, False)],

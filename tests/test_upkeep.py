@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from optlake import schemas as S
+from optlake.plans.ingest import ingest_force_refresh
 from optlake.plans.upkeep import backfill_index_eod, refresh_stale_partitions
 from optlake.sources.lake import read_lake
 
@@ -40,6 +41,25 @@ def test_only_stale_partitions_are_rebuilt(spark, tmp_path):
     assert read_lake(spark, str(tmp_path), "stock_eod").count() == 2
 
 
+def test_refresh_reports_only_what_it_rebuilds(spark, tmp_path):
+    requests = spark.createDataFrame(
+        [(k, "stock_eod", s, 20240102, 20240131, 86_400_000, "monthly", True, dt.datetime(2024, 2, 1)) for k, s in enumerate(["AA", "BB", "CC"])],
+        "request_id long, dataset string, root string, start_date int, end_date int, interval_ms long, granularity string, "
+        "force_refresh boolean, requested_at timestamp")
+    both = landed(spark, [("stock_eod", "AA", 20240103), ("stock_eod", "BB", 20240103), ("stock_eod", "", 20240103)])
+    later = landed(spark, [("stock_eod", "AA", 20240103), ("stock_eod", "AA", 20240104)])
+
+    def refresh(tables):
+        return sorted((r.root, r.year, r.month, r.rows_written)
+                      for r in ingest_force_refresh(spark, requests, tables, str(tmp_path)).collect())
+
+    assert refresh(both) == [("AA", 2024, 1, 1), ("BB", 2024, 1, 1)]
+    for _ in range(2):
+        assert refresh(later) == [("AA", 2024, 1, 2)]
+        assert sorted(r.root for r in read_lake(spark, str(tmp_path), "stock_eod").collect()) == ["AA", "AA", "BB"]
+    assert refresh(landed(spark, [])) == []
+
+
 def test_index_history(spark, tmp_path):
     pages = spark.createDataFrame([("sp500", PAGE)], "index_name string, html string")
     files = spark.createDataFrame([("stock_eod", "1d", "AA", 2024, 1, None, None), ("stock_eod", "1d", "AA", 2024, 2, 5, None)], LAKE)
