@@ -73,11 +73,10 @@ def enrich_option_chain(options: DataFrame, stock: DataFrame, rates: DataFrame,
     return out.select(*SNAPSHOT_COLS, "risk_free_rate", "implied_volatility", *GREEK_COLS)
 
 
-def enrich_eod_chain(option_eod: DataFrame, stock_eod: DataFrame, rates: DataFrame,
-                     symbol_col: str = "symbol", lag_months: int = 0) -> DataFrame:
-    """Option end-of-day reports enriched like :func:`enrich_option_chain`, with the underlying's
-    daily bar matched on root and date only (the two reports carry unrelated report times);
-    close and volume are passed through."""
+def rated_eod_chain(option_eod: DataFrame, stock_eod: DataFrame, rates: DataFrame,
+                    symbol_col: str = "symbol", lag_months: int = 0) -> DataFrame:
+    """Two-sided option end-of-day reports with mid, spread, the underlying's mid of the same root
+    and date (the two reports carry unrelated report times), days to expiry and the bill rate."""
     opts = two_sided(option_eod, require_prices=True).where(
         F.col("expiration").isNotNull() & F.col("strike").isNotNull() & F.col("right").isNotNull())
     opts = opts.select("root", "expiration", "strike", "right", "date", "close", "volume",
@@ -85,8 +84,14 @@ def enrich_eod_chain(option_eod: DataFrame, stock_eod: DataFrame, rates: DataFra
                        F.abs(F.col("bid") - F.col("ask")).alias("spread"))
     under = _underlying_mids(stock_eod, True, [symbol_col, "date"])
     joined = join_underlying(opts, under, right_cols=["mid"], on=("date",), symbol_col=symbol_col)
-    rated = join_risk_free_rate(days_to_expiry(joined), rates, lag_months=lag_months)
-    out = add_iv_and_greeks(rated)
+    return join_risk_free_rate(days_to_expiry(joined), rates, lag_months=lag_months)
+
+
+def enrich_eod_chain(option_eod: DataFrame, stock_eod: DataFrame, rates: DataFrame,
+                     symbol_col: str = "symbol", lag_months: int = 0) -> DataFrame:
+    """Option end-of-day reports enriched like :func:`enrich_option_chain`, on the rows of
+    :func:`rated_eod_chain`; close and volume are passed through."""
+    out = add_iv_and_greeks(rated_eod_chain(option_eod, stock_eod, rates, symbol_col, lag_months))
     return out.select("root", "expiration", "strike", "right", "date", "close", "volume", "mid",
                       "spread", "mid_right", "days_between", "risk_free_rate", "implied_volatility",
                       *GREEK_COLS)

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optlake.operators import american as AMERICAN
 from optlake.operators import asof as ASOF
 from optlake.operators import calendar as CAL
 from optlake.operators import chain as C
@@ -111,6 +112,15 @@ def eod_greeks_history(spark: SparkSession, base: str, lag_months: int = 1) -> D
                         "risk_free_rate", "implied_volatility", *E.GREEK_COLS)
 
 
+def american_implied_volatility(spark: SparkSession, base: str, lag_months: int = 1) -> DataFrame:
+    """Daily implied volatility of every option contract, allowing for early exercise and dividends."""
+    chain = E.rated_eod_chain(read_landed(spark, base, "option_eod"), read_landed(spark, base, "stock_eod"),
+                              _rates(spark, base), lag_months=lag_months)
+    return AMERICAN.american_implied_volatility(chain, read_table(spark, base, "dividends")).select(
+        "root", "expiration", "strike", "right", "date", "mid", "mid_right", "days_between", "risk_free_rate",
+        "pv_dividends", "implied_volatility")
+
+
 def hedged_option_returns(spark: SparkSession, base: str) -> DataFrame:
     """Daily profit of every option held delta-hedged until its next end-of-day report."""
     return HEDGE.hedged_returns(eod_greeks_history(spark, base))
