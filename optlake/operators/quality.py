@@ -6,7 +6,7 @@ row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optlake.functions.dates import to_date
@@ -86,3 +86,39 @@ def stock_eod_gaps(stock_eod: DataFrame, option_eod: DataFrame, closures: DataFr
             .join(closed, "trade_date", "left")
             .select("symbol", "trade_date", F.coalesce("option_rows", F.lit(0)).cast("bigint").alias("option_rows"),
                     F.coalesce("closed", F.lit(False)).alias("closed_elsewhere")))
+
+
+def quote_outages(option_quotes: DataFrame, stock_quotes: DataFrame, min_gap_ms: int = 3_600_000,
+                  open_ms: int = 34_200_000, close_ms: int = 57_600_000) -> DataFrame:
+    """Stretches of a session longer than ``min_gap_ms`` in which a symbol's option or underlying
+    quotes stopped: (dataset, symbol, date, start_ms, end_ms, other_times).
+
+    Both feeds are checked on every day that either has a row; one without quotes in the session gives
+    the whole session. ``other_times`` counts the distinct times at which the other feed went on.
+    Repeated quotes at one time collapse before the shuffle, and a group is one symbol's day.
+    """
+    day = ["symbol", "date"]
+    quoted = lambda rows, symbol, option: rows.select(
+        F.col(symbol).alias("symbol"), "date", "ms_of_day", F.lit(option).alias("option"), F.lit(not option).alias("stock"))
+    in_session = F.col("ms_of_day").between(open_ms, close_ms)
+    # Quotes outside the session only show that the day has rows.
+    times = (quoted(option_quotes, "root", True).unionByName(quoted(stock_quotes, "symbol", False))
+             .select(*day, F.when(in_session, F.col("ms_of_day")).otherwise(open_ms).alias("ms"),
+                     *((F.col(feed) & in_session).alias(feed) for feed in ("option", "stock")))
+             .groupBy(*day, "ms").agg(F.max("option").alias("option"), F.max("stock").alias("stock")))
+    edges = times.select(*day).distinct().select(
+        *day, F.explode(F.array(F.lit(open_ms), F.lit(close_ms)).cast("array<long>")).alias("ms"),
+        F.lit(False).alias("option"), F.lit(False).alias("stock"))
+    whole = times.unionByName(edges).groupBy(*day, "ms").agg(F.max("option").alias("option"), F.max("stock").alias("stock"))
+    so_far = Window.partitionBy(*day).orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = whole.withColumns({f"{feed}s": F.count_if(feed).over(so_far) for feed in ("option", "stock")})
+    feed = lambda name, own, other: F.struct(
+        F.lit(name).alias("dataset"), F.col(own).alias("here"), F.col(other).cast("int").alias("other"), F.col(f"{other}s").alias("others"))
+    rows = counted.select(*day, "ms", F.explode(F.array(
+        feed("option_quote", "option", "stock"), feed("stock_quote", "stock", "option"))).alias("feed")).select(*day, "ms", "feed.*")
+    following = Window.partitionBy(*day, "dataset").orderBy("ms")
+    gaps = rows.where(F.col("here") | F.col("ms").isin(open_ms, close_ms)).withColumn(
+        "next", F.lead(F.struct("ms", (F.col("others") - F.col("other")).alias("before"))).over(following))
+    return gaps.where(F.col("next.ms") - F.col("ms") > min_gap_ms).select(
+        "dataset", *day, F.col("ms").alias("start_ms"), F.col("next.ms").alias("end_ms"),
+        (F.col("next.before") - F.col("others")).alias("other_times"))

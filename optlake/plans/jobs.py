@@ -38,6 +38,7 @@ from optlake.plans import earnings_lake as EL
 from optlake.plans import enrich as E
 from optlake.plans import ingest as ING
 from optlake.plans import retrieval as RET
+from optlake.plans import trades_lake as TRADES
 from optlake.plans import upkeep as UP
 from optlake.session import run_dir
 from optlake.sources import lake as LAKE
@@ -126,6 +127,18 @@ def hedged_option_returns(spark: SparkSession, base: str) -> DataFrame:
     return HEDGE.hedged_returns(eod_greeks_history(spark, base))
 
 
+def quote_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of more than an hour within a session in which a symbol's quotes stopped."""
+    return QA.quote_outages(read_landed(spark, base, "option_quote"), read_landed(spark, base, "stock_quote"))
+
+
+def newest_file_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Option trades landed in a new lake, only the newest file of every day, read back."""
+    root = run_dir(spark, "trades")
+    TRADES.land_trades(read_table(spark, base, "option_trades"), root)
+    return TRADES.read_trades(spark, root).drop("year", "month")
+
+
 def join_underlying_asof(spark: SparkSession, base: str, max_age_ms: int | None = None) -> DataFrame:
     """Every option quote with the underlying's latest quote of the day at or before it."""
     options = read_landed(spark, base, "option_quote").where(F.col("expiration").isNotNull()).select(

@@ -479,3 +479,26 @@ SELECT p.root, p.date, p.expiration, count(*) AS pairs, any_value(f.discount_fac
 FROM points p LEFT JOIN factors f USING (root, date, expiration)
 GROUP BY p.root, p.date, p.expiration
 """
+
+NEWEST_TRADE_FILES = """
+WITH files AS (SELECT root, trade_date, file, max(modified) AS written FROM option_trades GROUP BY ALL),
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY root, trade_date ORDER BY written DESC, file DESC) AS place FROM files)
+SELECT t.* FROM option_trades t JOIN newest n USING (root, trade_date, file) WHERE n.place = 1
+"""
+
+HOURLY_QUOTE_OUTAGES = """
+WITH quotes AS (
+  SELECT 'option_quote' AS dataset, root AS symbol, date, ms_of_day AS ms FROM option_quotes
+  UNION SELECT 'stock_quote', symbol, date, ms_of_day FROM stock_quotes),
+times AS (
+  SELECT * FROM quotes WHERE ms BETWEEN 34200000 AND 57600000
+  UNION SELECT f.dataset, q.symbol, q.date, e.ms FROM quotes q, (VALUES ('option_quote'), ('stock_quote')) f(dataset),
+               (VALUES (34200000), (57600000)) e(ms)),
+gaps AS (SELECT *, lead(ms) OVER (PARTITION BY dataset, symbol, date ORDER BY ms) AS end_ms FROM times)
+SELECT g.dataset, g.symbol, g.date, g.ms AS start_ms, g.end_ms, count(o.ms) AS other_times
+FROM gaps g LEFT JOIN quotes o
+  ON o.symbol = g.symbol AND o.date = g.date AND o.dataset != g.dataset AND o.ms > g.ms AND o.ms < g.end_ms
+WHERE g.end_ms - g.ms > 3600000
+GROUP BY ALL
+"""

@@ -66,6 +66,12 @@ EARNINGS = [
     ("market_cap", "bigint"), ("fiscal_quarter_ending", "string"), ("num_estimates", "bigint"),
 ]
 
+OPTION_TRADE = [
+    ("root", "string"), ("expiration", "int"), ("strike", "bigint"), ("right", "string"), ("ms_of_day", "bigint"),
+    ("trade_id", "bigint"), ("cancel_of", "bigint"), ("size", "int"), ("exchange", "smallint"), ("price", "double"),
+    ("date", "int"), ("trade_date", "int"), ("file", "string"), ("modified", "timestamp"),
+]
+
 TBILL_RATES = [("year", "string"), ("month", "string"), ("rate", "double")]
 
 
