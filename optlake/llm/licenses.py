@@ -169,19 +169,21 @@ def scan_text(raw: bytes, automaton: ahocorasick.Automaton) -> tuple:
     """The SCAN columns of one text."""
     words = raw.translate(WORD_BYTES).split()
     line = f" {b' '.join(words).decode('utf-8', 'replace')} "
-    starts, base, labels, burdens, expressions = [], set(), set(), [], []
-    counted, spaces, tagged, noticed = 0, 0, False, False
+    starts, base, named, notices, burdens, expressions = [], set(), set(), {}, [], []
+    counted, spaces, tagged = 0, 0, False
     for end, phrase in automaton.iter(line):
         spaces += line.count(" ", counted, end)  # words before the phrase's closing space
         counted = end
         if phrase in NAMES:
             starts.append(spaces - phrase.count(" ") - 1)
             base.add(NAMES[phrase])
+            named.add((end, NAMES[phrase]))
         if phrase in NOTICES:
-            noticed = True
-            labels.add(NOTICES[phrase])
+            notices[end] = NOTICES[phrase]
         tagged |= phrase == TAG
-    parsed = False
+    parsed, labels = False, set(notices.values())
+    # A name that ends a notice, as in the "lesser general public license", states no licence of its own.
+    stated_labels = labels | {label for end, label in named if end not in notices}
     for match in TAG_TEXT.finditer(raw.decode("utf-8", "replace")) if tagged else ():
         stated = expression_of(match[1])
         expressions.append(stated or match[1].strip())
@@ -190,8 +192,8 @@ def scan_text(raw: bytes, automaton: ahocorasick.Automaton) -> tuple:
             burdens.append(value[0])
             labels.update(value[1])
     labels |= base
-    burdens += [OBLIGATION.get(x, 3) for x in labels] if not burdens else []
-    score = 1.0 if parsed else 0.9 if noticed else 0.5 if base or tagged else 0.0
+    burdens += [OBLIGATION.get(x, 3) for x in stated_labels] if not burdens else []
+    score = 1.0 if parsed else 0.9 if notices else 0.5 if base or tagged else 0.0
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), score, max(burdens, default=None), expressions)
 

@@ -63,5 +63,12 @@ def test_tags_in_comments_are_evaluated(spark):
     assert (found.labels, found.score, found.obligation, found.expressions) == ("apache", 1.0, 0, ["Apache-2.0"])
 
 
+def test_a_notice_outweighs_the_name_inside_it(spark):
+    docs = spark.createDataFrame([(0, "GNU Lesser General Public License"), (1, "GNU General Public License"),
+                                  (2, "GNU Lesser General Public License or General Public License")], "doc_id long, text string")
+    got = {r.doc_id: (r.base_labels, r.labels, r.obligation) for r in scan_licenses(docs).collect()}
+    assert got == {0: ("gpl", "gpl,lgpl", 1), 1: ("gpl", "gpl", 2), 2: ("gpl", "gpl,lgpl", 2)}
+
+
 def test_no_rows(no_docs):
     assert scan_licenses(no_docs).count() == 0
