@@ -213,8 +213,9 @@ def worst_logits(network: Network, texts: list[bytes]) -> np.ndarray:
 
 
 def scores(network: Network, texts: list[bytes]) -> np.ndarray:
-    """0 to 1 for each text; 0.5 at the network's threshold."""
-    return 1 / (1 + np.exp(network.threshold - worst_logits(network, texts)))
+    """0 to 1 for each text; 0.5 at the network's threshold, and 0 for a text without words."""
+    has_words = np.array([bool(raw.translate(WORD_BYTES).strip()) for raw in texts], bool)
+    return has_words / (1 + np.exp(network.threshold - worst_logits(network, texts)))
 
 
 def train(texts: list[bytes], labels: list[int], epochs: int = 9, seed: int = 7) -> Network:
@@ -280,8 +281,8 @@ def score_toxicity(docs: DataFrame, network: Network | None, id_col: str = "doc_
                    text_col: str = "text") -> DataFrame:
     """(id, score, predicted) of every row, from the whole text alone.
 
-    The score runs from 0 to 1; a text is predicted toxic from 0.5. An empty or null text is
-    scored as a window without words. Without a network every score is 0.
+    The score runs from 0 to 1; a text is predicted toxic from 0.5. An empty or null text, or one
+    without words, scores 0. Without a network every score is 0.
     """
     chosen = id_and_text(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(network)

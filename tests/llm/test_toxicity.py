@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from optlake.llm.toxicity import drop_toxic, fit, pieces_of, score_toxicity, train, word_windows, worst_logits
+from optlake.llm.toxicity import drop_toxic, fit, pieces_of, score_toxicity, scores, train, word_windows, worst_logits
 
 
 def rows(n, seed):
@@ -23,8 +23,10 @@ def test_learns_from_labels_and_scores_held_out_texts(spark, odd_docs, no_docs):
     got = score_toxicity(test, network).join(test, "doc_id").collect()
     assert np.mean([r.predicted == r.toxic for r in got]) > 0.95
     assert sorted(r.doc_id for r in drop_toxic(test, network).collect()) == sorted(r.doc_id for r in got if not r.predicted)
-    scores = score_toxicity(odd_docs, network).collect()
-    assert len(scores) == odd_docs.count() and all(0 <= r.score <= 1 for r in scores)
+    scored = score_toxicity(odd_docs, network).collect()
+    assert len(scored) == odd_docs.count() and all(0 <= r.score <= 1 for r in scored)
+    network.threshold = -1e3  # a network that calls everything toxic
+    assert scores(network, [b"", b" .,!\n", b"word"]).tolist() == [0, 0, 1]
     assert drop_toxic(odd_docs, network).columns == odd_docs.columns
     assert score_toxicity(no_docs, network).count() == 0
 
