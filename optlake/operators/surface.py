@@ -1,4 +1,5 @@
-"""Volatility surfaces: the at-the-money implied volatility of every expiry, and its smile.
+"""Volatility surfaces: the at-the-money implied volatility of every expiry, its smile, and how dear a
+root's options are against its own past year.
 
 The term structure takes two aggregations, both with map-side partial aggregation: enriched rows first collapse to one
 row per strike (call and put volatility side by side), then each expiry keeps the strike nearest
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from optlake.functions.dates import to_date
+
 EXPIRY_KEYS = ["root", "date", "expiration"]
 
 
@@ -76,3 +79,31 @@ def smile_fit(enriched: DataFrame, strike_scale: float = 1000.0) -> DataFrame:
     return fitted.select(
         *EXPIRY_KEYS, "contracts", "strikes", F.expr("a - b * m / s + c * m * m / (s * s)").alias("level"),
         F.expr("b / s - 2 * c * m / (s * s)").alias("skew"), F.expr("c / (s * s)").alias("curvature"))
+
+
+def iv_percentiles(enriched: DataFrame, target_days: int = 30, past_days: int = 365, strike_scale: float = 1000.0) -> DataFrame:
+    """Per root and date, the volatility at the money of the expiration nearest ``target_days``, and its
+    place among the root's own values of the ``past_days`` calendar days before.
+
+    ``percentile`` is the share of past values below it, ``iv_rank`` its place between the lowest and
+    highest. Ties go to the earlier expiration and the lower strike. Every row looks back over one value
+    per day of a year at most, and later days never change it.
+    """
+    distance = F.abs(F.col("strike") / float(strike_scale) - F.col("mid_right"))
+    solved = enriched.where("implied_volatility > 0")
+    per_right = solved.groupBy(*EXPIRY_KEYS, "strike", "right").agg(
+        F.max("implied_volatility").alias("iv"), F.min(distance).alias("distance"), F.first("days_between").alias("days"))
+    per_strike = per_right.groupBy(*EXPIRY_KEYS, "strike").agg(
+        F.avg("iv").alias("iv"), F.min("distance").alias("distance"), F.first("days").alias("days"))
+    nearest = F.struct(F.abs(F.col("days") - target_days), "expiration", "distance", "strike")
+    daily = per_strike.groupBy("root", "date").agg(
+        F.min_by(F.struct("expiration", "strike", "iv"), nearest).alias("atm")).select("root", "date", "atm.*")
+    before = Window.partitionBy("root").orderBy(F.unix_date(to_date("date"))).rangeBetween(-past_days, -1)
+    rows = daily.withColumn("past", F.collect_list("iv").over(before)).withColumns({
+        "past_days": F.size("past").cast("long"), "low": F.least(F.array_min("past"), "iv"),
+        "high": F.greatest(F.array_max("past"), "iv")})
+    below = F.size(F.filter("past", lambda x: x < F.col("iv")))
+    return rows.select(
+        "root", "date", "expiration", "strike", "iv", "past_days",
+        (below / F.nullif("past_days", F.lit(0))).alias("percentile"),
+        F.when(F.col("past_days") > 0, (F.col("iv") - F.col("low")) / F.nullif(F.col("high") - F.col("low"), F.lit(0.0))).alias("iv_rank"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from optlake.operators import american as AMERICAN
 from optlake.operators import asof as ASOF
+from optlake.operators import bars as BARS
 from optlake.operators import calendar as CAL
 from optlake.operators import chain as C
 from optlake.operators import coverage as COV
@@ -27,6 +28,7 @@ from optlake.operators import moves as MOVES
 from optlake.operators import sampling as SAMPLE
 from optlake.operators import surface as SURF
 from optlake.operators import parity as PARITY
+from optlake.operators import trades as TRADED
 from optlake.operators import universe as UNI
 from optlake.operators import quality as QA
 from optlake.operators.rates import join_risk_free_rate, normalize_tbill_rates, tbill_rates_text
@@ -139,6 +141,33 @@ def newest_file_rows(spark: SparkSession, base: str) -> DataFrame:
     return TRADES.read_trades(spark, root).drop("year", "month")
 
 
+def option_eod_from_trades(spark: SparkSession, base: str) -> DataFrame:
+    """End-of-day report of every option contract, built from its trades and quotes."""
+    return TRADED.option_eod_from_trades(TRADES.newest_file_rows(read_table(spark, base, "option_trades")),
+                                         read_landed(spark, base, "option_quote"))
+
+
+def option_order_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Daily option volume and premium of each root, split into buys and sales."""
+    return TRADED.option_order_flow(TRADES.newest_file_rows(read_table(spark, base, "option_trades")),
+                                    read_landed(spark, base, "option_quote"))
+
+
+def realized_volatility_history(spark: SparkSession, base: str, bars: int = 21) -> DataFrame:
+    """Rolling volatility of every underlying from its daily ranges and overnight gaps."""
+    return BARS.realized_volatility(read_landed(spark, base, "stock_eod"), bars)
+
+
+def dividend_adjusted_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bars of every underlying with its dividends taken out."""
+    return BARS.dividend_adjusted_bars(read_landed(spark, base, "stock_eod"), read_table(spark, base, "dividends"))
+
+
+def iv_percentile_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each root's implied volatility every day, ranked against its own past year."""
+    return SURF.iv_percentiles(eod_greeks_history(spark, base))
+
+
 def join_underlying_asof(spark: SparkSession, base: str, max_age_ms: int | None = None) -> DataFrame:
     """Every option quote with the underlying's latest quote of the day at or before it."""
     options = read_landed(spark, base, "option_quote").where(F.col("expiration").isNotNull()).select(
@@ -486,6 +515,11 @@ def refresh_stale_partitions(spark: SparkSession, base: str) -> DataFrame:
                                        _landed_all(spark, base), run_dir(spark, "stale"))
 
 
+def compact_lake(spark: SparkSession, base: str) -> DataFrame:
+    """Months held as daily partitions, completed and merged into monthly ones."""
+    return UP.compact_months(spark, read_table(spark, base, "lake_files"), _landed_all(spark, base), run_dir(spark, "compact"))
+
+
 def index_eod_backfill(spark: SparkSession, base: str, index_name: str = "sp500", start_date: int = 20200101,
                        end_date: int = 20250929) -> DataFrame:
     """End-of-day history of all members of an index, loaded where the lake lacks it."""

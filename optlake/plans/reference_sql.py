@@ -502,3 +502,114 @@ FROM gaps g LEFT JOIN quotes o
 WHERE g.end_ms - g.ms > 3600000
 GROUP BY ALL
 """
+
+_BARS = """
+bars AS (
+  SELECT symbol, date, open, high, low, close FROM stock_eod WHERE open > 0 AND high > 0 AND low > 0 AND close > 0
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY close DESC, open DESC, high DESC, low DESC) = 1)
+"""
+
+REALIZED_VOLATILITY_21_BARS = f"""
+WITH {_BARS},
+moves AS (
+  SELECT symbol, date, row_number() OVER w AS place, ln(open / lag(close) OVER w) AS o, ln(close / open) AS c,
+         ln(high / open) * ln(high / close) + ln(low / open) * ln(low / close) AS r
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+sums AS (
+  SELECT a.symbol, a.date, count(b.o) AS n, var_samp(b.o) AS vo, var_samp(b.c) AS vc, avg(b.r) AS r, 0.34 / (1.34 + 22 / 20) AS k
+  FROM moves a JOIN moves b ON a.symbol = b.symbol AND b.place BETWEEN a.place - 20 AND a.place GROUP BY ALL)
+SELECT symbol, date, CASE WHEN n = 21 AND vo + k * vc + (1 - k) * r >= 0
+                          THEN sqrt(252 * (vo + k * vc + (1 - k) * r)) END AS realized_volatility
+FROM sums
+"""
+
+BARS_WITHOUT_DIVIDENDS = f"""
+WITH {_BARS},
+paid AS (SELECT root, ex_date, sum(amount) AS amount FROM (SELECT DISTINCT root, ex_date, amount FROM dividends) GROUP BY ALL),
+placed AS (
+  SELECT p.*, (SELECT arg_max(close, date) FROM bars b WHERE b.symbol = p.root AND b.date < p.ex_date) AS before FROM paid p
+  WHERE EXISTS (SELECT 1 FROM bars b WHERE b.symbol = p.root AND b.date >= p.ex_date)),
+factors AS (
+  SELECT b.symbol, b.date, coalesce(product(1 - p.amount / p.before), 1) AS factor
+  FROM bars b LEFT JOIN placed p ON p.root = b.symbol AND p.ex_date > b.date AND p.amount > 0 AND p.amount < p.before GROUP BY ALL)
+SELECT symbol, date, factor, open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close
+FROM bars JOIN factors USING (symbol, date)
+"""
+
+_TRADES = f"""
+messages AS ({NEWEST_TRADE_FILES}),
+trades AS (
+  SELECT DISTINCT * FROM messages
+  WHERE cancel_of IS NULL AND price > 0 AND size > 0 AND expiration IS NOT NULL AND strike IS NOT NULL AND "right" IS NOT NULL
+    AND trade_id NOT IN (SELECT cancel_of FROM messages WHERE cancel_of IS NOT NULL))
+"""
+
+EOD_REPORTS_FROM_TRADES = f"""
+WITH {_TRADES},
+days AS (
+  SELECT root, expiration, strike, "right", date FROM trades UNION SELECT root, expiration, strike, "right", date FROM option_quotes),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY root, expiration, strike, "right", date ORDER BY ms_of_day, trade_id, price) AS place
+  FROM trades),
+traded AS (
+  SELECT root, expiration, strike, "right", date, arg_min(price, place) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, place) AS close, sum(size) AS volume, count(*) AS count FROM placed GROUP BY ALL),
+quoted AS (
+  SELECT root, expiration, strike, "right", date, bid, ask FROM option_quotes WHERE bid IS NOT NULL AND ask IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY root, expiration, strike, "right", date ORDER BY ms_of_day DESC, bid DESC, ask DESC) = 1)
+SELECT d.*, coalesce(open, 0) AS open, coalesce(high, 0) AS high, coalesce(low, 0) AS low, coalesce(close, 0) AS close,
+       coalesce(volume, 0)::BIGINT AS volume, coalesce(count, 0) AS count, bid, ask
+FROM days d LEFT JOIN traded USING (root, expiration, strike, "right", date)
+LEFT JOIN quoted USING (root, expiration, strike, "right", date)
+WHERE d.expiration IS NOT NULL AND d.strike IS NOT NULL AND d."right" IS NOT NULL
+"""
+
+SIGNED_OPTION_VOLUME = f"""
+WITH {_TRADES},
+mids AS (
+  SELECT root, expiration, strike, "right", date, ms_of_day, max((bid + ask) / 2) AS mid FROM option_quotes
+  WHERE bid_size > 0 AND ask_size > 0 AND bid IS NOT NULL AND ask IS NOT NULL GROUP BY ALL),
+signed AS (
+  SELECT t.root, t.date, t."right", t.price, t.size, CASE WHEN abs(t.price - m.mid) > 0.0001 THEN sign(t.price - m.mid) ELSE 0 END AS side
+  FROM trades t ASOF LEFT JOIN mids m ON t.root = m.root AND t.expiration = m.expiration AND t.strike = m.strike
+    AND t."right" = m."right" AND t.date = m.date AND t.ms_of_day >= m.ms_of_day)
+SELECT root, date, "right", count(*) AS trades, coalesce(sum(size) FILTER (side = 1), 0)::BIGINT AS buy_volume,
+       coalesce(sum(size) FILTER (side = -1), 0)::BIGINT AS sell_volume,
+       coalesce(sum(size) FILTER (side = 0), 0)::BIGINT AS unsigned_volume, sum(side * price * size) AS net_premium
+FROM signed GROUP BY ALL
+"""
+
+# Over a table eod_greeks_history that holds the result of the job of that name.
+VOLATILITY_IN_ITS_PAST_YEAR = """
+WITH solved AS (SELECT *, abs(strike / 1000 - mid_right) AS distance FROM eod_greeks_history WHERE implied_volatility > 0),
+atm AS (
+  SELECT root, date, expiration, strike, strptime(date::VARCHAR, '%Y%m%d')::DATE AS d FROM solved
+  QUALIFY row_number() OVER (PARTITION BY root, date ORDER BY abs(days_between - 30), expiration, distance, strike) = 1),
+sides AS (
+  SELECT root, date, expiration, strike, d, "right", max(implied_volatility) AS iv
+  FROM atm JOIN solved USING (root, date, expiration, strike) GROUP BY ALL),
+daily AS (SELECT root, date, expiration, strike, d, avg(iv) AS iv FROM sides GROUP BY ALL),
+placed AS (
+  SELECT a.root, a.date, a.expiration, a.strike, a.iv, count(b.iv) AS past_days, avg((b.iv < a.iv)::INT) AS percentile,
+         least(a.iv, min(b.iv)) AS low, greatest(a.iv, max(b.iv)) AS high
+  FROM daily a LEFT JOIN daily b ON a.root = b.root AND b.d < a.d AND b.d >= a.d - 365
+  GROUP BY a.root, a.date, a.expiration, a.strike, a.iv)
+SELECT root, date, expiration, strike, iv, past_days, percentile,
+       CASE WHEN past_days > 0 THEN (iv - low) / nullif(high - low, 0) END AS iv_rank
+FROM placed
+"""
+
+MONTHS_MERGED_FROM_DAYS = """
+WITH landed AS (
+  SELECT 'option_quote' AS dataset, ivl, root, trade_date FROM option_quotes
+  UNION ALL SELECT 'option_eod', ivl, root, trade_date FROM option_eod
+  UNION ALL SELECT 'stock_quote', ivl, symbol, trade_date FROM stock_quotes
+  UNION ALL SELECT 'stock_eod', ivl, symbol, trade_date FROM stock_eod),
+held AS (SELECT DISTINCT dataset, ivl, root, year, month, day FROM lake_files WHERE day IS NOT NULL),
+months AS (SELECT dataset, ivl, root, year, month, count(*) AS days_held FROM held GROUP BY ALL)
+SELECT m.*, count(DISTINCT l.trade_date) FILTER (h.day IS NULL) AS days_added, count(*) AS rows_written
+FROM months m JOIN landed l ON l.dataset = m.dataset AND l.ivl = m.ivl AND l.root = m.root AND l.trade_date // 100 = m.year * 100 + m.month
+LEFT JOIN held h ON h.dataset = m.dataset AND h.ivl = m.ivl AND h.root = m.root AND h.year = m.year AND h.month = m.month
+  AND h.day = l.trade_date % 100
+GROUP BY ALL
+"""

@@ -38,15 +38,17 @@ def with_partitions(df: DataFrame, granularity: str, date_col: str = "trade_date
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                     sort_cols: Sequence[str] = (), max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+                     sort_cols: Sequence[str] = (), max_records_per_file: int = MAX_RECORDS_PER_FILE,
+                     file_col: str | None = None) -> None:
     """Write ``df`` under ``path``, replacing exactly the partitions it has rows for.
 
     Rows are rebalanced on the partition columns, which adaptive execution splits when one
     partition is skewed and coalesces when partitions are small, then sorted within each task
-    so files carry tight min/max statistics for later date filters.
+    so files carry tight min/max statistics for later date filters.  With ``file_col``, which isn't
+    stored, rows of a partition are dealt by its value instead, one file each.
     """
     parts = list(partition_cols)
-    out = df.hint("rebalance", *parts)
+    out = df.repartition(*parts, file_col).drop(file_col) if file_col else df.hint("rebalance", *parts)
     if sort_cols:
         out = out.sortWithinPartitions(*parts, *sort_cols)
     (out.write.mode("overwrite")

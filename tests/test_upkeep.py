@@ -3,11 +3,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from optlake import schemas as S
-from optlake.plans.ingest import ingest_force_refresh
-from optlake.plans.upkeep import backfill_index_eod, refresh_stale_partitions
+from optlake.plans import jobs
+from optlake.plans import reference_sql as R
+from optlake.plans.ingest import ingest_dataset, ingest_force_refresh
+from optlake.plans.upkeep import backfill_index_eod, compact_months, refresh_stale_partitions, replaced_files
 from optlake.sources.lake import read_lake
+from tests.helpers import assert_same, duck
 
 LAKE = "dataset string, ivl string, root string, year int, month int, day int, modified timestamp"
 PAGE = ("<table><tr><th>Symbol</th></tr>" + "<tr><td>AA</td></tr>" * 2 + "<tr><td>BB</td></tr></table>")
@@ -77,3 +81,31 @@ def test_index_history(spark, tmp_path):
     for bad in ({"name": "unknown"}, {"start": 20240301}):
         with pytest.raises(ValueError):
             run(**bad)
+
+
+def test_daily_partitions_become_whole_months(spark, tmp_path):
+    lake = str(tmp_path)
+    files = spark.createDataFrame([
+        (f"{s}/{m}/{d}", "stock_eod", "1d", s, 2024, m, d, 3 << 20) for s, m, d in (
+            ("AA", 1, 3), ("AA", 1, 4), ("AA", 1, None), ("AA", 2, None), ("BB", 1, 3), ("CC", 1, 3))],
+        "path string, dataset string, ivl string, root string, year int, month int, day int, length long")
+    rows = landed(spark, [("stock_eod", "AA", d) for d in (20240103, 20240103, 20240108, 20240131, 20240201)]
+                  + [("stock_eod", "BB", 20240103), ("option_eod", "CC", 20240103)])
+    ingest_dataset(landed(spark, [("stock_eod", "AA", d) for d in (20240103, 20240201, 20240202)])["stock_eod"], "stock_eod", lake)
+
+    def compact(listing):
+        return sorted(map(tuple, compact_months(spark, listing, rows, lake, file_bytes=4 << 20).collect()))
+
+    assert compact(files) == [("stock_eod", "1d", "AA", 2024, 1, 2, 2, 4), ("stock_eod", "1d", "BB", 2024, 1, 1, 0, 1)]
+    stored = read_lake(spark, lake, "stock_eod")
+    assert sorted((r.root, r.trade_date) for r in stored.collect()) == [
+        ("AA", 20240103), ("AA", 20240103), ("AA", 20240108), ("AA", 20240131), ("AA", 20240201), ("AA", 20240202), ("BB", 20240103)]
+    assert sorted(r.path for r in replaced_files(spark, lake).collect()) == ["AA/1/3", "AA/1/4", "BB/1/3"]
+    assert compact(files) == []
+    late = files.where("path = 'AA/1/3'").withColumn("path", F.lit("AA/1/3-late"))
+    assert compact(files.unionByName(late)) == [("stock_eod", "1d", "AA", 2024, 1, 1, 2, 4)]
+    assert read_lake(spark, lake, "stock_eod").count() == 7
+
+
+def test_compaction_of_the_listed_lake(spark, sf001):
+    assert_same(jobs.compact_lake(spark, sf001), duck(sf001), R.MONTHS_MERGED_FROM_DAYS)
