@@ -38,6 +38,8 @@ EVIDENCE = 2
 # Characters on either side of an entity that make up its surroundings.
 REACH = 60
 
+# Matches whose places are added up in one array.
+GROUP = 200
 SPAN = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -45,16 +47,26 @@ def located(text: Column, pattern: str, wanted: Callable[[Column], Column] = lam
     """(start, end, value) of every match whose value is wanted, in code points, end exclusive."""
     between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    ends = F.aggregate(
-        F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")),
-        lambda a, m: F.struct(
+    parts = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("value"))
+
+    def walk(part: Column, at: Column) -> Column:
+        return F.aggregate(part, F.struct(at.alias("at"), F.array().cast(SPAN).alias("found")), lambda a, m: F.struct(
             (a["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
             F.when(wanted(m["value"]), F.concat(a["found"], F.array(F.struct(
                 (a["at"] + F.length(m["gap"])).alias("start"),
                 (a["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("end"),
                 m["value"].alias("value"))))).otherwise(a["found"]).alias("found")))
-    return ends["found"]
+
+    # Each step copies the array it adds to, so matches are walked in groups, each with its own array.
+    # The transforms of a single value keep it from being computed anew for every group.
+    def by_group(parts: Column) -> Column:
+        return F.flatten(F.aggregate(
+            F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(GROUP)),
+            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found")),
+            lambda a, first: F.transform(F.array(walk(F.slice(parts, first, F.lit(GROUP)), a["at"])), lambda g: F.struct(
+                g["at"].alias("at"), F.concat(a["found"], F.array(g["found"])).alias("found")))[0])["found"])
+
+    return F.transform(F.array(parts), by_group)[0]
 
 
 def _digits(value: Column) -> Column:

@@ -1,9 +1,9 @@
 """Document fingerprints as invertible Bloom lookup sketches.
 
-A text is cut into paragraphs, and a long paragraph into sentences. Each piece's digest is added
-to one cell in each of three rows. The cells of two versions subtract, which cancels all they
-share, and peeling single digests out of the rest recovers the pieces that differ. Where peeling
-gets stuck, the pair is tried again with larger sketches.
+A text is cut into its paragraphs' sentences. Each piece's digest is added to one cell in each of
+three rows. The cells of two stored fingerprints subtract, which cancels all they share, and peeling
+single digests out of the rest recovers the pieces that differ. Where peeling gets stuck, the pair is
+tried again with larger sketches, made from the texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 ROWS = 3
 # Cells in a row of a published fingerprint, and of the first sketch that a comparison tries.
 CELLS = 8
+STORED = np.dtype([("count", "<i4", ROWS * CELLS), ("key", "<u8", ROWS * CELLS), ("check", "<u8", ROWS * CELLS)])
 PIECES = re.compile(rb"[^\n.!?]*(?:\n|[.!?]+[ \n]*|$)")
 
 
@@ -69,10 +70,10 @@ class Sketches:
         self.key ^= other.key
         self.check ^= other.check
 
-    def peel(self) -> np.ndarray:
-        """Number of differing pieces recovered for each text; -1 where some remain hidden."""
+    def peel(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """The differing digests recovered for each text, and whether all of them were."""
         size = ROWS * self.cells
-        recovered = np.zeros(len(self.count) // size, np.int64)
+        texts, found, whose = len(self.count) // size, [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         while True:
             single = np.flatnonzero(np.abs(self.count) == 1)
             single = single[_mix(self.key[single], 1) == self.check[single]]
@@ -83,40 +84,73 @@ class Sketches:
             new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
             if not new.any():
                 break
-            recovered += np.bincount(owners[new], minlength=len(recovered))
+            found.append(keys[new])
+            whose.append(owners[new])
             self.add(owners[new], keys[new], -self.count[single[new]])
-        stuck = (self.count != 0) | (self.key != 0)
-        return np.where(stuck.reshape(-1, size).any(axis=1), -1, recovered)
-
-    def texts(self) -> list[str]:
-        """Each sketch as text: counts, then digests."""
-        size = ROWS * self.cells
-        counts, keys = self.count.astype("<u2").reshape(-1, size), self.key.astype("<u8").reshape(-1, size)
-        return [base64.b64encode(c.tobytes() + k.tobytes()).decode() for c, k in zip(counts, keys, strict=True)]
-
-
-def _flat(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = [len(p) for p in pieces]
-    return np.repeat(np.arange(len(pieces)), sizes), np.concatenate([np.empty(0, np.uint64), *pieces])
-
-
-def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Shared pieces as a part of all pieces, for each pair of texts; 1 for two empty texts."""
-    total = np.array([len(a) + len(b) for a, b in zip(left, right, strict=True)])
-    differing, open_pairs, cells = np.full(len(left), -1), np.arange(len(left)), CELLS
+        owners, stuck = np.concatenate(whose), (self.count != 0) | (self.key != 0)
+        by_text = np.concatenate(found)[np.argsort(owners, kind="stable")]
+        ends = np.cumsum(np.bincount(owners, minlength=texts))
+        return np.split(by_text, ends[:-1]) if texts else [], ~stuck.reshape(-1, size).any(axis=1)
+
+    def fingerprints(self) -> list[str]:
+        """Each sketch as text; only for sketches of CELLS cells a row."""
+        rows = np.empty(len(self.count) // (ROWS * CELLS), STORED)
+        for name in STORED.names:
+            rows[name] = getattr(self, name).reshape(-1, ROWS * CELLS)
+        return [base64.b64encode(row.tobytes()).decode() for row in rows]
+
+    @classmethod
+    def stored(cls, fingerprints: list[str]) -> Sketches:
+        """The sketches that fingerprints were made from."""
+        rows = np.frombuffer(b"".join(map(base64.b64decode, fingerprints)), STORED)
+        sketches = cls(np.empty(0, np.int64), np.empty(0, np.uint64), len(rows), CELLS)
+        for name in STORED.names:
+            setattr(sketches, name, rows[name].ravel().copy())
+        return sketches
+
+
+def sketch(pieces: list[np.ndarray], cells: int = CELLS) -> Sketches:
+    """Sketches of texts, given the digests of each."""
+    owners = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+    return Sketches(owners, np.concatenate([np.empty(0, np.uint64), *pieces]), len(pieces), cells)
+
+
+def compare_fingerprints(left: list[str], right: list[str]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """For each pair of stored fingerprints: the pieces of both texts together, the digests of those
+    that only one has, and whether these are all. Pairs with more differences need larger sketches."""
+    mine, other = Sketches.stored(left), Sketches.stored(right)
+    total = (mine.count + other.count).reshape(-1, ROWS * CELLS).sum(axis=1) // ROWS
+    mine.subtract(other)
+    return total, *mine.peel()
+
+
+def differences(prints: tuple[list[str], list[str]], pieces: tuple[list[np.ndarray], list[np.ndarray]],
+                ) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The likeness of each pair of texts, which is the shared part of all pieces (1 for two empty
+    texts), and the digests of the pieces that only one of them has.
+
+    Both come from the fingerprints where these tell enough, else from larger sketches of the pieces.
+    """
+    total, found, whole = compare_fingerprints(*prints)
+    open_pairs, cells = np.flatnonzero(~whole), CELLS
     while len(open_pairs):
-        mine = Sketches(*_flat([left[k] for k in open_pairs]), len(open_pairs), cells)
-        mine.subtract(Sketches(*_flat([right[k] for k in open_pairs]), len(open_pairs), cells))
-        differing[open_pairs] = mine.peel()
-        open_pairs, cells = open_pairs[differing[open_pairs] < 0], 4 * cells
-    return np.where(total > 0, (total - differing) / np.maximum(total + differing, 1), 1.0)
+        cells *= 4
+        mine, other = (sketch([side[k] for k in open_pairs], cells) for side in pieces)
+        mine.subtract(other)
+        recovered, whole = mine.peel()
+        for k, keys in zip(open_pairs, recovered, strict=True):
+            found[k] = keys
+        open_pairs = open_pairs[~whole]
+    differing = np.array([len(keys) for keys in found], np.int64)
+    return np.where(total > 0, (total - differing) / np.maximum(total + differing, 1), 1.0), found
 
 
 def compare_versions(texts: DataFrame, id_col: str, text_col: str, others: list[str]) -> DataFrame:
-    """The id, the fingerprint of every text column, and the likeness of the first to the others.
+    """The id, the fingerprint of every text column, and how the first differs from the others.
 
-    Columns: ``fingerprint`` and, for each name in ``others``, ``fingerprint_<name>`` and
-    ``near_<name>`` (0 to 1). Equal texts have equal fingerprints and likeness 1. A null text
+    Columns: ``fingerprint`` and, for each name in ``others``, ``fingerprint_<name>``,
+    ``near_<name>`` (likeness, 0 to 1) and ``differing_<name>`` (digests of the pieces that only one
+    of the two has, as signed numbers). Equal texts have equal fingerprints and likeness 1. A null text
     counts as an empty one, whose likeness is 1 to an empty text and 0 to any other.
     """
     columns = [text_col, *others]
@@ -124,15 +158,19 @@ def compare_versions(texts: DataFrame, id_col: str, text_col: str, others: list[
     schema = T.StructType([
         T.StructField(id_col, texts.schema[id_col].dataType), T.StructField("fingerprint", T.StringType()),
         *(T.StructField(f"fingerprint_{c}", T.StringType()) for c in others),
-        *(T.StructField(f"near_{c}", T.DoubleType()) for c in others)])
+        *(T.StructField(f"near_{c}", T.DoubleType()) for c in others),
+        *(T.StructField(f"differing_{c}", T.ArrayType(T.LongType())) for c in others)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 cut = [[digests(raw) for raw in c.cast(pa.binary()).to_pylist()] for c in part.columns[1:]]
-                prints = [Sketches(*_flat(c), len(c), CELLS).texts() for c in cut]
-                near = [likeness(cut[0], c) for c in cut[1:]]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, prints + near)], names=schema.names)
+                prints = [sketch(c).fingerprints() for c in cut]
+                found = [differences((prints[0], p), (cut[0], c)) for p, c in zip(prints[1:], cut[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *map(pa.array, prints), *(pa.array(near) for near, _ in found),
+                     *(pa.array([keys.view(np.int64) for keys in lists], pa.list_(pa.int64())) for _, lists in found)],
+                    names=schema.names)
 
     return chosen.mapInArrow(compare, schema)
