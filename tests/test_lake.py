@@ -88,3 +88,13 @@ def test_strict_loads_name_missing_months(small_lake):
 def test_bad_selectors_raise(small_lake, selector):
     with pytest.raises(ValueError):
         LAKE.load_eod(small_lake, "AA", **selector)
+
+
+def test_partitions_are_dealt_by_their_number(spark):
+    rows = spark.range(0, 40_000, 1, 3).select((F.col("id") % 1000).alias("part"), "id").unionByName(
+        spark.range(3_000).select(F.lit(5).alias("part"), "id"))
+    dealt = LAKE.deal_partitions(rows, ["part"], ["id"], max_records=1_000).select(F.spark_partition_id().alias("task"), "*")
+    assert max(r.n for r in dealt.groupBy("task").agg(F.count_distinct("part").alias("n")).collect()) < 3 * LAKE.FILES_PER_TASK
+    assert dealt.where("part = 5").select("task").distinct().count() > 1
+    assert dealt.where("part = 6").select("task").distinct().count() == 1
+    assert sorted(map(tuple, dealt.select("part", "id").collect())) == sorted(map(tuple, rows.collect()))
