@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from optlake.plans.enrich import SNAPSHOT_COLS, chain_quote_snapshot
-from optlake.sources.lake import read_partitioned, write_partitions
+from optlake.sources.lake import read_partitioned
 from optlake.streaming.ingest import read_landing
 
-# The snapshot's columns with their types; it is stored by root and quote date.
+# The snapshot's columns with their types; it is stored by quote date.
 SNAPSHOT_FIELDS = [
     ("root", "string"), ("expiration", "int"), ("strike", "bigint"), ("right", "string"), ("date", "int"),
     ("ms_of_day", "bigint"), ("bid", "double"), ("ask", "double"), ("mid", "double"), ("spread", "double"),
@@ -19,19 +19,19 @@ SNAPSHOT_FIELDS = [
 
 
 def rebuild_days(touched: DataFrame, options: DataFrame, stock: DataFrame, out_path: str) -> None:
-    """Rewrite the snapshot of every touched (root, date) from all its landed quotes.
+    """Rewrite the snapshot of every touched quote date from all its landed quotes.
 
     A day is rebuilt whenever one of its files lands, however late, so no quote is lost and no
-    join state is kept.  Running a batch again writes the same rows.
+    join state is kept.  Running a batch again writes the same rows.  A day's roots are stored
+    together, so the number of files doesn't grow with the roots.
     """
-    days = touched.where("root is not null and date is not null").distinct()
-    span = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if span.lo is None:
+    days = [r.date for r in touched.where("root is not null and date is not null").select("date").distinct().collect()]
+    if not days:
         return
-    of_days = lambda quotes, root: quotes.where(F.col("date").between(span.lo, span.hi)).join(
-        days.withColumnRenamed("root", root), [root, "date"], "left_semi")
-    snapshot = chain_quote_snapshot(of_days(options, "root"), of_days(stock, "symbol"))
-    write_partitions(snapshot.select(*SNAPSHOT_COLS), out_path, ["root", "date"], ["ms_of_day"])
+    of_days = lambda quotes: quotes.where(F.col("date").isin(days))
+    snapshot = chain_quote_snapshot(of_days(options), of_days(stock))
+    (snapshot.select(*SNAPSHOT_COLS).hint("rebalance", "date").sortWithinPartitions("date", "root", "ms_of_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out_path))
 
 
 def start_chain_stream(spark: SparkSession, options_dir: str, stock_dir: str, out_path: str, checkpoint: str,

@@ -12,7 +12,7 @@ from optlake.plans.enrich import chain_quote_snapshot
 from optlake.sources import lake as L
 from optlake.sources.landed import read_landed, read_table
 from optlake.streaming import ingest as SI
-from optlake.streaming.chain import read_chain, start_chain_stream
+from optlake.streaming.chain import read_chain, rebuild_days, start_chain_stream
 from optlake.streaming.completeness import completeness, start_completeness_stream
 from tests.helpers import rows_of
 
@@ -80,3 +80,15 @@ def test_completeness_counts_days_that_landed_before_the_request(spark, sf0001):
     after = completeness(spark, requests, f"{work}/days").collect()
     assert rows_of(map(tuple, after)) == rows_of(map(tuple, jobs.partition_completeness(spark, sf0001).collect()))
     assert len(before) == len(after)
+
+
+def test_chain_files_do_not_grow_with_the_roots(spark, tmp_path):
+    quote = {"ms_of_day": 1, "bid_size": 1, "bid": 1.0, "ask_size": 1, "ask": 2.0}
+    quotes = spark.range(40).select(
+        F.concat(F.lit("R"), F.col("id") % 20).alias("symbol"), (20240102 + F.floor(F.col("id") / 20)).cast("int").alias("date"),
+        *(F.lit(v).alias(c) for c, v in quote.items()))
+    options = quotes.withColumnsRenamed({"symbol": "root"}).withColumns(
+        {"expiration": F.lit(20240202), "strike": F.lit(5000).cast("long"), "right": F.lit("C")})
+    rebuild_days(options.select("root", "date"), options, quotes, f"{tmp_path}/out")
+    assert read_chain(spark, f"{tmp_path}/out").count() == 40
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) <= 4
