@@ -2,8 +2,8 @@
 
 European options on a non-dividend underlying satisfy C - P = S - K exp(-rT).  Quotes that
 break it by more than the two half-spreads point at stale or bad quotes before volatilities are
-solved from them.  Calls and puts of a key meet in one grouped aggregation (partial before the
-shuffle), so no pairs are formed and repeated quotes of a key are averaged, not multiplied.
+solved from them.  Calls and puts of a key meet in one grouped aggregation, so no pairs are formed
+and repeated quotes of a key are averaged, not multiplied.
 """
 
 from __future__ import annotations
