@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optlake.operators.chain import two_sided
+from optlake.operators.spread import deal
 
 CONTRACT_DAY = ["root", "expiration", "strike", "right", "date"]
 # A trade this near the middle of its quote, in dollars, is neither a buy nor a sale.
@@ -32,7 +33,7 @@ def option_eod_from_trades(messages: DataFrame, quotes: DataFrame) -> DataFrame:
         F.min_by("price", when).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", when).alias("close"), F.sum("size").alias("volume"), F.count("*").alias("count"))
     whole = F.col("bid").isNotNull() & F.col("ask").isNotNull()
-    quoted = quotes.dropna(subset=CONTRACT_DAY).groupBy(*CONTRACT_DAY).agg(
+    quoted = deal(quotes.dropna(subset=CONTRACT_DAY), *CONTRACT_DAY, counted=(quotes,)).groupBy(*CONTRACT_DAY).agg(
         F.max(F.when(whole, F.struct("ms_of_day", "bid", "ask"))).alias("last"))
     none = {c: 0 for c in ("open", "high", "low", "close", "volume", "count")}
     return traded.join(quoted, CONTRACT_DAY, "full").fillna(none).select(
@@ -44,16 +45,16 @@ def option_order_flow(messages: DataFrame, quotes: DataFrame) -> DataFrame:
     that of sales.
 
     A trade above the middle of its contract's latest two-sided quote is a buy, one below it a sale.
-    Trades are matched within one contract and day, so no task holds a whole root.
+    Trades are matched within one contract and day, and the number of tasks follows from the rows, so
+    no task holds a whole root.
     """
-    mid = (F.col("bid") + F.col("ask")) / 2
-    mids = (two_sided(quotes, require_prices=True).dropna(subset=CONTRACT_DAY)
-            .groupBy(*CONTRACT_DAY, "ms_of_day").agg(F.max(mid).alias("mid")))
+    mids = two_sided(quotes, require_prices=True).dropna(subset=CONTRACT_DAY).select(
+        *CONTRACT_DAY, "ms_of_day", ((F.col("bid") + F.col("ask")) / 2).alias("mid"))
     trades = valid_trades(messages).select(*CONTRACT_DAY, "ms_of_day", "price", F.col("size").cast("long").alias("size"))
-    # At one instant the quote comes before the trades.
-    latest = Window.partitionBy(*CONTRACT_DAY).orderBy("ms_of_day", F.col("price").isNotNull()).rowsBetween(
+    # At one instant the quotes come before the trades, the one with the largest mid last.
+    latest = Window.partitionBy(*CONTRACT_DAY).orderBy("ms_of_day", F.col("price").isNotNull(), "mid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    events = trades.unionByName(mids, allowMissingColumns=True)
+    events = deal(trades.unionByName(mids, allowMissingColumns=True), *CONTRACT_DAY, counted=(messages, quotes))
     edge = F.col("price") - F.last("mid", ignorenulls=True).over(latest)
     signed = events.withColumn("edge", edge).where("price is not null").withColumn(
         "side", F.when(F.col("edge") > AT_MID, 1).when(F.col("edge") < -AT_MID, -1).otherwise(0))
