@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from optlake.operators.spread import deal
+
 QUOTE_VALUES = ["bid", "ask", "bid_size", "ask_size"]
 
 
@@ -25,8 +27,8 @@ def sample_quotes(quotes: DataFrame, instrument: Sequence[str], interval_ms: int
 
     Ties on the time go to the largest (bid, ask, bid_size, ask_size), nulls lowest; equal rows
     are one.  Empty buckets give no row; ``interval_ms = 0`` passes the quotes through.  The
-    choice is one ``max`` over a struct, which Spark aggregates partially before the shuffle,
-    so a busy tick instrument shrinks to one row per bucket and task first.
+    quotes are dealt by bucket over as many tasks as their number asks for, so the sort behind
+    the choice, one ``max`` over a struct, takes a bounded share of memory.
     """
     cols = [*instrument, "date"]
     if interval_ms < 0:
@@ -34,7 +36,7 @@ def sample_quotes(quotes: DataFrame, instrument: Sequence[str], interval_ms: int
     if interval_ms == 0:
         return quotes.select(*cols, "ms_of_day", *values)
     best = F.max(F.struct(F.col("ms_of_day"), *[F.col(v) for v in values])).alias("__best")
-    grouped = (quotes.withColumn("__bucket", bucket_end(F.col("ms_of_day"), interval_ms))
-               .groupBy(*cols, "__bucket").agg(best))
+    bucketed = quotes.withColumn("__bucket", bucket_end(F.col("ms_of_day"), interval_ms))
+    grouped = deal(bucketed, *cols, "__bucket", counted=(quotes,)).groupBy(*cols, "__bucket").agg(best)
     return grouped.select(*cols, F.col("__bucket").alias("ms_of_day"),
                           *[F.col(f"__best.{v}").alias(v) for v in values])

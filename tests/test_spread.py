@@ -7,7 +7,7 @@ from optlake.plans import jobs
 from optlake.sources.landed import read_landed
 
 
-@pytest.mark.parametrize("job", ["put_call_parity_report", "option_order_flow"])
+@pytest.mark.parametrize("job", ["put_call_parity_report", "option_order_flow", "sample_quotes"])
 def test_number_of_tasks_follows_the_rows(spark, sf0001, monkeypatch, capsys, job):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
     getattr(jobs, job)(spark, sf0001).explain()
