@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -67,3 +68,12 @@ def test_equals_brute_force(spark, odd_docs, no_docs, monkeypatch):
 def test_very_long_text_and_shortened_groups(spark, odd_docs):
     got = align_tokens(odd_docs.where("length(text) > 20000"), keep=F.length).first()
     assert got.n_groups == got.n_links > 0 and got.groups > got.n_a
+
+
+def test_stored_files_hold_few_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(alignment, "run_dir", lambda spark, label: f"{tmp_path}/{label}")
+    docs = spark.range(0, 30, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words " * 40), "id").alias("text"))
+    assert align_tokens(docs).count() == 30
+    held = [pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "alignment").glob("*.parquet")]
+    assert sum(held) > max(held) == alignment.BLOCKS_AT_ONCE
