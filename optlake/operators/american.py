@@ -8,6 +8,7 @@ is taken off the American one.
 from __future__ import annotations
 
 import sys
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,9 @@ from optlake.operators.pricing import DAYS_PER_YEAR, implied_vol_np
 
 STEPS = 160
 AT_ONCE = 256  # options in one lattice, which keeps its arrays in the processor's cache
+TOGETHER = 8192  # options solved side by side
+# Chance of each end of the lattice.
+LAST_STEP = np.array([comb(STEPS, k) / 2 ** STEPS for k in range(STEPS + 1)])
 # The solver stops when the value is this near the price, as a share of it or in dollars.
 NEAR = 2e-4
 LOWEST, HIGHEST = 1e-3, 50.0
@@ -36,76 +40,95 @@ def european_value(spot, strike, years, rate, sign, sigma) -> np.ndarray:
 
 
 def exercise_levels(strike, years, rate, sign, times, amounts) -> np.ndarray:
-    """For every option and step, the level that the underlying without its dividends to come must
+    """For every step and option, the level that the underlying without its dividends to come must
     pass for exercise to pay.
 
     ``times`` and ``amounts`` hold a row of dividends per option, padded with zero amounts. Where an
     ex-date falls between two steps, exercise right before it (call) or after it (put) counts too.
     """
-    levels = np.empty((len(strike), STEPS + 1))
     step = years / STEPS
-    for n in range(STEPS + 1):
-        now = (n * step)[:, None]
-        wait = times - now
-        value = amounts * np.exp(-rate[:, None] * np.maximum(wait, 0))
-        level = strike - np.where(wait > 0, value, 0).sum(axis=1)
-        if n < STEPS:
-            for k in range(times.shape[1]):
-                soon = (amounts[:, k] > 0) & (wait[:, k] > 0) & (wait[:, k] <= step)
-                kept = np.where(sign[:, None] > 0, times >= times[:, k:k + 1], times > times[:, k:k + 1])
-                other = strike * np.exp(-rate * wait[:, k]) - np.where(kept, value, 0).sum(axis=1)
-                level = np.where(soon, np.where(sign > 0, np.minimum(level, other), np.maximum(level, other)), level)
-        levels[:, n] = level
+    now = np.arange(STEPS + 1)[:, None] * step
+    levels, between = np.repeat(strike[None], STEPS + 1, axis=0), []
+    for k in np.flatnonzero(amounts.any(axis=0)):
+        wait = times[:, k] - now
+        levels -= np.where(wait > 0, amounts[:, k] * np.exp(-rate * np.maximum(wait, 0)), 0)
+        between.append((k, *np.nonzero((amounts[:, k] > 0) & (wait[:-1] > 0) & (wait[:-1] <= step))))
+    for k, n, row in between:
+        when, call, r = times[row], sign[row] > 0, rate[row]
+        value = amounts[row] * np.exp(-r[:, None] * np.maximum(when - now[n, row][:, None], 0))
+        kept = np.where(call[:, None], when >= when[:, k:k + 1], when > when[:, k:k + 1])
+        other = strike[row] * np.exp(-r * (when[:, k] - now[n, row])) - np.where(kept, value, 0).sum(axis=1)
+        levels[n, row] = np.where(call, np.minimum(levels[n, row], other), np.maximum(levels[n, row], other))
     return levels
 
 
 def american_value(spot, strike, years, rate, sign, sigma, levels) -> np.ndarray:
-    """Value of each option; ``spot`` is without the dividends to come."""
+    """Value of each option; ``spot`` is without the dividends to come.
+
+    Both moves of a step are equally likely, so the European value on the lattice is a weighted sum
+    over its last step. Levels and prices of the underlying carry the option's sign.
+    """
     step = years / STEPS
     width, drift = sigma * np.sqrt(step), (rate - sigma * sigma / 2) * step
-    side = sign[:, None]
-    s = spot[:, None] * np.exp(STEPS * drift[:, None] + (2 * np.arange(STEPS + 1) - STEPS) * width[:, None])
-    early = np.maximum(side * (s - levels[:, STEPS:]), 0)
-    late = np.maximum(side * (s - strike[:, None]), 0)
-    half, back = np.exp(-rate * step)[:, None] / 2, np.exp(width - drift)[:, None]
+    s = sign * spot * np.exp(STEPS * drift + (2 * np.arange(STEPS + 1) - STEPS)[:, None] * width)
+    late = np.exp(-rate * years) * (LAST_STEP @ np.maximum(s - sign * strike, 0))
+    levels = sign * levels
+    early, other = np.maximum(s - levels[STEPS], 0), np.empty_like(s)
+    half, back = np.exp(-rate * step) / 2, np.exp(width - drift)
     for n in reversed(range(STEPS)):
-        s = s[:, :n + 1] * back
-        late = (late[:, 1:] + late[:, :-1]) * half
-        early = np.maximum((early[:, 1:] + early[:, :-1]) * half, side * (s - levels[:, n:n + 1]))
-    return early[:, 0] - late[:, 0] + european_value(spot, strike, years, rate, sign, sigma)
+        s, held, now = s[:n + 1], other[:n + 1], early[:n + 1]
+        s *= back
+        np.add(early[1:n + 2], now, out=held)
+        held *= half
+        np.subtract(s, levels[n], out=now)
+        np.maximum(held, now, out=now)
+    return early[0] - late + european_value(spot, strike, years, rate, sign, sigma)
 
 
 def _solve(mid, spot, strike, years, rate, sign, times, amounts) -> np.ndarray:
-    """Volatilities by regula falsi inside a bracket; NaN where none gives the price."""
-    levels = exercise_levels(strike, years, rate, sign, times, amounts)
+    """Volatilities by secants inside a bracket; NaN where none gives the price."""
+    parts = [slice(k, k + AT_ONCE) for k in range(0, len(mid), AT_ONCE)]
+    levels = np.concatenate([exercise_levels(*(x[part] for x in (strike, years, rate, sign, times, amounts)))
+                             for part in parts], axis=1)
 
     def gap(rows, sigma):
-        return american_value(*(x[rows] for x in (spot, strike, years, rate, sign)), sigma, levels[rows]) - mid[rows]
-
+        """Rows still unsolved share lattices, so that these stay full until the last few."""
+        value = np.empty(len(rows))
+        for part in parts[:-(-len(rows) // AT_ONCE)]:
+            some = rows[part]
+            value[part] = american_value(*(x[some] for x in (spot, strike, years, rate, sign)), sigma[part], levels[:, some])
+        return value - mid[rows]
+
+    # An American option is worth no less than the European one, so the volatility of the latter is
+    # a bound, and mostly a near one. Where there is none, the search for a bound starts at 1.
+    growth = np.exp(rate * years)
+    bound = implied_vol_np(mid * growth, spot * growth, strike, years, sign > 0)
+    bound = np.where((bound > 2 * LOWEST) & (bound < HIGHEST), bound, 1.0)
     found, near = np.full(len(mid), np.nan), np.maximum(NEAR * mid, NEAR)
-    low, high, rows = np.full(len(mid), LOWEST), np.ones(len(mid)), np.arange(len(mid))
+    low, high, rows = np.full(len(mid), LOWEST), bound, np.arange(len(mid))
     below, above = gap(rows, low), gap(rows, high)
-    while (short := (above < 0) & (high < HIGHEST)).any():
-        low[short], below[short] = high[short], above[short]
+    while (short := (above < -near) & (high < HIGHEST)).any():
         high[short] *= 3
         above[short] = gap(np.flatnonzero(short), high[short])
     for side, off in ((low, below), (high, above)):
         hit = np.isnan(found) & (np.abs(off) <= near)
         found[hit] = side[hit]
     rows = np.flatnonzero(np.isnan(found) & (below < 0) & (above > 0))
+    last, off = high[rows], above[rows]
+    value = [european_value(*(x[rows] for x in (spot, strike, years, rate, sign)), last * k) for k in (0.99, 1)]
+    slope = (value[1] - value[0]) / (0.01 * last)
     for turn in range(60):
         if not len(rows):
             break
-        a, b, fa, fb = low[rows], high[rows], below[rows], above[rows]
-        sigma = (a + b) / 2 if turn % 4 == 3 else np.clip(a - fa * (b - a) / (fb - fa), a + 1e-3 * (b - a), b - 1e-3 * (b - a))
-        off = gap(rows, sigma)
-        under = off < 0
-        # Halving the value at the end that stays keeps both ends moving.
-        low[rows], below[rows] = np.where(under, sigma, a), np.where(under, off, fa / 2)
-        high[rows], above[rows] = np.where(under, b, sigma), np.where(under, fb / 2, off)
+        a, b = low[rows], high[rows]
+        sigma = last - off / np.where(slope > 0, slope, np.nan)
+        sigma = np.where((sigma > a) & (sigma < b) & (turn % 4 < 3), sigma, (a + b) / 2)
+        now = gap(rows, sigma)
+        low[rows], high[rows] = np.where(now < 0, sigma, a), np.where(now < 0, b, sigma)
+        slope, last, off = (now - off) / (sigma - last), sigma, now
         done = np.abs(off) <= near[rows]
         found[rows[done]] = sigma[done]
-        rows = rows[~done]
+        rows, slope, last, off = (x[~done] for x in (rows, slope, last, off))
     return found
 
 
@@ -130,8 +153,8 @@ def american_vol_np(mid, spot, strike, years, rate, is_call, times, amounts) ->
                                   np.ones(plain.sum(), bool))
     # No put is worth more than its strike, and no call more than the underlying.
     rest = np.flatnonzero(ok & ~plain & (mid < np.where(is_call, spot, strike)))
-    for start in range(0, len(rest), AT_ONCE):
-        part = rest[start:start + AT_ONCE]
+    for start in range(0, len(rest), TOGETHER):
+        part = rest[start:start + TOGETHER]
         found[part] = _solve(*(x[part] for x in (mid, clean, strike, years, rate, sign, when, paid)))
     return np.where(found > 0, found, np.nan)
 
@@ -161,7 +184,7 @@ def american_implied_volatility(priced: DataFrame, dividends: DataFrame, strike_
         "due", F.array_sort(F.coalesce(years, F.array().cast("array<struct<years:double,amount:double>>"))))
     rate = F.col("risk_free_rate")
     value = F.aggregate("due", F.lit(0.0), lambda total, d: total + d["amount"] * F.exp(-rate * d["years"]))
-    # A row takes about two milliseconds, so dealing the rows evenly over all cores pays for a shuffle.
+    # A row takes about 0.2 milliseconds, so dealing the rows evenly over all cores pays for a shuffle.
     # An explicit number of partitions also keeps adaptive execution from merging small ones.
     spark = priced.sparkSession
     cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

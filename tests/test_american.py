@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from optlake.operators import american
 from optlake.operators.american import american_implied_volatility, american_vol_np
 from optlake.plans import jobs
 
@@ -43,6 +44,18 @@ def test_volatility_reproduces_the_value():
         assert abs(again - mids[k]) <= max(0.005 * mids[k], 0.005), (case, mids[k], got[k], again)
 
 
+def test_an_option_is_valued_a_few_times(monkeypatch):
+    rng = np.random.default_rng(5)
+    n, valued, value = 300, [], american.american_value
+    spot, years, rate = rng.uniform(20, 500, n), rng.uniform(0.05, 1.5, n), rng.uniform(0, 0.06, n)
+    strike, put = spot * rng.uniform(0.8, 1.2, n), np.zeros(n, bool)
+    mid = american.european_value(spot, strike, years, rate, -1.0, rng.uniform(0.1, 0.9, n)) + np.maximum(strike - spot, 0) * 0.02
+    monkeypatch.setattr(american, "american_value", lambda spot, *rest: valued.append(len(spot)) or value(spot, *rest))
+    none = [np.empty(0)] * n
+    assert np.isfinite(american_vol_np(mid, spot, strike, years, rate, put, none, none)).mean() > 0.8
+    assert sum(valued) < 7 * n
+
+
 def test_rows_without_a_volatility_and_repeated_dividends(spark):
     rows = [("A", 20240705, 100_000, right, 20240105, mid, 100.0, 182, rate) for right, mid, rate in
             [("P", 6.0, 0.05), ("P", 100.5, 0.05), ("P", None, 0.05), ("P", 6.0, None), ("C", 6.0, 0.05)]]
