@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from optlake.llm import suffix_dedup
 from optlake.llm.suffix_dedup import LENGTH, drop_repeated_strings, sorted_suffixes
 
 
@@ -43,3 +44,20 @@ def test_removes_what_a_plain_search_removes(spark, odd_docs, no_docs):
     got = [(-(1 << 63) if r.doc_id is None else r.doc_id, bytes(r.kept), *r[2:]) for r in drop_repeated_strings(docs).collect()]
     assert sorted(got) == sorted(plain(rows))
     assert drop_repeated_strings(no_docs).count() == 0
+
+
+def test_only_pieces_with_common_strings_are_sorted(monkeypatch):
+    """Invented pieces around one anchor: two share a string before it, two after it, the rest none."""
+    rng = np.random.default_rng(4)
+    noise = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes()
+    anchor, left, right = b"sixteen letters.", noise(34), noise(34)
+    pieces = [noise(34) + anchor + noise(34) for _ in range(200)]
+    pieces += [left + anchor + end + noise(33) for end in (b"a", b"b")] + [noise(33) + end + anchor + right for end in (b"a", b"b")]
+    text, starts = np.frombuffer(b"".join(pieces), np.uint8), np.arange(len(pieces)) * 84
+    sorted_pieces, sort = [], suffix_dedup.sorted_suffixes
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", lambda text, starts, sizes: (
+        sorted_pieces.append(len(starts)) or sort(text, starts, sizes)))
+    piece, begin, end = suffix_dedup.repeated_runs(
+        text, starts, np.full(204, 84), np.full(204, 34), np.full(204, 64, np.uint64), np.arange(204))
+    assert [*zip(piece.tolist(), begin.tolist(), end.tolist(), strict=True)] == [(201, 0, 50), (203, 34, 84)]
+    assert sum(sorted_pieces) == 4
