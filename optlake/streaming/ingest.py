@@ -9,8 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from optlake import schemas as S
 from optlake.plans.ingest import lake_rows, placeable
+from optlake.session import shared_dir
 from optlake.sources import lake as L
 
+# Columns that name a landed file and tell whether it was replaced.
+FILE = ["__file", "__modified"]
+
 
 def landed_schema(dataset: str):
     """Schema of landed files of a dataset under ``ivl=/symbol=/trade_date=`` folders."""
@@ -37,9 +41,19 @@ def _as_lake_rows(df: DataFrame, dataset: str) -> DataFrame:
     return lake_rows(df, dataset)
 
 
-def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root: str,
-                    epoch_id: int, granularity: str = "monthly") -> None:
-    """Rewrite the lake partitions that ``batch`` touches from all ``landed`` rows of them.
+def listed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """(file, modified) of the landed files as they are now; their content isn't read."""
+    return _with_file(spark.read.format("binaryFile").load(landing_dir)).select(*FILE)
+
+
+def _with_file(df: DataFrame) -> DataFrame:
+    return df.select("*", F.col("_metadata.file_path").alias(FILE[0]), F.col("_metadata.file_modification_time").alias(FILE[1]))
+
+
+def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root: str, epoch_id: int,
+                    granularity: str = "monthly", rebuilt: DataFrame | None = None) -> DataFrame:
+    """Rewrite the lake partitions that ``batch`` touches from all ``landed`` rows of them, except those
+    already ``rebuilt`` from the same landed files; returns the keys of all partitions rebuilt so far.
 
     The landing scan is pruned to the intervals and the span of file months that the batch
     touches; which rows belong is then decided by their own root, so files of one root may lie in
@@ -47,27 +61,43 @@ def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root
     after a failure writes the same partitions with the same rows.
     """
     parts = S.partition_cols(granularity)
+    shared_dir(batch.sparkSession)
     touched = L.with_partitions(placeable(_as_lake_rows(batch, dataset)), granularity).select(*parts).distinct()
+    if rebuilt is not None:
+        touched = touched.join(rebuilt, parts, "left_anti")
+    touched = touched.checkpoint()
     month = F.col("year") * 100 + F.col("month")
     span = touched.agg(F.min(month).alias("lo"), F.max(month).alias("hi"), F.collect_set("ivl").alias("ivls")).first()
     if span.lo is not None:
         source = landed.where(F.col("ivl").isin(span.ivls) & F.col("trade_date").between(span.lo * 100 + 1, span.hi * 100 + 31))
-        rows = L.with_partitions(placeable(_as_lake_rows(source, dataset)), granularity).join(touched, parts, "left_semi")
+        rows = L.in_partitions(L.with_partitions(placeable(_as_lake_rows(source, dataset)), granularity), touched)
         L.write_partitions(rows, L.table_path(lake_root, dataset, granularity), parts, L.SORT_COLS[dataset])
     q = _as_lake_rows(batch, dataset).where(F.col("root").isNull() | F.col("trade_date").isNull())
     q.write.mode("ignore").parquet(f"{lake_root.rstrip('/')}/_quarantine/{dataset}/epoch={epoch_id}")
+    if rebuilt is None or span.lo is None:
+        return touched if rebuilt is None else rebuilt
+    return rebuilt.unionByName(touched).repartition(*parts).checkpoint()
 
 
 def start_landing_ingest(spark: SparkSession, landing_dir: str, dataset: str, lake_root: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Stream newly landed files of ``dataset`` into the lake.  Progress lives in
-    ``checkpoint``; a restart picks up the first file not yet committed."""
-    stream = read_landing(spark, landing_dir, dataset, stream=True, max_files_per_trigger=max_files_per_trigger)
+    ``checkpoint``; a restart picks up the first file not yet committed.
+
+    The landing folder is listed again only when a batch brings files that the last listing lacks. A
+    partition is rebuilt once from each listing, however many batches its files come in; what is
+    rebuilt isn't remembered over a restart, so nothing depends on a run that stopped.
+    """
+    stream = _with_file(read_landing(spark, landing_dir, dataset, stream=True, max_files_per_trigger=max_files_per_trigger))
+    files = landed = rebuilt = None
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        landed = read_landing(batch.sparkSession, landing_dir, dataset)
-        rebuild_touched(batch, landed, dataset, lake_root, epoch_id)
+        nonlocal files, landed, rebuilt
+        if files is None or not batch.select(*FILE).distinct().join(files, FILE, "left_anti").isEmpty():
+            files = listed_files(batch.sparkSession, landing_dir)
+            landed, rebuilt = read_landing(batch.sparkSession, landing_dir, dataset), None
+        rebuilt = rebuild_touched(batch.drop(*FILE), landed, dataset, lake_root, epoch_id, rebuilt=rebuilt)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

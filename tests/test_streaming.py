@@ -57,6 +57,23 @@ def test_one_root_in_two_folders(spark, sf0001):
     assert L.read_lake(spark, lake, "option_quote").count() == landed.count() > 0
 
 
+def test_partitions_are_rebuilt_once_however_many_batches(spark, sf0001, tmp_path, monkeypatch):
+    written, write = [], L.write_partitions
+
+    def record(rows, path, parts, *rest):
+        written.extend(map(tuple, rows.select(*parts).distinct().collect()))
+        write(rows, path, parts, *rest)
+
+    monkeypatch.setattr(L, "write_partitions", record)
+    landing, lake, checkpoint = (f"{tmp_path}/{n}" for n in ("landing", "lake", "checkpoint"))
+    landed = _landed(spark, sf0001).where("root = 'KVL.B'")
+    _stage(landed, landing)
+
+    SI.start_landing_ingest(spark, landing, "option_quote", lake, checkpoint, max_files_per_trigger=3).awaitTermination()
+    assert L.read_lake(spark, lake, "option_quote").count() == landed.count() > 0
+    assert len(written) == len(set(written)) > 0
+
+
 def test_chain_stream_keeps_quotes_that_land_late(spark, sf0001):
     work = tempfile.mkdtemp(prefix="optlake-chain-stream-")
     paths = [os.path.join(work, n) for n in ("option", "stock", "out", "checkpoint")]
