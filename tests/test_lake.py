@@ -98,3 +98,12 @@ def test_partitions_are_dealt_by_their_number(spark):
     assert dealt.where("part = 5").select("task").distinct().count() > 1
     assert dealt.where("part = 6").select("task").distinct().count() == 1
     assert sorted(map(tuple, dealt.select("part", "id").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_rows_of_other_partitions_are_not_shuffled(spark):
+    rows = spark.range(1000).select(F.col("id").alias("n"), (F.col("id") % 50).alias("root"))
+    keys = spark.range(3).select(F.col("id").alias("root")).repartition(2).checkpoint()
+    kept = LAKE.in_partitions(rows, keys)
+    assert sorted({r.root for r in kept.collect()}) == [0, 1, 2] and kept.count() == 60
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
