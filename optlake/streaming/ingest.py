stream_ingest_landing: read each batch of landed files once

Symptom: The stream read every new file three times with all its columns, and listed the landing files anew in each batch.
Evidence: On 7.4 million quotes it read 52.9 million rows; a batch was scanned for its files, for its partitions and for rows without a root or day.
Fix: A batch is read once, for root, interval, file day and file only. The list of files is kept, and rows without a place are read only from files that have some.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1925 -> 1476 s, shuffle 6.17 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.35 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8564 -> 6932 s, shuffle 36.52 -> 36.41 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 15.97 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1586 -> 1616 s, shuffle 6.21 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.42 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -50,11 +50,20 @@ def _with_file(df: DataFrame) -> DataFrame:
     return df.select("*", F.col("_metadata.file_path").alias(FILE[0]), F.col("_metadata.file_modification_time").alias(FILE[1]))
 
 
+def places(landed: DataFrame, dataset: str) -> DataFrame:
+    """Root, interval and file day of landed rows, which decide their lake partition, with their file."""
+    root = "symbol" if dataset in S.STOCK_DATASETS else "root"
+    return _with_file(landed).select(F.col(root).alias("root"), "ivl", "trade_date", *FILE)
+
+
 def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root: str, epoch_id: int,
                     granularity: str = "monthly", rebuilt: DataFrame | None = None) -> DataFrame:
     """Rewrite the lake partitions that ``batch`` touches from all ``landed`` rows of them, except those
     already ``rebuilt`` from the same landed files; returns the keys of all partitions rebuilt so far.
 
+    ``batch`` has the :func:`places` of newly landed rows, each once. Rows without a root or file day go
+    to a quarantine folder of the epoch; only files that have some are read for them.
+
     The landing scan is pruned to the intervals and the span of file months that the batch
     touches; which rows belong is then decided by their own root, so files of one root may lie in
     several folders.  The rewrite depends only on the landed files, so running an epoch again
@@ -62,7 +71,7 @@ def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root
     """
     parts = S.partition_cols(granularity)
     shared_dir(batch.sparkSession)
-    touched = L.with_partitions(placeable(_as_lake_rows(batch, dataset)), granularity).select(*parts).distinct()
+    touched = L.with_partitions(placeable(batch), granularity).select(*parts).distinct()
     if rebuilt is not None:
         touched = touched.join(rebuilt, parts, "left_anti")
     touched = touched.checkpoint()
@@ -72,7 +81,9 @@ def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root
         source = landed.where(F.col("ivl").isin(span.ivls) & F.col("trade_date").between(span.lo * 100 + 1, span.hi * 100 + 31))
         rows = L.in_partitions(L.with_partitions(placeable(_as_lake_rows(source, dataset)), granularity), touched)
         L.write_partitions(rows, L.table_path(lake_root, dataset, granularity), parts, L.SORT_COLS[dataset])
-    q = _as_lake_rows(batch, dataset).where(F.col("root").isNull() | F.col("trade_date").isNull())
+    unplaced = F.col("root").isNull() | F.col("trade_date").isNull()
+    files = [r[0] for r in batch.where(unplaced).select(FILE[0]).distinct().collect()]
+    q = _as_lake_rows(landed.where(F.col("_metadata.file_path").isin(files)), dataset).where(unplaced)
     q.write.mode("ignore").parquet(f"{lake_root.rstrip('/')}/_quarantine/{dataset}/epoch={epoch_id}")
     if rebuilt is None or span.lo is None:
         return touched if rebuilt is None else rebuilt
@@ -85,19 +96,22 @@ def start_landing_ingest(spark: SparkSession, landing_dir: str, dataset: str, la
     """Stream newly landed files of ``dataset`` into the lake.  Progress lives in
     ``checkpoint``; a restart picks up the first file not yet committed.
 
-    The landing folder is listed again only when a batch brings files that the last listing lacks. A
-    partition is rebuilt once from each listing, however many batches its files come in; what is
-    rebuilt isn't remembered over a restart, so nothing depends on a run that stopped.
+    A batch is read once, for the places of its rows. The landing folder is listed again only when a
+    batch brings files that the last listing lacks. A partition is rebuilt once from each listing,
+    however many batches its files come in; what is rebuilt isn't remembered over a restart, so
+    nothing depends on a run that stopped.
     """
-    stream = _with_file(read_landing(spark, landing_dir, dataset, stream=True, max_files_per_trigger=max_files_per_trigger))
+    stream = places(read_landing(spark, landing_dir, dataset, stream=True, max_files_per_trigger=max_files_per_trigger), dataset)
     files = landed = rebuilt = None
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         nonlocal files, landed, rebuilt
+        shared_dir(batch.sparkSession)
+        batch = batch.distinct().checkpoint()
         if files is None or not batch.select(*FILE).distinct().join(files, FILE, "left_anti").isEmpty():
-            files = listed_files(batch.sparkSession, landing_dir)
+            files = listed_files(batch.sparkSession, landing_dir).repartition(*FILE).checkpoint()
             landed, rebuilt = read_landing(batch.sparkSession, landing_dir, dataset), None
-        rebuilt = rebuild_touched(batch.drop(*FILE), landed, dataset, lake_root, epoch_id, rebuilt=rebuilt)
+        rebuilt = rebuild_touched(batch, landed, dataset, lake_root, epoch_id, rebuilt=rebuilt)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

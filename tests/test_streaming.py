@@ -74,6 +74,32 @@ def test_partitions_are_rebuilt_once_however_many_batches(spark, sf0001, tmp_pat
     assert len(written) == len(set(written)) > 0
 
 
+def test_batches_hold_each_place_once_and_rows_without_one_are_kept_apart(spark, tmp_path, monkeypatch):
+    sizes, rebuild = [], SI.rebuild_touched
+
+    def record(batch, *rest, **more):
+        sizes.append(batch.count())
+        return rebuild(batch, *rest, **more)
+
+    monkeypatch.setattr(SI, "rebuild_touched", record)
+    landing, lake, checkpoint = (f"{tmp_path}/{n}" for n in ("landing", "lake", "checkpoint"))
+    kinds = [("AA", 20240102), ("AA", 20240203), (None, 20240102), ("AA", None), ("", 20240102)]
+    for part, repeats in enumerate((3, 1)):
+        rows = [(root, day, "1h", root, float(n % 2)) for root, day in (kinds if part == 0 else kinds[:2]) for n in range(repeats)]
+        found = spark.createDataFrame(rows, "root string, trade_date int, ivl string, symbol string, bid double")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SI.landed_schema("option_quote") if f.name not in found.columns]
+        found.select("*", *missing).coalesce(1).write.mode("append").parquet(landing)
+    SI.start_landing_ingest(spark, landing, "option_quote", lake, checkpoint, max_files_per_trigger=1).awaitTermination()
+
+    assert sorted(sizes) == [2, 5]
+    stored = L.read_lake(spark, lake, "option_quote").groupBy("root", "trade_date", "bid").count().collect()
+    assert sorted(map(tuple, stored)) == [("AA", d, b, n) for d in (20240102, 20240203) for b, n in ((0.0, 3), (1.0, 1))]
+    apart = spark.read.parquet(f"{lake}/_quarantine/option_quote")
+    assert rows_of(map(tuple, apart.select("root", "trade_date", "bid").collect())) == {
+        (None, 20240102, 0.0): 2, (None, 20240102, 1.0): 1, ("AA", None, 0.0): 2, ("AA", None, 1.0): 1}
+    assert len(list((tmp_path / "lake/_quarantine/option_quote").glob("epoch=*"))) == 2
+
+
 def test_chain_stream_keeps_quotes_that_land_late(spark, sf0001):
     work = tempfile.mkdtemp(prefix="optlake-chain-stream-")
     paths = [os.path.join(work, n) for n in ("option", "stock", "out", "checkpoint")]
