@@ -43,17 +43,22 @@ def _as_lake_rows(df: DataFrame, dataset: str) -> DataFrame:
 
 def listed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """(file, modified) of the landed files as they are now; their content isn't read."""
-    return _with_file(spark.read.format("binaryFile").load(landing_dir)).select(*FILE)
+    return with_file(spark.read.format("binaryFile").load(landing_dir)).select(*FILE)
 
 
-def _with_file(df: DataFrame) -> DataFrame:
+def brings_new_files(batch: DataFrame, files: DataFrame | None) -> bool:
+    """Whether a batch has rows of a file that ``files`` lack, or have as it was before a change."""
+    return files is None or not batch.select(*FILE).distinct().join(files, FILE, "left_anti").isEmpty()
+
+
+def with_file(df: DataFrame) -> DataFrame:
     return df.select("*", F.col("_metadata.file_path").alias(FILE[0]), F.col("_metadata.file_modification_time").alias(FILE[1]))
 
 
 def places(landed: DataFrame, dataset: str) -> DataFrame:
     """Root, interval and file day of landed rows, which decide their lake partition, with their file."""
     root = "symbol" if dataset in S.STOCK_DATASETS else "root"
-    return _with_file(landed).select(F.col(root).alias("root"), "ivl", "trade_date", *FILE)
+    return with_file(landed).select(F.col(root).alias("root"), "ivl", "trade_date", *FILE)
 
 
 def rebuild_touched(batch: DataFrame, landed: DataFrame, dataset: str, lake_root: str, epoch_id: int,
@@ -108,7 +113,7 @@ def start_landing_ingest(spark: SparkSession, landing_dir: str, dataset: str, la
         nonlocal files, landed, rebuilt
         shared_dir(batch.sparkSession)
         batch = batch.distinct().checkpoint()
-        if files is None or not batch.select(*FILE).distinct().join(files, FILE, "left_anti").isEmpty():
+        if brings_new_files(batch, files):
             files = listed_files(batch.sparkSession, landing_dir).repartition(*FILE).checkpoint()
             landed, rebuilt = read_landing(batch.sparkSession, landing_dir, dataset), None
         rebuilt = rebuild_touched(batch, landed, dataset, lake_root, epoch_id, rebuilt=rebuilt)

@@ -11,6 +11,7 @@ from optlake.plans import jobs
 from optlake.plans.enrich import chain_quote_snapshot
 from optlake.sources import lake as L
 from optlake.sources.landed import read_landed, read_table
+from optlake.streaming import chain
 from optlake.streaming import ingest as SI
 from optlake.streaming.chain import read_chain, rebuild_days, start_chain_stream
 from optlake.streaming.completeness import completeness, start_completeness_stream
@@ -113,6 +114,34 @@ def test_chain_stream_keeps_quotes_that_land_late(spark, sf0001):
     assert rows_of(map(tuple, read_chain(spark, paths[2]).collect())) == rows_of(map(tuple, want.collect()))
 
 
+def test_chain_days_are_rebuilt_once_from_the_files_that_have_landed(spark, sf0001, tmp_path, monkeypatch):
+    built, snapshot = [], chain.chain_quote_snapshot
+
+    def record(options, stock):
+        built.append(sorted(r.date for r in options.select("date").distinct().collect()))
+        return snapshot(options, stock)
+
+    monkeypatch.setattr(chain, "chain_quote_snapshot", record)
+    paths = [f"{tmp_path}/{n}" for n in ("option", "stock", "out", "checkpoint")]
+    options = _landed(spark, sf0001).where("root = 'KVL.B'")
+    stock = read_landed(spark, sf0001, "stock_quote").where("symbol = 'KVL.B'")
+    day = options.join(stock, ["date", "ms_of_day"]).agg(F.min("date")).first()[0]
+    options, stock = options.where(F.col("date") == day), stock.where(F.col("date") == day)
+
+    options.repartition(3).write.parquet(paths[0])
+    stock.repartition(3).write.parquet(paths[1])
+    stream = start_chain_stream(spark, *paths, max_files_per_trigger=1, available_now=False, processing_time="0 seconds")
+    stream.processAllAvailable()
+    assert built == [[day]]
+    options.coalesce(1).write.mode("append").parquet(paths[0])  # one more file of the day, while the stream runs
+    stream.processAllAvailable()
+    stream.stop()
+    assert built == [[day]] * 2
+    want = snapshot(options.unionByName(options), stock)
+    assert rows_of(map(tuple, read_chain(spark, paths[2]).collect())) == rows_of(map(tuple, want.collect()))
+    assert want.count() > 0
+
+
 def test_completeness_counts_days_that_landed_before_the_request(spark, sf0001):
     work = tempfile.mkdtemp(prefix="optlake-completeness-")
     read_table(spark, sf0001, "landing_files").write.parquet(f"{work}/listing")
