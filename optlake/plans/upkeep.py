compact_lake: shuffle only the rows of the months it merges

Symptom: Merging a few months shuffled every landed row of all datasets, most of which belong to no such month.
Evidence: On 8.7 million landed rows it shuffled 427 MB; 386 MB of that found the 0.9 million rows to write, by a join with the short list of months.
Fix: The keys of up to 100,000 months (about 10 MB) are sent to every task, which drops other rows while reading. With more months Spark chooses the join, as before.
Effect: at 1 GB of input CPU 674 -> 611 s, shuffle 4.07 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2473 -> 1680 s, shuffle 23.53 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.69 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 888 -> 496 s, shuffle 4.10 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -17,6 +17,8 @@ from optlake.sources import lake as L
 
 MONTH_KEYS = PART_KEYS[:-1]
 FILE_BYTES = 128 << 20
+# Months whose keys are sent to every task, about 10 MB of them; more are joined as Spark chooses.
+SENT_MONTHS = 100_000
 
 
 def stale_partitions(landing_files: DataFrame, lake_files: DataFrame) -> DataFrame:
@@ -53,6 +55,13 @@ def _file_number(files: str) -> Column:
     return F.greatest(F.lit(0), F.least(F.floor(place * F.col(files)), F.col(files) - 1))
 
 
+def _in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows of ``months``, with the columns of their month. Most landed rows belong to none of them
+    and needn't be shuffled to find that out, as long as the months are few."""
+    sent = F.broadcast(months) if months.count() <= SENT_MONTHS else months
+    return rows.join(sent, S.partition_cols("monthly"))
+
+
 def compact_months(spark: SparkSession, lake_files: DataFrame, landed: dict[str, DataFrame], lake_root: str,
                    file_bytes: int = FILE_BYTES) -> DataFrame:
     """Writes each month that the listing holds as daily partitions as one monthly partition of all its
@@ -83,7 +92,7 @@ def compact_months(spark: SparkSession, lake_files: DataFrame, landed: dict[str,
         F.greatest(F.lit(1), F.ceil(size / file_bytes)).alias("files")).checkpoint()
     for dataset, landed_rows in rows.items():
         parts = S.partition_cols("monthly")
-        chosen = landed_rows.join(done.where(F.col("dataset") == dataset).select(*parts, "files"), parts)
+        chosen = _in_months(landed_rows, done.where(F.col("dataset") == dataset).select(*parts, "files"))
         L.write_partitions(chosen.withColumn("file", _file_number("files")).select(*landed_rows.columns, "file"),
                            L.table_path(lake_root, dataset), parts, L.SORT_COLS[dataset], 0, "file")
     daily.join(done, MONTH_KEYS, "left_semi").select("path").write.mode("append").parquet(

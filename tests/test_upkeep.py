@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from optlake import schemas as S
 from optlake.plans import jobs
 from optlake.plans import reference_sql as R
+from optlake.plans import upkeep
 from optlake.plans.ingest import ingest_dataset, ingest_force_refresh
 from optlake.plans.upkeep import backfill_index_eod, compact_months, refresh_stale_partitions, replaced_files
 from optlake.sources.lake import read_lake
@@ -107,5 +108,27 @@ def test_daily_partitions_become_whole_months(spark, tmp_path):
     assert read_lake(spark, lake, "stock_eod").count() == 7
 
 
+def test_compaction_shuffles_only_rows_of_its_months(spark, tmp_path, monkeypatch):
+    joins, write = [], upkeep.L.write_partitions
+
+    def record(rows, *rest):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        joins.append(("BroadcastHashJoin" in plan, "Exchange hashpartitioning" in plan))
+        write(rows, *rest)
+
+    monkeypatch.setattr(upkeep.L, "write_partitions", record)
+    rows = landed(spark, [("stock_eod", *r) for r in (
+        ("AA", 20240102), ("AA", 20240102), ("AA", 20240105), ("BB", 20240102), (None, 20240102), ("AA", None), ("", 20240102), ("AA", 20240201))])
+    files = spark.createDataFrame([("stock_eod", "1d", "AA", 2024, 1, 2, "a", 10), ("stock_eod", "1d", None, 2024, 1, 2, "b", 10)],
+                                  "dataset string, ivl string, root string, year int, month int, day int, path string, length long")
+    for most, lake in ((upkeep.SENT_MONTHS, "few"), (0, "many")):
+        monkeypatch.setattr(upkeep, "SENT_MONTHS", most)
+        done = compact_months(spark, files, rows, f"{tmp_path}/{lake}").collect()
+        assert list(map(tuple, done)) == [("stock_eod", "1d", "AA", 2024, 1, 1, 1, 3)]
+        stored = read_lake(spark, f"{tmp_path}/{lake}", "stock_eod").select("root", "trade_date").collect()
+        assert sorted(map(tuple, stored)) == [("AA", 20240102), ("AA", 20240102), ("AA", 20240105)]
+    assert joins[0] == (True, False)
+
+
 def test_compaction_of_the_listed_lake(spark, sf001):
     assert_same(jobs.compact_lake(spark, sf001), duck(sf001), R.MONTHS_MERGED_FROM_DAYS)
