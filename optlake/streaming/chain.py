@@ -60,10 +60,11 @@ def start_chain_stream(spark: SparkSession, options_dir: str, stock_dir: str, ou
     def apply(batch: DataFrame, epoch_id: int) -> None:
         nonlocal files, landed, rebuilt
         session = batch.sparkSession
-        shared_dir(session)
-        batch = batch.distinct().checkpoint()
+        if files is not None:  # both its files and its days are needed
+            shared_dir(session)
+            batch = batch.distinct().checkpoint()
         if brings_new_files(batch, files):
-            files = listed_files(session, options_dir).unionByName(listed_files(session, stock_dir)).repartition(*FILE).checkpoint()
+            files = listed_files(session, options_dir).unionByName(listed_files(session, stock_dir))
             landed = read_landing(session, options_dir, "option_quote"), read_landing(session, stock_dir, "stock_quote")
             rebuilt = set()
         rebuilt.update(rebuild_days(batch, *landed, out_path, rebuilt))

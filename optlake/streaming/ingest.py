@@ -47,8 +47,13 @@ def listed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def brings_new_files(batch: DataFrame, files: DataFrame | None) -> bool:
-    """Whether a batch has rows of a file that ``files`` lack, or have as it was before a change."""
-    return files is None or not batch.select(*FILE).distinct().join(files, FILE, "left_anti").isEmpty()
+    """Whether a batch has rows of a file that ``files`` lack, or have as it was before a change. Only the
+    batch's own files are looked up, so that this takes no longer as more files land."""
+    if files is None:
+        return True
+    brought = batch.select(*FILE).distinct()
+    names = [r[0] for r in brought.select(FILE[0]).distinct().collect()]
+    return not brought.join(files.where(F.col(FILE[0]).isin(names)), FILE, "left_anti").isEmpty()
 
 
 def with_file(df: DataFrame) -> DataFrame:
